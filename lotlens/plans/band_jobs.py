@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.bands import BAND_LABELS
 from lotlens.functions.render import double_text, integer_text, sanitize_delimiter
 from lotlens.operators.replicate import replicate
-from lotlens.paths import output_path
+from lotlens.paths import output_path, source_tag
 from lotlens.plans.band_report import (
     BAND_GROUP,
     band_report,
@@ -21,6 +21,7 @@ from lotlens.plans.band_report import (
     top_terms_per_band,
 )
 from lotlens.plans.clean import clean_listings
+from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, size_ladder
 from lotlens.plans.model_report import model_price_summary
 from lotlens.sources.sinks import csv_sink, delimited_lines, materialize, text_sink
 from lotlens.sources.tables import CAR_LISTINGS, read_table
@@ -177,3 +178,23 @@ def band_report_mapreduce_text_lines_job(spark: SparkSession, data_dir: str, out
     text_sink(lines, output_dir or output_path(spark, "band_report_mapreduce_text_lines"))
     return lines
 
+
+
+def size_ladder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the eight graded datasets from the cleaned listings; one row
+    per dataset with the number of rows written."""
+    return size_ladder(spark, listings(spark, data_dir), output_dir or output_path(spark, "ladder", source_tag(data_dir)))
+
+
+def ladder_model_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the ladder, then run the model report over each dataset."""
+    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    size_ladder(spark, listings(spark, data_dir), folder)
+    return ladder_model_summary(spark, folder)
+
+
+def ladder_band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the ladder, then run the band report over each dataset."""
+    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    size_ladder(spark, listings(spark, data_dir), folder)
+    return ladder_band_report(spark, folder)

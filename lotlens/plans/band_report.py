@@ -233,6 +233,14 @@ def band_report(df: DataFrame, preset: str | None = None, **options: Any) -> Dat
     rows = banded_rows(df, preset, **options)
     stats = band_statistics(rows, o["mean_scale"])
     top = band_top_terms(rows, o["tokenizer"], o["k"]).drop("freq")
+    return band_report_from_parts(stats, top, preset, **options)
+
+
+def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
+    """Assemble the report from band statistics (``city, year, fascia,
+    num_auto, avg_days``) and ranked top words (``city, year, fascia, rank,
+    term``), applying the output options of ``preset``."""
+    o = _options(preset, options)
     if not o["words_for_null_keys"]:
         top = top.where(F.col("city").isNotNull() & F.col("year").isNotNull())
     wide = stats_with_terms(stats, top, GROUP, BAND_LABELS, o["word_sep"])

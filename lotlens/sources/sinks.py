@@ -17,8 +17,21 @@ from lotlens.paths import ensure_checkpoint_dir
 
 
 def csv_sink(df: DataFrame, path: str, header: bool = True, mode: str = "overwrite", **options: str) -> None:
-    """Write a header CSV folder. Array columns must be rendered as text first."""
-    writer = df.write.mode(mode).option("header", header).option("quote", '"').option("escape", '"')
+    """Write a header CSV folder. Array columns must be rendered as text first.
+
+    Values are written as they are: Spark's writer would otherwise trim
+    leading and trailing white space, so a padded make such as ``' ford'``
+    would read back as another key. Empty strings are written quoted (``""``)
+    and read back as empty strings, while NULL stays an empty field.
+    """
+    writer = (
+        df.write.mode(mode)
+        .option("header", header)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+    )
     for k, v in options.items():
         writer = writer.option(k, v)
     writer.csv(path)

@@ -23,3 +23,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def table_scan(spark: SparkSession, name: str) -> DataFrame:
     """Read a table registered in the session catalog."""
     return spark.table(name)
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` for a streaming read.
+
+    The file stream source needs a folder or a pattern; the pattern
+    ``<name>.parquet*`` matches both a single Parquet file and a folder whose
+    files keep arriving.
+    """
+    return f"{data_dir.rstrip('/')}/{name}.parquet*"
