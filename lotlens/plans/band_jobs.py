@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.bands import BAND_LABELS
 from lotlens.functions.render import double_text, integer_text, sanitize_delimiter
 from lotlens.operators.replicate import replicate
+from lotlens.operators.sketches import approx_top_terms
 from lotlens.paths import output_path, source_tag
 from lotlens.plans.band_report import (
     BAND_GROUP,
@@ -16,6 +17,7 @@ from lotlens.plans.band_report import (
     band_statistics,
     band_stats_with_terms,
     band_term_frequency,
+    band_tokens,
     band_top_terms,
     banded_rows,
     top_terms_per_band,
@@ -198,3 +200,9 @@ def ladder_band_report_job(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
     size_ladder(spark, listings(spark, data_dir), folder)
     return ladder_band_report(spark, folder)
+
+
+def approx_band_top_terms_job(spark: SparkSession, data_dir: str, error: float = 0.001) -> DataFrame:
+    """Approximate top three words per band, each count overestimated by at
+    most ``error`` times the band's word count."""
+    return approx_top_terms(band_tokens(banded_rows(listings(spark, data_dir))), BAND_GROUP, k=3, error=error)
