@@ -38,6 +38,10 @@ Variants of the report are keyword options bundled into presets:
     and years are groups of their own, whose words are NULL;
     ``strip_punct_ascii`` rule; unrounded mean in ``avg_daysonmarket_*``;
     words joined by ``, ``.
+
+``spread`` (on by default) redistributes the banded rows over all cores when
+the input arrives in fewer partitions than there are cores; see
+:func:`lotlens.operators.partitioning.spread_over_cores`.
 """
 
 from __future__ import annotations
@@ -53,6 +57,7 @@ from lotlens.functions.numbers import is_number, round_half_up
 from lotlens.functions.text import tokenizer
 from lotlens.operators.aggregates import collect_ranked, term_frequency, top_terms
 from lotlens.operators.filters import all_of
+from lotlens.operators.partitioning import spread_over_cores
 from lotlens.plans.model_report import resolve_options
 
 GROUP = ("city", "year")
@@ -105,6 +110,7 @@ _DEFAULTS: dict[str, Any] = {
     "column_style": "fascia",
     "words_for_null_keys": True,
     "order": True,
+    "spread": True,
 }
 
 
@@ -141,9 +147,10 @@ def banded_rows(df: DataFrame, preset: str | None = None, **options: Any) -> Dat
         raise ValueError("price_rule must be number or keep")
     if o["drop_missing_days"]:
         conds.append(F.col("daysonmarket").isNotNull())
-    return df.where(all_of(conds)).select(
+    rows = df.where(all_of(conds)).select(
         city.alias("city"), F.col("year"), band.alias("fascia"), F.col("daysonmarket"), F.col("description")
     )
+    return spread_over_cores(rows) if o["spread"] else rows
 
 
 def band_statistics(rows: DataFrame, mean_scale: int | None = 1) -> DataFrame:
