@@ -73,14 +73,8 @@ def tokenize_words(text: Column | str) -> Column:
 
 def tokenize_nonword(text: Column | str, min_len: int = 2) -> Column:
     """Lower-case, split at runs of non-ASCII-word characters, keep pieces of
-    at least ``min_len`` characters.
-
-    Splitting at non-word runs leaves exactly the maximal ASCII word runs, so
-    the pieces are extracted directly; runs shorter than ``min_len`` cannot
-    match ``{min_len,}`` anywhere, because a run is bounded by non-word
-    characters on both sides.
-    """
-    return F.regexp_extract_all(lowercase_text(text), F.lit("[A-Za-z0-9_]{%d,}" % max(min_len, 1)), 0)
+    at least ``min_len`` characters (the empty pieces at either end go too)."""
+    return filter_tokens(F.split(lowercase_text(text), "[^A-Za-z0-9_]+"), max(min_len, 1))
 
 
 def tokenize_whitespace(text: Column | str, ascii_space: bool = False) -> Column:
@@ -114,3 +108,9 @@ def tokenizer(name: str) -> Callable[[Column | str], Column]:
         return TOKENIZERS[name]
     except KeyError:
         raise ValueError(f"unknown tokenizer {name!r}; choose from {sorted(TOKENIZERS)}") from None
+
+
+def filter_tokens(tokens: Column | str, min_len: int = 1) -> Column:
+    """Drop NULL tokens and tokens shorter than ``min_len`` characters (so
+    ``min_len=1`` drops empty strings)."""
+    return F.filter(_col(tokens), lambda t: t.isNotNull() & (F.length(t) >= min_len))

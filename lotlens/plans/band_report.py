@@ -56,8 +56,11 @@ from lotlens.functions.keys import ltrim_space
 from lotlens.functions.numbers import is_number, round_half_up
 from lotlens.functions.text import tokenizer
 from lotlens.operators.aggregates import collect_ranked, term_frequency, top_terms
+from lotlens.operators.columns import order_by_keys
 from lotlens.operators.filters import all_of
+from lotlens.operators.joins import join_stats_terms
 from lotlens.operators.partitioning import spread_over_cores
+from lotlens.operators.pivot import fill_missing_bands
 from lotlens.plans.model_report import resolve_options
 
 GROUP = ("city", "year")
@@ -275,11 +278,7 @@ def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None
             keep_any.append(has_words)
         elif o["wordless_band"] != "null":
             raise ValueError("wordless_band must be null, empty or drop")
-        if o["empty_band"] == "zero":
-            num = F.coalesce(num, F.lit(0).cast("bigint"))
-            avg = F.coalesce(avg, F.lit(0.0))
-            words = F.coalesce(words, F.lit(""))
-        elif o["empty_band"] != "null":
+        if o["empty_band"] not in ("null", "zero"):
             raise ValueError("empty_band must be null or zero")
         cols += [
             num.cast("bigint").alias(names["num_auto"].format(b)),
@@ -293,8 +292,13 @@ def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None
             keep = keep | c
         out = out.where(keep)
     out = out.select(*cols)
+    if o["empty_band"] == "zero":
+        fills: dict[str, object] = {}
+        for b in BAND_LABELS:
+            fills.update({names["num_auto"].format(b): 0, names["avg_days"].format(b): 0.0, names["top3_terms"].format(b): ""})
+        out = fill_missing_bands(out, fills)
     if o["order"]:
-        out = out.orderBy(F.col("city").asc_nulls_first(), F.col("year").asc_nulls_first())
+        out = order_by_keys(out, GROUP)
     return out
 
 
@@ -303,9 +307,10 @@ def band_stats_with_terms(df: DataFrame, keep_wordless: bool = True, k: int = 3,
     joined by ``sep``. ``keep_wordless=False`` drops bands with no words, as
     an inner join of statistics and words would."""
     rows = banded_rows(df)
-    out = stats_with_terms(band_statistics(rows), band_top_terms(rows, k=k).drop("freq"), BAND_GROUP, None, sep)
-    if not keep_wordless:
-        out = out.where(F.col("top3_terms").isNotNull())
+    words = collect_ranked(band_top_terms(rows, k=k), BAND_GROUP, name="_top").select(
+        *BAND_GROUP, F.array_join("_top", sep).alias("top3_terms")
+    )
+    out = join_stats_terms(band_statistics(rows), words, BAND_GROUP, "left" if keep_wordless else "inner")
     return out.select(*BAND_GROUP, F.col("num_auto").cast("bigint"), F.col("avg_days").cast("double"), "top3_terms")
 
 

@@ -11,6 +11,8 @@ from lotlens.functions.bands import price_band
 from lotlens.functions.keys import normalize_key
 from lotlens.functions.numbers import is_number
 from lotlens.functions.text import tokenizer
+from lotlens.operators.audit import row_audit
+from lotlens.operators.columns import project_columns
 from lotlens.operators.filters import drop_blank_keys, drop_nulls, filter_positive
 from lotlens.plans.clean import clean_condition
 from lotlens.sources.tables import CAR_LISTINGS, read_table
@@ -35,13 +37,13 @@ def normalize_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings with make, model, a non-NaN price and a year."""
     df = drop_nulls(listings(spark, data_dir), ["make_name", "model_name", "price", "year"], ["price"])
-    return df.select("listing_id", "vin", "make_name", "model_name", "price", "year")
+    return project_columns(df, ["listing_id", "vin", "make_name", "model_name", "price", "year"])
 
 
 def filter_positive_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings whose price, horsepower and displacement are all above zero."""
     df = filter_positive(listings(spark, data_dir), ["price", "horsepower", "engine_displacement"])
-    return df.select("listing_id", "price", "horsepower", "engine_displacement")
+    return project_columns(df, ["listing_id", "price", "horsepower", "engine_displacement"])
 
 
 def drop_blank_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +83,5 @@ def description_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings read, kept and dropped by the cleaning rule, in one pass."""
-    df = listings(spark, data_dir)
-    counts = df.agg(F.count(F.lit(1)).alias("input_rows"), F.count_if(clean_condition()).alias("kept_rows"))
-    return counts.select(
-        F.col("input_rows").cast("bigint"),
-        F.col("kept_rows").cast("bigint"),
-        (F.col("input_rows") - F.col("kept_rows")).cast("bigint").alias("dropped_rows"),
-    )
+    return row_audit(listings(spark, data_dir), clean_condition(), ("input_rows", "kept_rows", "dropped_rows"))
 

@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from lotlens.functions.keys import normalize_key
 from lotlens.functions.numbers import is_number, narrow_to_float, starts_with_digit
 from lotlens.operators.aggregates import price_year_summary
+from lotlens.operators.columns import order_by_keys
 from lotlens.operators.filters import all_of
 
 KEYS = ("make_name", "model_name")
@@ -134,7 +135,7 @@ def model_price_summary(df: DataFrame, preset: str | None = None, **options: Any
         years.alias(o["years_name"]),
     )
     if o["order"]:
-        out = out.orderBy(*KEYS)
+        out = order_by_keys(out, KEYS)
     return out
 
 
