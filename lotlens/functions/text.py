@@ -1,6 +1,7 @@
 """Description text rules: lower-casing, punctuation stripping and tokenizers.
 
-Four word rules exist because the original jobs split text four ways:
+Four word rules are offered, because listing reports have been built with
+each of them:
 
 ``words``
     lower-case, then every maximal run of Unicode letters, digits and

@@ -23,7 +23,7 @@ from lotlens.plans.band_report import (
     top_terms_per_band,
 )
 from lotlens.plans.clean import clean_listings
-from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, size_ladder
+from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, ladder_timings, size_ladder
 from lotlens.plans.model_report import model_price_summary
 from lotlens.sources.sinks import csv_sink, delimited_lines, materialize, text_sink
 from lotlens.sources.tables import CAR_LISTINGS, read_table
@@ -90,7 +90,7 @@ def band_stats_with_terms_inner_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, float_type: str = "double") -> DataFrame:
-    """The original flow: clean the listings, save the cleaned set, then
+    """The full preparation flow: clean the listings, save the cleaned set, then
     report on the saved set (rows without a city are left out by the report)
     and save the report as header CSV."""
     base = output_dir or output_path(spark, "cleaned_band_report" if float_type == "double" else "cleaned_float32_band_report")
@@ -102,7 +102,7 @@ def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def cleaned_float32_band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The original end-to-end flow with 32-bit narrowing of the measures."""
+    """The full preparation flow with 32-bit narrowing of the measures."""
     return cleaned_band_report_job(spark, data_dir, output_dir, float_type="float")
 
 
@@ -206,3 +206,10 @@ def approx_band_top_terms_job(spark: SparkSession, data_dir: str, error: float =
     """Approximate top three words per band, each count overestimated by at
     most ``error`` times the band's word count."""
     return approx_top_terms(band_tokens(banded_rows(listings(spark, data_dir))), BAND_GROUP, k=3, error=error)
+
+
+def ladder_timings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Build the ladder, then time both reports on each of its datasets."""
+    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    size_ladder(spark, listings(spark, data_dir), folder)
+    return ladder_timings(spark, folder)

@@ -100,7 +100,7 @@ def model_summary_total_check_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cleaned_model_price_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, float_type: str = "double") -> DataFrame:
-    """The original flow: clean the listings, save the cleaned set, then
+    """The full preparation flow: clean the listings, save the cleaned set, then
     report on the saved set and save the report as header CSV."""
     base = output_dir or output_path(spark, "cleaned_model_price_summary" if float_type == "double" else "cleaned_float32_model_summary")
     cleaned_path = f"{base}/cars_full"
@@ -112,6 +112,6 @@ def cleaned_model_price_summary_job(spark: SparkSession, data_dir: str, output_d
 
 
 def cleaned_float32_model_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The original end-to-end flow with 32-bit narrowing of the measures."""
+    """The full preparation flow with 32-bit narrowing of the measures."""
     return cleaned_model_price_summary_job(spark, data_dir, output_dir, float_type="float")
 
