@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotlens.functions.bands import BAND_LABELS
 from lotlens.functions.render import double_text, integer_text, sanitize_delimiter
+from lotlens.operators.partitioning import spread_over_cores
 from lotlens.operators.replicate import replicate
 from lotlens.operators.sketches import approx_top_terms
 from lotlens.paths import output_path, source_tag
@@ -95,7 +96,7 @@ def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str
     and save the report as header CSV."""
     base = output_dir or output_path(spark, "cleaned_band_report" if float_type == "double" else "cleaned_float32_band_report")
     cleaned_path = f"{base}/cars_full"
-    clean_listings(listings(spark, data_dir), float_type=float_type).write.mode("overwrite").parquet(cleaned_path)
+    spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)).write.mode("overwrite").parquet(cleaned_path)
     report = materialize(band_report(spark.read.parquet(cleaned_path)))
     csv_sink(report, f"{base}/report")
     return report
@@ -109,7 +110,7 @@ def cleaned_float32_band_report_job(spark: SparkSession, data_dir: str, output_d
 def replicated_dataset(spark: SparkSession, data_dir: str, times: int = 5, output_dir: str | None = None) -> DataFrame:
     """The cleaned listings repeated ``times`` times, saved once and read back."""
     path = output_dir or output_path(spark, f"cars_full_x{times}")
-    replicate(clean_listings(listings(spark, data_dir)), times).write.mode("overwrite").parquet(path)
+    replicate(spread_over_cores(clean_listings(listings(spark, data_dir))), times).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -119,8 +120,12 @@ def replicated_model_summary_job(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def replicated_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark workload: the band report over the five-fold cleaned set."""
-    return band_report(replicated_dataset(spark, data_dir, 5))
+    """The benchmark workload: the band report over the five-fold cleaned set.
+
+    The copies are made inside the plan (one scan, five rows out per row
+    read), so only the report's five columns are read and copied.
+    """
+    return band_report(replicate(clean_listings(listings(spark, data_dir)), 5))
 
 
 def model_summary_text_lines(report: DataFrame) -> DataFrame:

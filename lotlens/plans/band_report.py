@@ -5,15 +5,20 @@ description words.
 Plan shape, chosen for large inputs:
 
 1. Band the rows once (a projection: city, year, band, days, description).
-2. Statistics: a hash aggregate per (city, year, band), combined on the map
-   side, so a hot city costs one partial row per task.
-3. Words: tokens are exploded and counted per (city, year, band, word). The
-   shuffle is keyed by the word too, so a hot band spreads over all tasks.
-4. Top words: ``row_number() <= k`` per band, which Spark limits on both
-   sides of the shuffle; at most ``k`` rows per band and task move.
-5. Pivot: statistics and top words (at most 1 + k rows per band) are stacked
-   and folded per (city, year) with conditional aggregates. No join is
-   needed, and the fold only sees pre-aggregated rows.
+2. One aggregation per (city, year, band, word): every row contributes one
+   row per word occurrence and one word-less row carrying its days on
+   market, so the same pass yields the band statistics and the word counts.
+   It is combined on the map side, and keyed by the word, so a band holding
+   a third of all rows still spreads over every task.
+3. One ranked window per band: the statistics row first, then the words by
+   count and word; ``row_number() <= k + 1`` lets Spark keep at most
+   ``k + 1`` rows per band on both sides of the shuffle.
+4. Fold per (city, year): the ranked rows (at most ``1 + k`` per band) are
+   folded with conditional aggregates into the wide report, which does the
+   work of a join and a pivot in one small aggregation.
+
+The plan is a single line of stages: the input is read once and nothing is
+computed twice.
 
 Variants of the report are keyword options bundled into presets:
 
@@ -55,10 +60,9 @@ from lotlens.functions.bands import BAND_LABELS, price_band
 from lotlens.functions.keys import ltrim_space
 from lotlens.functions.numbers import is_number, round_half_up
 from lotlens.functions.text import tokenizer
-from lotlens.operators.aggregates import collect_ranked, term_frequency, top_terms
+from lotlens.operators.aggregates import collect_ranked, term_frequency, top_k_per_group, top_terms
 from lotlens.operators.columns import order_by_keys
 from lotlens.operators.filters import all_of
-from lotlens.operators.joins import join_stats_terms
 from lotlens.operators.partitioning import spread_over_cores
 from lotlens.operators.pivot import fill_missing_bands
 from lotlens.plans.model_report import resolve_options
@@ -176,6 +180,68 @@ def band_tokens(rows: DataFrame, rule: str = "words", with_position: bool = Fals
     return rows.select(*BAND_GROUP, F.explode(tokens).alias("term"))
 
 
+def band_counts(rows: DataFrame, rule: str = "words") -> DataFrame:
+    """One aggregation for statistics and words: per (city, year, fascia,
+    term) the count ``n``, plus ``days_sum`` and ``days_n`` on the rows
+    whose ``term`` is NULL.
+
+    Every banded row contributes one row with a NULL term (carrying its days
+    on market) and one row per word occurrence, so the NULL-term rows hold
+    the band statistics and the others the word counts. The input is read
+    once, and the aggregation is combined on the map side.
+    """
+    words = F.coalesce(tokenizer(rule)("description"), F.array().cast("array<string>"))
+    terms = F.concat(F.array(F.lit(None).cast("string")), words)
+    exploded = rows.select(*BAND_GROUP, "daysonmarket", F.explode(terms).alias("term"))
+    days = F.when(F.col("term").isNull(), F.col("daysonmarket"))
+    return exploded.groupBy(*BAND_GROUP, "term").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(days).alias("days_sum"),
+        F.count(days).alias("days_n"),
+    )
+
+
+def stats_from_counts(counts: DataFrame, mean_scale: int | None = 1) -> DataFrame:
+    """Band statistics (``num_auto``, ``avg_days``) from :func:`band_counts`."""
+    return counts.where(F.col("term").isNull()).select(
+        *BAND_GROUP, F.col("n").alias("num_auto"), _mean_days(mean_scale).alias("avg_days")
+    )
+
+
+def top_terms_from_counts(counts: DataFrame, k: int = 3) -> DataFrame:
+    """Ranked top words (``rank``, ``term``, ``freq``) from :func:`band_counts`."""
+    freq = counts.where(F.col("term").isNotNull()).select(*BAND_GROUP, "term", F.col("n").alias("freq"))
+    return top_terms(freq, BAND_GROUP, k).select(*BAND_GROUP, F.col("rank").cast("int").alias("rank"), "term", "freq")
+
+
+def _mean_days(mean_scale: int | None) -> Column:
+    mean = F.col("days_sum").cast("double") / F.col("days_n")
+    return round_half_up(F.when(F.col("days_n") > 0, mean), mean_scale)
+
+
+def stacked_from_counts(counts: DataFrame, k: int = 3, mean_scale: int | None = 1) -> DataFrame:
+    """Each band's statistics row and top ``k`` words, in one ranked pass.
+
+    The band's NULL-term row is ordered first and its words after it (by
+    count descending, then word), so ``row_number() <= k + 1`` keeps the
+    statistics and the top words together. One window over the counts does
+    what a split into statistics and words plus a join would do, and Spark
+    limits every band to ``k + 1`` rows on both sides of its shuffle.
+    Returns ``city, year, fascia, num_auto, avg_days, rank, term``, with the
+    statistics on the NULL-term row and ranks 1..k on the word rows.
+    """
+    order = [F.col("term").isNull().desc(), F.col("n").desc(), F.col("term").asc()]
+    ranked = top_k_per_group(counts, BAND_GROUP, order, k + 1, rank="_pos")
+    is_stats = F.col("term").isNull()
+    return ranked.select(
+        *BAND_GROUP,
+        F.when(is_stats, F.col("n")).alias("num_auto"),
+        F.when(is_stats, _mean_days(mean_scale)).alias("avg_days"),
+        F.when(~is_stats, (F.col("_pos") - 1).cast("int")).alias("rank"),
+        "term",
+    )
+
+
 def band_term_frequency(rows: DataFrame, rule: str = "words") -> DataFrame:
     """Per (city, year, fascia, term): ``freq``, every occurrence counted."""
     return term_frequency(band_tokens(rows, rule), BAND_GROUP)
@@ -189,20 +255,10 @@ def band_top_terms(rows: DataFrame, rule: str = "words", k: int = 3) -> DataFram
     )
 
 
-def stats_with_terms(
-    stats: DataFrame,
-    top: DataFrame,
-    keys: tuple[str, ...],
-    bands: tuple[str, ...] | None,
-    sep: str,
-) -> DataFrame:
-    """Fold band statistics and ranked top words into one row per ``keys``.
-
-    With ``bands`` the words and statistics of each band become separate
-    columns (``<measure>__<band>``); without, ``keys`` already include the
-    band. Both inputs hold at most a few rows per band, so the fold is small.
-    """
-    stacked = stats.select(
+def stack_parts(stats: DataFrame, top: DataFrame) -> DataFrame:
+    """Stack band statistics (``num_auto, avg_days``) and ranked words
+    (``rank, term``) into the shape of :func:`stacked_from_counts`."""
+    return stats.select(
         *BAND_GROUP,
         "num_auto",
         "avg_days",
@@ -213,11 +269,21 @@ def stats_with_terms(
             *BAND_GROUP,
             F.lit(None).cast("bigint").alias("num_auto"),
             F.lit(None).cast("double").alias("avg_days"),
-            "rank",
+            F.col("rank").cast("int").alias("rank"),
             "term",
         )
     )
 
+
+def fold_bands(stacked: DataFrame, sep: str, bands: tuple[str, ...] | None = BAND_LABELS) -> DataFrame:
+    """Fold stacked statistics and ranked words into one row per (city,
+    year) with ``<measure>__<band>`` columns, or with ``bands=None`` into
+    one row per (city, year, fascia).
+
+    Each band holds at most ``1 + k`` stacked rows, so this aggregation is
+    small; the words are sorted by rank inside each group.
+    """
+
     def measures(match: Column, suffix: str) -> list[Column]:
         ranked = F.array_sort(F.collect_list(F.when(match & F.col("term").isNotNull(), F.struct("rank", "term"))))
         words = F.transform(ranked, lambda x: x["term"])
@@ -228,9 +294,8 @@ def stats_with_terms(
         ]
 
     if bands is None:
-        return stacked.groupBy(*keys).agg(*measures(F.lit(True), ""))
-    aggs = [m for b in bands for m in measures(F.col("fascia") == b, f"__{b}")]
-    return stacked.groupBy(*GROUP).agg(*aggs)
+        return stacked.groupBy(*BAND_GROUP).agg(*measures(F.lit(True), ""))
+    return stacked.groupBy(*GROUP).agg(*[m for b in bands for m in measures(F.col("fascia") == b, f"__{b}")])
 
 
 def band_report(df: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
@@ -240,20 +305,30 @@ def band_report(df: DataFrame, preset: str | None = None, **options: Any) -> Dat
     ``description``. See the module text for the presets.
     """
     o = _options(preset, options)
-    rows = banded_rows(df, preset, **options)
-    stats = band_statistics(rows, o["mean_scale"])
-    top = band_top_terms(rows, o["tokenizer"], o["k"]).drop("freq")
-    return band_report_from_parts(stats, top, preset, **options)
+    counts = band_counts(banded_rows(df, preset, **options), o["tokenizer"])
+    return band_report_from_counts(counts, preset, **options)
+
+
+def band_report_from_counts(counts: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
+    """The report from :func:`band_counts` output (also the state of the
+    streaming report)."""
+    o = _options(preset, options)
+    return band_report_from_stacked(stacked_from_counts(counts, o["k"], o["mean_scale"]), preset, **options)
 
 
 def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
-    """Assemble the report from band statistics (``city, year, fascia,
-    num_auto, avg_days``) and ranked top words (``city, year, fascia, rank,
-    term``), applying the output options of ``preset``."""
+    """The report from separate band statistics and ranked top words."""
+    return band_report_from_stacked(stack_parts(stats, top), preset, **options)
+
+
+def band_report_from_stacked(stacked: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
+    """Fold stacked statistics and words into the report and apply the
+    output options of ``preset``."""
     o = _options(preset, options)
     if not o["words_for_null_keys"]:
-        top = top.where(F.col("city").isNotNull() & F.col("year").isNotNull())
-    wide = stats_with_terms(stats, top, GROUP, BAND_LABELS, o["word_sep"])
+        null_key = F.col("city").isNull() | F.col("year").isNull()
+        stacked = stacked.where(~(null_key & F.col("term").isNotNull()))
+    wide = fold_bands(stacked, o["word_sep"])
 
     style = o["column_style"]
     if style == "fascia":
@@ -264,6 +339,8 @@ def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None
         names = {"num_auto": "num_auto_fascia_{}", "avg_days": "avg_daysonmarket_fascia_{}", "top3_terms": "top3_term_fascia_{}"}
     else:
         raise ValueError("column_style must be fascia, plain or sql")
+    if o["empty_band"] not in ("null", "zero"):
+        raise ValueError("empty_band must be null or zero")
 
     cols: list[Column] = [F.col("city"), F.col("year")]
     keep_any: list[Column] = []
@@ -278,8 +355,6 @@ def band_report_from_parts(stats: DataFrame, top: DataFrame, preset: str | None
             keep_any.append(has_words)
         elif o["wordless_band"] != "null":
             raise ValueError("wordless_band must be null, empty or drop")
-        if o["empty_band"] not in ("null", "zero"):
-            raise ValueError("empty_band must be null or zero")
         cols += [
             num.cast("bigint").alias(names["num_auto"].format(b)),
             avg.cast("double").alias(names["avg_days"].format(b)),
@@ -306,11 +381,10 @@ def band_stats_with_terms(df: DataFrame, keep_wordless: bool = True, k: int = 3,
     """Per (city, year, fascia): count, mean days (1 place) and the top words
     joined by ``sep``. ``keep_wordless=False`` drops bands with no words, as
     an inner join of statistics and words would."""
-    rows = banded_rows(df)
-    words = collect_ranked(band_top_terms(rows, k=k), BAND_GROUP, name="_top").select(
-        *BAND_GROUP, F.array_join("_top", sep).alias("top3_terms")
-    )
-    out = join_stats_terms(band_statistics(rows), words, BAND_GROUP, "left" if keep_wordless else "inner")
+    stacked = stacked_from_counts(band_counts(banded_rows(df)), k, 1)
+    out = fold_bands(stacked, sep, bands=None)
+    if not keep_wordless:
+        out = out.where(F.col("top3_terms").isNotNull())
     return out.select(*BAND_GROUP, F.col("num_auto").cast("bigint"), F.col("avg_days").cast("double"), "top3_terms")
 
 

@@ -31,11 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlens.functions.bands import price_band
 from lotlens.functions.numbers import is_number, round_half_up
-from lotlens.functions.text import tokenizer
-from lotlens.operators.aggregates import top_terms
-from lotlens.plans.band_report import BAND_GROUP, band_report_from_parts
+from lotlens.plans.band_report import band_counts, band_report_from_counts, banded_rows
 from lotlens.plans.clean import clean_condition
 
 # Columns of a feed delivery, in stored order.
@@ -153,35 +150,14 @@ def stream_model_price_summary(
 
 
 def band_state(feed: DataFrame, rule: str = "words") -> DataFrame:
-    """Streaming aggregation per (city, year, fascia, term).
-
-    Each kept row contributes one row with a NULL term (carrying its days on
-    market, for the band statistics) and one per word occurrence, so a
-    single aggregation keeps both.
-    """
-    rows = feed.where(F.col("city").isNotNull() & F.col("year").isNotNull() & is_number("price")).select(
-        "city", "year", price_band("price").alias("fascia"), "daysonmarket", "description"
-    )
-    terms = F.concat(F.array(F.lit(None).cast("string")), F.coalesce(tokenizer(rule)("description"), F.array().cast("array<string>")))
-    exploded = rows.select(*BAND_GROUP, "daysonmarket", F.explode(terms).alias("term"))
-    days = F.when(F.col("term").isNull(), F.col("daysonmarket"))
-    return exploded.groupBy(*BAND_GROUP, "term").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(days).alias("days_sum"),
-        F.count(days).alias("days_n"),
-    )
+    """Streaming aggregation per (city, year, fascia, term): the band
+    report's single aggregation (see :func:`band_counts`) kept as state."""
+    return band_counts(banded_rows(feed, spread=False), rule)
 
 
 def band_report_from_state(state: DataFrame, k: int = 3) -> DataFrame:
     """The band report from (city, year, fascia, term) state rows."""
-    stats = state.where(F.col("term").isNull()).select(
-        *BAND_GROUP,
-        F.col("n").alias("num_auto"),
-        round_half_up(F.col("days_sum") / F.col("days_n"), 1).alias("avg_days"),
-    )
-    freq = state.where(F.col("term").isNotNull()).select(*BAND_GROUP, "term", F.col("n").alias("freq"))
-    top = top_terms(freq, BAND_GROUP, k).select(*BAND_GROUP, F.col("rank").cast("int").alias("rank"), "term")
-    return band_report_from_parts(stats, top, order=False)
+    return band_report_from_counts(state, k=k, order=False)
 
 
 def stream_band_report(
