@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 # fraction), optional exponent; white space allowed around it.
 DECIMAL_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
-# Special values a float reader accepts: NaN and infinity, any case.
-SPECIAL_FLOAT_TEXT = r"^\s*[+-]?(?i:nan|inf|infinity)\s*$"
+# The one special value that reads as a number: NaN (any case, optional sign).
+NAN_TEXT = r"^\s*[+-]?(?i:nan)\s*$"
 
 # Integer: optional sign and digits only; white space allowed around it.
 INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -33,21 +33,18 @@ def _col(c: Column | str) -> Column:
 def parse_double(text: Column | str, finite_only: bool = False) -> Column:
     """Text to double, NULL when it is not a number.
 
-    With ``finite_only`` NaN and infinities are NULL as well; otherwise they
-    read as the IEEE special values.
+    A number is an optional sign, digits with an optional fraction (or a bare
+    fraction) and an optional exponent, with white space around it; ``NaN``
+    reads as NaN. Infinity, ``12abc``, ``1_000`` and ``$21,000`` do not
+    read. With ``finite_only`` NaN and values that overflow to infinity are
+    NULL as well.
     """
     t = _col(text)
     core = F.trim(t, F.lit(" \t\n\u000b\f\r"))
     number = F.when(t.rlike(DECIMAL_TEXT), core.try_cast("double"))
     if finite_only:
         return F.when(F.abs(number) != F.lit(float("inf")), number)
-    special = F.lower(F.regexp_replace(core, "^[+]", ""))
-    return number.when(
-        t.rlike(SPECIAL_FLOAT_TEXT),
-        F.when(special.endswith("nan"), F.lit(float("nan")))
-        .when(special.startswith("-"), F.lit(float("-inf")))
-        .otherwise(F.lit(float("inf"))),
-    )
+    return number.when(t.rlike(NAN_TEXT), F.lit(float("nan")))
 
 
 def parse_integer(text: Column | str, dtype: str = "bigint") -> Column:

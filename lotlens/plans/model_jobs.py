@@ -63,20 +63,23 @@ def model_price_summary_sql_job(spark: SparkSession, data_dir: str, output_dir:
     """The model report under the dataframe rules (unrounded mean, ``;``-joined
     years), with the row counts before and after dropping missing values and
     the reconciling total logged, and the report saved as header CSV."""
+    base = output_dir or output_path(spark, "model_price_summary_sql")
     df = listings(spark, data_dir)
     counts = df.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(present(["make_name", "model_name", "price", "year"], ["price"])).alias("kept_rows"),
+        F.count(F.lit(1)).cast("bigint").alias("input_rows"),
+        F.count_if(present(["make_name", "model_name", "price", "year"], ["price"])).cast("bigint").alias("kept_rows"),
     )
     report = materialize(model_price_summary(df, "sql"))
-    totals = single_row(counts, total_check(report, "count")).first()
+    audit = materialize(single_row(counts, total_check(report, "count")))
+    totals = audit.first()
     log.info(
         "model report (sql rules): %d rows read, %d after dropping missing values, total_vehicles=%d",
         totals["input_rows"],
         totals["kept_rows"],
         totals["total_vehicles"],
     )
-    csv_sink(report, output_dir or output_path(spark, "model_price_summary_sql"))
+    csv_sink(report, f"{base}/report")
+    csv_sink(audit, f"{base}/audit")
     return report
 
 
