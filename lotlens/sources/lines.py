@@ -22,6 +22,9 @@ levels so that no task ever holds a whole file:
    them into the parity at the chunk start and the start line of the record
    still open when the chunk begins.
 3. Joining the chunk table back gives every line its record's first line.
+   The chunk table is tiny (one row per chunk), so Spark broadcasts it when
+   its measured size allows. It is computed from a pass that shuffles only
+   line numbers and quote parities, so the line text is shuffled once.
 
 Single-line records, nearly all of them, are complete at this point; only
 the lines of multi-line records are grouped and concatenated (in line
@@ -63,13 +66,26 @@ def quote_parity(line: Column) -> Column:
     return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
 
 
+def _chunk_windows(lines: DataFrame) -> DataFrame:
+    """Per line: quote parity before it within its chunk (``before``), and the
+    last line so far that would start a record if the chunk starts outside
+    quotes (``start_if_even``) or inside them (``start_if_odd``)."""
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
+    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = lines.withColumn("before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
+    return local.withColumn("start_if_even", F.max(F.when(F.col("before") == 0, F.col("line_number"))).over(upto)).withColumn(
+        "start_if_odd", F.max(F.when(F.col("before") == 1, F.col("line_number"))).over(upto)
+    )
+
+
 def records_from_lines(
     lines: DataFrame,
     file_col: str = "file_name",
     number_col: str = "line_number",
     line_col: str = "line",
     chunk_lines: int = DEFAULT_CHUNK_LINES,
-    materialize_windows: bool = True,
+    materialize_windows: bool = False,
 ) -> DataFrame:
     """Join physical lines into CSV records.
 
@@ -77,9 +93,11 @@ def records_from_lines(
     number of its first line and how many lines it spans. Every line belongs
     to exactly one record; an unterminated quote runs to the end of its file.
 
-    With ``materialize_windows`` (the default) the windowed lines are
-    computed once and saved to the shared checkpoint folder when this
-    function is called; the rest stays lazy.
+    The chunk table is computed from a pass that shuffles only line numbers
+    and quote parities; the line text is shuffled once, and both record
+    branches share that shuffle. With ``materialize_windows`` the windowed
+    lines are instead saved to the shared checkpoint folder when this
+    function is called (one extra write, no second pass over the input).
     """
     f, n = F.col(file_col), F.col(number_col)
     base = lines.select(
@@ -89,20 +107,18 @@ def records_from_lines(
         ((n - 1) / F.lit(chunk_lines)).cast("long").alias("chunk"),
         quote_parity(F.col(line_col)).alias("odd"),
     )
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = base.withColumn("before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
-    # Last line so far that starts a record, for either parity at chunk start.
-    local = local.withColumn("start_if_even", F.max(F.when(F.col("before") == 0, F.col("line_number"))).over(upto)).withColumn(
-        "start_if_odd", F.max(F.when(F.col("before") == 1, F.col("line_number"))).over(upto)
-    )
+    local = _chunk_windows(base)
     if materialize_windows:
-        # Three consumers read these rows (the chunk table and both record
-        # branches); keep them once instead of re-scanning and re-sorting.
+        # Keep the windowed lines once for the chunk table and both record
+        # branches instead of recomputing them.
         local = materialize(local)
+        marks = local
+    else:
+        # The chunk table only needs positions and quote parities: a second
+        # pass shuffles those small columns, never the line text.
+        marks = _chunk_windows(base.select("file_name", "line_number", "chunk", "odd"))
 
-    chunks = local.groupBy("file_name", "chunk").agg(
+    chunks = marks.groupBy("file_name", "chunk").agg(
         (F.sum("odd") % 2).alias("chunk_odd"),
         F.max("start_if_even").alias("last_if_even"),
         F.max("start_if_odd").alias("last_if_odd"),
@@ -166,7 +182,7 @@ def drop_header_rows(lines: DataFrame, number_col: str = "line_number", line_col
     return lines.join(heads, F.col(line_col) == F.col("_header"), "left_anti")
 
 
-def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, materialize_windows: bool = True) -> DataFrame:
+def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, materialize_windows: bool = False) -> DataFrame:
     """Records of an export, without header records and blank lines."""
     records = records_from_lines(lines, chunk_lines=chunk_lines, materialize_windows=materialize_windows)
     records = records.where(F.col("record") != "")
