@@ -26,7 +26,7 @@ from lotlens.plans.band_report import (
 from lotlens.plans.clean import clean_listings
 from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, ladder_timings, size_ladder
 from lotlens.plans.model_report import model_price_summary
-from lotlens.sources.sinks import csv_sink, delimited_lines, materialize, text_sink
+from lotlens.sources.sinks import csv_sink, delimited_lines, materialize, stage_parquet, text_sink
 from lotlens.sources.tables import CAR_LISTINGS, read_table
 
 
@@ -96,8 +96,8 @@ def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str
     and save the report as header CSV."""
     base = output_dir or output_path(spark, "cleaned_band_report" if float_type == "double" else "cleaned_float32_band_report")
     cleaned_path = f"{base}/cars_full"
-    spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)).write.mode("overwrite").parquet(cleaned_path)
-    report = materialize(band_report(spark.read.parquet(cleaned_path)))
+    cleaned = stage_parquet(spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)), cleaned_path)
+    report = materialize(band_report(cleaned))
     csv_sink(report, f"{base}/report")
     return report
 
@@ -110,8 +110,7 @@ def cleaned_float32_band_report_job(spark: SparkSession, data_dir: str, output_d
 def replicated_dataset(spark: SparkSession, data_dir: str, times: int = 5, output_dir: str | None = None) -> DataFrame:
     """The cleaned listings repeated ``times`` times, saved once and read back."""
     path = output_dir or output_path(spark, f"cars_full_x{times}")
-    replicate(spread_over_cores(clean_listings(listings(spark, data_dir))), times).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return stage_parquet(replicate(spread_over_cores(clean_listings(listings(spark, data_dir))), times), path)
 
 
 def replicated_model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:

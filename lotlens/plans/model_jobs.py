@@ -20,7 +20,7 @@ from lotlens.operators.partitioning import spread_over_cores
 from lotlens.paths import output_path
 from lotlens.plans.clean import clean_listings
 from lotlens.plans.model_report import model_price_summary, model_years
-from lotlens.sources.sinks import csv_sink, materialize
+from lotlens.sources.sinks import csv_sink, materialize, stage_parquet
 from lotlens.sources.tables import CAR_LISTINGS, read_table
 
 log = logging.getLogger(__name__)
@@ -108,8 +108,7 @@ def cleaned_model_price_summary_job(spark: SparkSession, data_dir: str, output_d
     report on the saved set and save the report as header CSV."""
     base = output_dir or output_path(spark, "cleaned_model_price_summary" if float_type == "double" else "cleaned_float32_model_summary")
     cleaned_path = f"{base}/cars_full"
-    spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)).write.mode("overwrite").parquet(cleaned_path)
-    cleaned = spark.read.parquet(cleaned_path)
+    cleaned = stage_parquet(spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)), cleaned_path)
     report = materialize(model_price_summary(cleaned, price_type="float" if float_type == "float" else None))
     write_model_report(report, f"{base}/report")
     return report

@@ -77,6 +77,14 @@ def delimited_lines(
     return keyed.orderBy(*[F.col(k).asc_nulls_first() for k in keys]).select(name)
 
 
+def stage_parquet(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing earlier output) and
+    read it back: a columnar, splittable copy that later steps can scan
+    with column pruning instead of recomputing ``df``."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep the result in the shared checkpoint folder.
 
