@@ -14,6 +14,11 @@ def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataF
     the cluster's default parallelism) the rows are redistributed round-robin
     once; at or above it the input is returned unchanged, so large inputs,
     already split into many partitions, pay nothing.
+
+    Use it on a direct table or file scan (or a projection of one). Counting
+    the partitions of a plan that contains shuffles would run those shuffles
+    under adaptive execution; such a plan already has shuffle-sized
+    partitions and needs no spreading.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:

@@ -36,7 +36,7 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The band report over ``car_listings``, saved as a header CSV folder."""
-    report = materialize(band_report(listings(spark, data_dir)))
+    report = materialize(band_report(listings(spark, data_dir), spread=True))
     csv_sink(report, output_dir or output_path(spark, "band_report"))
     return report
 
@@ -45,7 +45,7 @@ def band_report_preset_job(preset: str):
     """A job running the band report under ``preset``."""
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return band_report(listings(spark, data_dir), preset)
+        return band_report(listings(spark, data_dir), preset, spread=True)
 
     job.__name__ = f"band_report_{preset}_job"
     job.__doc__ = f"The band report over car_listings under the {preset!r} preset."
@@ -60,34 +60,34 @@ band_report_sql_job = band_report_preset_job("sql")
 
 def band_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (city, year, fascia): listings and mean days on market."""
-    return band_statistics(banded_rows(listings(spark, data_dir))).select(
+    return band_statistics(banded_rows(listings(spark, data_dir), spread=True)).select(
         *BAND_GROUP, F.col("num_auto").cast("bigint"), F.col("avg_days").cast("double")
     )
 
 
 def term_frequency_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per (city, year, fascia, term): occurrences of the word."""
-    return band_term_frequency(banded_rows(listings(spark, data_dir)))
+    return band_term_frequency(banded_rows(listings(spark, data_dir), spread=True))
 
 
 def top_terms_ranked_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent words of every band, one row per word and rank."""
-    return band_top_terms(banded_rows(listings(spark, data_dir))).select(*BAND_GROUP, "rank", "term", F.col("freq").cast("bigint"))
+    return band_top_terms(banded_rows(listings(spark, data_dir), spread=True)).select(*BAND_GROUP, "rank", "term", F.col("freq").cast("bigint"))
 
 
 def top_terms_per_band_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent words of every band with words, as a list."""
-    return top_terms_per_band(listings(spark, data_dir))
+    return top_terms_per_band(listings(spark, data_dir), spread=True)
 
 
 def band_stats_with_terms_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band statistics with their top words; bands without words kept."""
-    return band_stats_with_terms(listings(spark, data_dir))
+    return band_stats_with_terms(listings(spark, data_dir), spread=True)
 
 
 def band_stats_with_terms_inner_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Band statistics with their top words; only bands that have words."""
-    return band_stats_with_terms(listings(spark, data_dir), keep_wordless=False)
+    return band_stats_with_terms(listings(spark, data_dir), keep_wordless=False, spread=True)
 
 
 def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None, float_type: str = "double") -> DataFrame:
@@ -97,7 +97,7 @@ def cleaned_band_report_job(spark: SparkSession, data_dir: str, output_dir: str
     base = output_dir or output_path(spark, "cleaned_band_report" if float_type == "double" else "cleaned_float32_band_report")
     cleaned_path = f"{base}/cars_full"
     cleaned = stage_parquet(spread_over_cores(clean_listings(listings(spark, data_dir), float_type=float_type)), cleaned_path)
-    report = materialize(band_report(cleaned))
+    report = materialize(band_report(cleaned, spread=True))
     csv_sink(report, f"{base}/report")
     return report
 
@@ -124,7 +124,7 @@ def replicated_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The copies are made inside the plan (one scan, five rows out per row
     read), so only the report's five columns are read and copied.
     """
-    return band_report(replicate(clean_listings(listings(spark, data_dir)), 5))
+    return band_report(replicate(clean_listings(listings(spark, data_dir)), 5), spread=True)
 
 
 def model_summary_text_lines(report: DataFrame) -> DataFrame:
@@ -171,7 +171,7 @@ def band_report_text_lines(report: DataFrame, prefix: str = "fascia_", sanitize:
 
 def band_report_text_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The core-API band report as a comma-separated text folder with a header."""
-    lines = materialize(band_report_text_lines(band_report(listings(spark, data_dir), "rdd")))
+    lines = materialize(band_report_text_lines(band_report(listings(spark, data_dir), "rdd", spread=True)))
     text_sink(lines, output_dir or output_path(spark, "band_report_text_lines"))
     return lines
 
@@ -179,7 +179,7 @@ def band_report_text_lines_job(spark: SparkSession, data_dir: str, output_dir: s
 def band_report_mapreduce_text_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The streaming-scripts band report as ordered header and comma-joined
     lines, with zero-filled empty bands."""
-    report = band_report(listings(spark, data_dir), "mapreduce", order=False)
+    report = band_report(listings(spark, data_dir), "mapreduce", order=False, spread=True)
     lines = materialize(band_report_text_lines(report, prefix="", sanitize=False, ordered=True))
     text_sink(lines, output_dir or output_path(spark, "band_report_mapreduce_text_lines"))
     return lines
@@ -209,7 +209,7 @@ def ladder_band_report_job(spark: SparkSession, data_dir: str, output_dir: str |
 def approx_band_top_terms_job(spark: SparkSession, data_dir: str, error: float = 0.001) -> DataFrame:
     """Approximate top three words per band, each count overestimated by at
     most ``error`` times the band's word count."""
-    return approx_top_terms(band_tokens(banded_rows(listings(spark, data_dir))), BAND_GROUP, k=3, error=error)
+    return approx_top_terms(band_tokens(banded_rows(listings(spark, data_dir), spread=True)), BAND_GROUP, k=3, error=error)
 
 
 def ladder_timings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -44,9 +44,9 @@ Variants of the report are keyword options bundled into presets:
     ``strip_punct_ascii`` rule; unrounded mean in ``avg_daysonmarket_*``;
     words joined by ``, ``.
 
-``spread`` (on by default) redistributes the banded rows over all cores when
-the input arrives in fewer partitions than there are cores; see
-:func:`lotlens.operators.partitioning.spread_over_cores`.
+``spread=True`` redistributes the banded rows over all cores when the input
+arrives in fewer partitions than there are cores; use it on direct table
+or file scans (see :func:`lotlens.operators.partitioning.spread_over_cores`).
 """
 
 from __future__ import annotations
@@ -117,7 +117,7 @@ _DEFAULTS: dict[str, Any] = {
     "column_style": "fascia",
     "words_for_null_keys": True,
     "order": True,
-    "spread": True,
+    "spread": False,
 }
 
 
@@ -377,17 +377,17 @@ def band_report_from_stacked(stacked: DataFrame, preset: str | None = None, **op
     return out
 
 
-def band_stats_with_terms(df: DataFrame, keep_wordless: bool = True, k: int = 3, sep: str = " ") -> DataFrame:
+def band_stats_with_terms(df: DataFrame, keep_wordless: bool = True, k: int = 3, sep: str = " ", spread: bool = False) -> DataFrame:
     """Per (city, year, fascia): count, mean days (1 place) and the top words
     joined by ``sep``. ``keep_wordless=False`` drops bands with no words, as
     an inner join of statistics and words would."""
-    stacked = stacked_from_counts(band_counts(banded_rows(df)), k, 1)
+    stacked = stacked_from_counts(band_counts(banded_rows(df, spread=spread)), k, 1)
     out = fold_bands(stacked, sep, bands=None)
     if not keep_wordless:
         out = out.where(F.col("top3_terms").isNotNull())
     return out.select(*BAND_GROUP, F.col("num_auto").cast("bigint"), F.col("avg_days").cast("double"), "top3_terms")
 
 
-def top_terms_per_band(df: DataFrame, k: int = 3) -> DataFrame:
+def top_terms_per_band(df: DataFrame, k: int = 3, spread: bool = False) -> DataFrame:
     """Per (city, year, fascia) with words: the top words as an ordered list."""
-    return collect_ranked(band_top_terms(banded_rows(df), k=k), BAND_GROUP, name="top3")
+    return collect_ranked(band_top_terms(banded_rows(df, spread=spread), k=k), BAND_GROUP, name="top3")

@@ -29,6 +29,6 @@ def csv_model_price_summary_job(spark: SparkSession, csv_dir: str, output_dir: s
 def csv_band_report_job(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
     """The band report over export files read with the declared schema,
     saved as header CSV."""
-    report = materialize(band_report(csv_scan_typed(spark, csv_dir)))
+    report = materialize(band_report(csv_scan_typed(spark, csv_dir), spread=True))
     csv_sink(report, output_dir or output_path(spark, "csv_band_report"))
     return report
