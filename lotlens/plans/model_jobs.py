@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotlens.functions.render import join_array
 from lotlens.operators.aggregates import single_row, total_check
 from lotlens.operators.filters import present
 from lotlens.operators.partitioning import spread_over_cores
@@ -32,7 +33,7 @@ def listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_model_report(report: DataFrame, path: str, years_col: str = "years_present") -> None:
     """Header CSV with the years joined by ``|``."""
-    rendered = report.withColumn(years_col, F.array_join(years_col, "|")) if dict(report.dtypes)[years_col].startswith("array") else report
+    rendered = report.withColumn(years_col, join_array(years_col, "|")) if dict(report.dtypes)[years_col].startswith("array") else report
     csv_sink(rendered, path)
 
 

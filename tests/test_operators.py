@@ -70,3 +70,24 @@ def test_sql_views(spark):
     a = spark.createDataFrame([(1, "x"), (2, "y")], "id long, v string")
     out = sql_views(spark, {"left_side": a}, "SELECT v FROM left_side WHERE id > 1")
     assert [r[0] for r in out.collect()] == ["y"]
+
+
+def test_simple_group_aggregates(spark):
+    from lotlens.operators.aggregates import group_avg, group_count, group_min_max
+
+    df = spark.createDataFrame([("a", 1.0), ("a", 2.0), ("a", None), ("b", 5.0)], "k string, p double")
+    counts = dict(group_count(df, ["k"]).collect())
+    assert counts == {"a": 3, "b": 1}
+    ranges = {r["k"]: (r["min_p"], r["max_p"]) for r in group_min_max(df, ["k"], "p").collect()}
+    assert ranges == {"a": (1.0, 2.0), "b": (5.0, 5.0)}
+    means = dict(group_avg(df, ["k"], "p", "m", 1).collect())
+    assert means == {"a": 1.5, "b": 5.0}
+
+
+def test_table_scan_and_limit(spark):
+    from lotlens.operators.replicate import limit_rows
+    from lotlens.sources.tables import table_scan
+
+    spark.range(10).createOrReplaceTempView("ten_rows")
+    assert table_scan(spark, "ten_rows").count() == 10
+    assert [r[0] for r in limit_rows(table_scan(spark, "ten_rows"), 3, order=["id"]).collect()] == [0, 1, 2]
