@@ -44,7 +44,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.numbers import parse_double, parse_integer
@@ -61,6 +61,27 @@ QUOTED_FIELD = r'(?s)^"([^"]*(?:""[^"]*)*)"(.*)$'
 DEFAULT_CHUNK_LINES = 1 << 18
 
 
+def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder or glob of export files as ``file_name, line_number,
+    line`` rows (1-based line numbers, line breaks removed).
+
+    Each file is read whole and split at ``\n`` (a ``\r`` before it is
+    dropped), one task per file, since line numbers need the lines before
+    them. Exports that are too large for that should be stored as a table of
+    lines; every function below accepts either.
+    """
+    files = spark.read.text(path, wholetext=True).select(F.col("_metadata.file_path").alias("file_name"), F.col("value"))
+    lines = files.select("file_name", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
+    # A file ending in a line break has no further line after it.
+    last = F.max("pos").over(Window.partitionBy("file_name"))
+    lines = lines.withColumn("_last", last).where(~((F.col("pos") == F.col("_last")) & (F.col("line") == "")))
+    return lines.select(
+        "file_name",
+        (F.col("pos") + 1).cast("long").alias("line_number"),
+        F.regexp_replace("line", "\r$", "").alias("line"),
+    )
+
+
 def quote_parity(line: Column) -> Column:
     """1 when the line holds an odd number of ``"`` characters, else 0."""
     return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")

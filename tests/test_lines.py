@@ -17,6 +17,7 @@ from lotlens.sources.lines import (
     drop_header_rows,
     export_records,
     positional_fields,
+    read_export_lines,
     records_from_lines,
 )
 from lotlens.sources.schema import FIELD_POSITIONS, HEADER_TEXT
@@ -129,3 +130,20 @@ def test_listing_lines_table_matches_python_csv(spark, sf001):
     exp_fields = sorted(tuple(rec[p] for p in POSITIONS.values()) for rec in expected)
     got_fields = sorted(tuple(r[name] for name in POSITIONS) for r in got)
     assert got_fields == exp_fields
+
+
+def test_read_export_lines_from_files(spark, tmp_path):
+    folder = tmp_path / "export"
+    folder.mkdir()
+    for name, text in FILES.items():
+        (folder / name).write_text(text + "\n", encoding="utf-8")
+    (folder / "crlf.csv").write_bytes((HEADER_TEXT + "\r\n" + record(make_name="Seat", model_name="Ibiza", price="9000", year="2015", city="Lyon") + "\r\n").encode())
+    lines = read_export_lines(spark, str(folder))
+    assert lines.where(F.col("line") == HEADER_TEXT).count() == 3
+    assert lines.where(F.col("line").endswith("\r")).count() == 0
+    files = dict(FILES)
+    files["crlf.csv"] = HEADER_TEXT + "\n" + record(make_name="Seat", model_name="Ibiza", price="9000", year="2015", city="Lyon")
+    expected = python_records(files)
+    got = positional_fields(export_records(lines)).collect()
+    assert len(got) == len(expected)
+    assert sorted(r["city"] for r in got if r["city"]) == sorted(rec[7] for rec in expected if len(rec) > 7 and rec[7])
