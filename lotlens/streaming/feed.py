@@ -16,23 +16,30 @@ keyed by catalog values (makes, models, years, cities, words), not by time.
     that state and replaces the result table.
 ``stream_band_report``
     keeps per (city, year, band) the row count and days-on-market sum and
-    count, and per (city, year, band, word) the word count; after every
-    micro-batch the top words and the report are rebuilt from that state.
-
-The result tables are rewritten from the full state on every micro-batch
-(complete output mode). That costs time in proportion to the number of
-groups, not to the data seen so far.
+    count, and per (city, year, band, word) the word count. Each micro-batch
+    receives only the counts it changed (update output mode) and merges them
+    into a small ranked table holding each band's statistics and top words:
+    counts only grow, so a word outside a band's top words that did not
+    change cannot enter them. The work per micro-batch is proportional to
+    the changes plus the number of bands, not to the vocabulary.
+
+The ranked table lives in two slots that micro-batches use in turn, with a
+pointer to the current one written last: a micro-batch replayed after a
+failure rebuilds its slot from the previous one, so the result is exactly
+once. The model report's state is bounded by the make, model and year
+catalog, so it is rebuilt from the full state (complete output mode).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from lotlens.functions.numbers import is_number, round_half_up
-from lotlens.plans.band_report import band_counts, band_report_from_counts, banded_rows
+from lotlens.operators.aggregates import top_k_per_group
+from lotlens.plans.band_report import BAND_GROUP, band_counts, band_report_from_counts, banded_rows
 from lotlens.plans.clean import clean_condition
 
 # Columns of a feed delivery, in stored order.
@@ -160,6 +167,35 @@ def band_report_from_state(state: DataFrame, k: int = 3) -> DataFrame:
     return band_report_from_counts(state, k=k, order=False)
 
 
+COUNT_COLUMNS = [*BAND_GROUP, "term", "n", "days_sum", "days_n"]
+
+
+def merge_ranked(previous: DataFrame | None, changed: DataFrame, k: int = 3) -> DataFrame:
+    """Each band's statistics row and top ``k`` words after applying the
+    changed counts of one micro-batch to the previous ranked rows.
+
+    A changed count replaces the previous row of the same (band, term).
+    Because counts never decrease, the new top ``k`` of a band is among its
+    previous top ``k`` and its changed words.
+    """
+    fresh = changed.select(*COUNT_COLUMNS, F.lit(1).alias("_fresh"))
+    rows = fresh if previous is None else fresh.unionByName(previous.select(*COUNT_COLUMNS, F.lit(0).alias("_fresh")))
+    newest = Window.partitionBy(*BAND_GROUP, "term").orderBy(F.col("_fresh").desc())
+    latest = rows.withColumn("_pick", F.row_number().over(newest)).where(F.col("_pick") == 1)
+    order = [F.col("term").isNull().desc(), F.col("n").desc(), F.col("term").asc()]
+    return top_k_per_group(latest, BAND_GROUP, order, k + 1, rank="_pos").select(*COUNT_COLUMNS)
+
+
+def _ranked_slot(result_dir: str, batch_id: int) -> str:
+    return f"{result_dir}/_ranked_{batch_id % 2}"
+
+
+def current_band_report(spark: SparkSession, result_dir: str, k: int = 3) -> DataFrame:
+    """The band report as of the last completed micro-batch."""
+    current = spark.read.parquet(f"{result_dir}/_current").first()["batch_id"]
+    return band_report_from_counts(spark.read.parquet(_ranked_slot(result_dir, current)), k=k, order=False)
+
+
 def stream_band_report(
     spark: SparkSession,
     source: str,
@@ -168,11 +204,23 @@ def stream_band_report(
     available_now: bool = True,
     wait: bool = True,
     max_files_per_trigger: int | None = None,
+    k: int = 3,
 ) -> StreamingQuery:
-    """Keep the band report in ``result_dir`` current as the feed grows."""
+    """Keep the band report current as the feed grows.
+
+    ``result_dir`` receives the ranked slots, the pointer ``_current`` and
+    the report itself in ``report`` (rewritten per micro-batch from the
+    ranked table, so its cost is bounded by the number of bands).
+    """
     state = band_state(read_feed(spark, source, max_files_per_trigger))
-    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, batch_id: _replace_table(result_dir)(band_report_from_state(batch), batch_id)
-    )
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        previous = session.read.parquet(_ranked_slot(result_dir, batch_id - 1)) if batch_id > 0 else None
+        merge_ranked(previous, batch, k).write.mode("overwrite").parquet(_ranked_slot(result_dir, batch_id))
+        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{result_dir}/_current")
+        current_band_report(session, result_dir, k).write.mode("overwrite").parquet(f"{result_dir}/report")
+
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _run(writer.start(), wait and available_now)

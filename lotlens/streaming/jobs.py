@@ -39,4 +39,4 @@ def stream_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The band report kept current over the feed."""
     source, result, checkpoint = _locations(spark, data_dir, "band_report")
     stream_band_report(spark, source, result, checkpoint)
-    return spark.read.parquet(result).orderBy("city", "year")
+    return spark.read.parquet(f"{result}/report").orderBy("city", "year")

@@ -67,9 +67,33 @@ def test_streams_resume_and_match_batch(spark, sf001):
     for name, (run, _) in jobs.items():
         run(spark, source, os.path.join(work, name, "out"), os.path.join(work, name, "ckpt"), max_files_per_trigger=1)
     for name, (_, batch) in jobs.items():
-        got = spark.read.parquet(os.path.join(work, name, "out"))
+        out = os.path.join(work, name, "out")
+        got = spark.read.parquet(os.path.join(out, "report") if name == "band" else out)
         assert same_rows(got, batch()), name
     # A rerun with nothing new changes nothing.
     run, batch = jobs["clean"]
     run(spark, source, os.path.join(work, "clean", "out"), os.path.join(work, "clean", "ckpt"))
     assert spark.read.parquet(os.path.join(work, "clean", "out")).count() == batch().count()
+
+
+def test_merge_ranked_matches_full_recount(spark):
+    from lotlens.operators.aggregates import top_k_per_group
+    from lotlens.streaming.feed import COUNT_COLUMNS, merge_ranked
+
+    schema = "city string, year int, fascia string, term string, n long, days_sum long, days_n long"
+    # Running totals after two deliveries; "d" climbs into the top three
+    # and "b" ties with "c", so the tie-break by word decides.
+    first = [("X", 2020, "bassa", None, 4, 40, 4), ("X", 2020, "bassa", "a", 5, None, 0), ("X", 2020, "bassa", "b", 3, None, 0),
+             ("X", 2020, "bassa", "c", 3, None, 0), ("X", 2020, "bassa", "d", 1, None, 0), ("Y", 2019, "alta", None, 1, None, 0)]
+    changed = [("X", 2020, "bassa", None, 7, 70, 7), ("X", 2020, "bassa", "d", 6, None, 0), ("X", 2020, "bassa", "c", 4, None, 0),
+               ("Z", 2021, "media", "w", 1, None, 0), ("Z", 2021, "media", None, 1, 3, 1)]
+    previous = merge_ranked(None, spark.createDataFrame(first, schema), 3)
+    merged = merge_ranked(previous, spark.createDataFrame(changed, schema), 3)
+    totals = {(r[0], r[1], r[2], r[3]): r for r in first}
+    totals.update({(r[0], r[1], r[2], r[3]): r for r in changed})
+    full = spark.createDataFrame(list(totals.values()), schema)
+    order = [F.col("term").isNull().desc(), F.col("n").desc(), F.col("term").asc()]
+    expected = top_k_per_group(full, ["city", "year", "fascia"], order, 4, rank="_pos").select(*COUNT_COLUMNS)
+    assert same_rows(merged, expected)
+    words = [r["term"] for r in merged.where("city = 'X'").orderBy(F.col("n").desc(), "term").collect() if r["term"]]
+    assert words == ["d", "a", "c"]
