@@ -41,7 +41,7 @@ def band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     return report
 
 
-def band_report_preset_job(preset: str):
+def band_report_job_for(preset: str):
     """A job running the band report under ``preset``."""
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +52,10 @@ def band_report_preset_job(preset: str):
     return job
 
 
-band_report_mapreduce_job = band_report_preset_job("mapreduce")
-band_report_hive_job = band_report_preset_job("hive")
-band_report_rdd_job = band_report_preset_job("rdd")
-band_report_sql_job = band_report_preset_job("sql")
+band_report_mapreduce_job = band_report_job_for("mapreduce")
+band_report_hive_job = band_report_job_for("hive")
+band_report_rdd_job = band_report_job_for("rdd")
+band_report_sql_job = band_report_job_for("sql")
 
 
 def band_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,7 +51,7 @@ def drop_blank_keys_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_blank_keys(listings(spark, data_dir), ["make_name", "model_name"]).select("listing_id", "make_name", "model_name")
 
 
-def tokenize_job(rule: str):
+def job_for_rule(rule: str):
     """A job splitting every non-NULL description with word rule ``rule``."""
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,10 +63,10 @@ def tokenize_job(rule: str):
     return job
 
 
-tokenize_words_job = tokenize_job("words")
-tokenize_ascii_words_job = tokenize_job("ascii_words")
-tokenize_strip_punct_job = tokenize_job("strip_punct")
-tokenize_strip_punct_ascii_job = tokenize_job("strip_punct_ascii")
+tokenize_words_job = job_for_rule("words")
+tokenize_ascii_words_job = job_for_rule("ascii_words")
+tokenize_strip_punct_job = job_for_rule("strip_punct")
+tokenize_strip_punct_ascii_job = job_for_rule("strip_punct_ascii")
 
 
 def description_tokens_job(spark: SparkSession, data_dir: str) -> DataFrame:

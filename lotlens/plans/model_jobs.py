@@ -44,7 +44,7 @@ def model_price_summary_job(spark: SparkSession, data_dir: str, output_dir: str
     return report
 
 
-def model_price_summary_preset_job(preset: str):
+def model_report_job_for(preset: str):
     """A job running the model report under ``preset``."""
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,9 +55,9 @@ def model_price_summary_preset_job(preset: str):
     return job
 
 
-model_price_summary_mapreduce_job = model_price_summary_preset_job("mapreduce")
-model_price_summary_hive_job = model_price_summary_preset_job("hive")
-model_price_summary_rdd_job = model_price_summary_preset_job("rdd")
+model_price_summary_mapreduce_job = model_report_job_for("mapreduce")
+model_price_summary_hive_job = model_report_job_for("hive")
+model_price_summary_rdd_job = model_report_job_for("rdd")
 
 
 def model_price_summary_sql_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -91,3 +91,10 @@ def test_table_scan_and_limit(spark):
     spark.range(10).createOrReplaceTempView("ten_rows")
     assert table_scan(spark, "ten_rows").count() == 10
     assert [r[0] for r in limit_rows(table_scan(spark, "ten_rows"), 3, order=["id"]).collect()] == [0, 1, 2]
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_path):
+    from lotlens.__main__ import jobs, main
+
+    assert "band_report" in jobs() and "stream_band_report" in jobs()
+    assert main(["clean_audit", sf0001, "--output", str(tmp_path)]) == 0
