@@ -20,7 +20,13 @@ def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataF
     under adaptive execution; such a plan already has shuffle-sized
     partitions and needs no spreading.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) leave the layout to
+        # the server.
+        return df
+    if current >= target:
         return df
     return df.repartition(target)

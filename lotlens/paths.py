@@ -23,7 +23,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = _context_checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
     raise RuntimeError(
@@ -32,10 +32,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     )
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        # Spark Connect sessions have no SparkContext; the server's
+        # spark.checkpoint.dir applies.
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``Dataset.checkpoint`` use the configured shared folder."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+    try:
+        context = spark.sparkContext
+    except Exception:
+        return
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(checkpoint_dir(spark))
 
 
 def output_root(spark: SparkSession) -> str:
