@@ -59,12 +59,29 @@ def price_year_summary(
     the list of years, whose input is at most one row per distinct year.
     Rows with a NULL year are expected to be filtered out by the caller.
     """
-    per_year = df.groupBy(*keys, year).agg(
+    return summary_from_per_year(per_year_price_stats(df, keys, price, year), keys, year, count_name, mean_scale, price_type)
+
+
+def per_year_price_stats(df: DataFrame, keys: Sequence[str], price: str = "price", year: str = "year") -> DataFrame:
+    """Per (group, year): ``_n`` rows, price ``_sum``, ``_min`` and ``_max``."""
+    return df.groupBy(*keys, year).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum(F.col(price).cast("double")).alias("_sum"),
         F.min(price).alias("_min"),
         F.max(price).alias("_max"),
     )
+
+
+def summary_from_per_year(
+    per_year: DataFrame,
+    keys: Sequence[str],
+    year: str = "year",
+    count_name: str = "num_auto",
+    mean_scale: int | None = 2,
+    price_type: str | None = None,
+) -> DataFrame:
+    """Roll per-year price statistics up to one row per group, with the
+    years as an ascending array (one input row per distinct year)."""
     out = per_year.groupBy(*keys).agg(
         F.sum("_n").alias(count_name),
         F.min("_min").alias("min_price"),

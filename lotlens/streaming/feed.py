@@ -37,10 +37,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from lotlens.functions.numbers import is_number, round_half_up
-from lotlens.operators.aggregates import top_k_per_group
+from lotlens.functions.numbers import is_number
+from lotlens.operators.aggregates import per_year_price_stats, summary_from_per_year, top_k_per_group
 from lotlens.plans.band_report import BAND_GROUP, band_counts, band_report_from_counts, banded_rows
 from lotlens.plans.clean import clean_condition
+from lotlens.plans.model_report import KEYS as MODEL_KEYS
 
 # Columns of a feed delivery, in stored order.
 FEED_SCHEMA = T.StructType(
@@ -103,32 +104,13 @@ def model_state(feed: DataFrame) -> DataFrame:
     rows = feed.where(
         F.col("make_name").isNotNull() & F.col("model_name").isNotNull() & F.col("year").isNotNull() & is_number("price")
     )
-    return rows.groupBy("make_name", "model_name", "year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum("price").alias("s"),
-        F.min("price").alias("lo"),
-        F.max("price").alias("hi"),
-    )
+    return per_year_price_stats(rows, MODEL_KEYS)
 
 
 def model_report_from_state(state: DataFrame) -> DataFrame:
     """The model report from per-year state rows."""
-    out = state.groupBy("make_name", "model_name").agg(
-        F.sum("n").alias("num_auto"),
-        F.min("lo").alias("min_price"),
-        F.max("hi").alias("max_price"),
-        (F.sum("s") / F.sum("n")).alias("avg_price"),
-        F.sort_array(F.collect_list("year")).alias("years_present"),
-    )
-    return out.select(
-        "make_name",
-        "model_name",
-        F.col("num_auto").cast("bigint"),
-        "min_price",
-        "max_price",
-        round_half_up("avg_price", 2).alias("avg_price"),
-        "years_present",
-    )
+    out = summary_from_per_year(state, MODEL_KEYS)
+    return out.select(*MODEL_KEYS, F.col("num_auto").cast("bigint"), "min_price", "max_price", "avg_price", "years_present")
 
 
 def _replace_table(path: str):
