@@ -147,3 +147,36 @@ def test_read_export_lines_from_files(spark, tmp_path):
     got = positional_fields(export_records(lines)).collect()
     assert len(got) == len(expected)
     assert sorted(r["city"] for r in got if r["city"]) == sorted(rec[7] for rec in expected if len(rec) > 7 and rec[7])
+
+
+def test_field_split_round_trips_random_records(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list('ab ,"\n\r\t\\xé²') + [" "])
+    field = st.text(alphabet, max_size=8)
+    records = st.lists(st.lists(field, min_size=1, max_size=6), min_size=1, max_size=40)
+    seen: list[list[list[str]]] = []
+
+    @settings(max_examples=30, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(records)
+    def collect(batch):
+        seen.append(batch)
+
+    collect()
+    rows = []
+    for b, batch in enumerate(seen):
+        for i, values in enumerate(batch):
+            out = io.StringIO()
+            csv.writer(out, lineterminator="").writerow(values)
+            rows.append((b, i, out.getvalue(), values))
+    df = spark.createDataFrame([(b, i, text) for b, i, text, _ in rows], "b int, i int, record string")
+    from lotlens.sources.lines import split_fields, unquote
+
+    got = {
+        (r["b"], r["i"]): r["fields"]
+        for r in df.select("b", "i", F.transform(split_fields("record"), unquote).alias("fields")).collect()
+    }
+    for b, i, text, values in rows:
+        expected = next(csv.reader(io.StringIO(text, newline="")))
+        assert got[(b, i)] == expected, (text, values)
