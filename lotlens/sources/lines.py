@@ -120,13 +120,16 @@ def records_from_lines(
     lines are instead saved to the shared checkpoint folder when this
     function is called (one extra write, no second pass over the input).
     """
-    f, n = F.col(file_col), F.col(number_col)
-    base = lines.select(
-        f.alias("file_name"),
-        n.alias("line_number"),
-        F.col(line_col).alias("line"),
-        ((n - 1) / F.lit(chunk_lines)).cast("long").alias("chunk"),
-        quote_parity(F.col(line_col)).alias("odd"),
+    # Rename only when needed: a no-op alias would make the plans of the two
+    # record branches differ, and Spark could no longer share their shuffle.
+    for source, target in ((file_col, "file_name"), (number_col, "line_number"), (line_col, "line")):
+        if source != target:
+            lines = lines.withColumnRenamed(source, target)
+    base = lines.select("file_name", "line_number", "line").withColumns(
+        {
+            "chunk": F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("long"),
+            "odd": quote_parity(F.col("line")),
+        }
     )
     local = _chunk_windows(base)
     if materialize_windows:
@@ -166,8 +169,11 @@ def records_from_lines(
         F.coalesce(own, F.col("carry")).alias("record_start"),
     )
 
+    # Both branches read the same columns (a single-line record's start is
+    # its own line), so their plans match and Spark shares one shuffle of
+    # the line text between them.
     single = placed.where(F.col("starts") & (F.col("odd") == 0)).select(
-        "file_name", "line_number", F.col("line").alias("record"), F.lit(1).alias("n_lines")
+        "file_name", F.col("record_start").alias("line_number"), F.col("line").alias("record"), F.lit(1).alias("n_lines")
     )
     multi = (
         placed.where(~(F.col("starts") & (F.col("odd") == 0)))
