@@ -34,6 +34,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -83,21 +84,33 @@ FLUSH_ROWS = 500_000
 
 
 def misra_gries_partitions(keys: Sequence[str], capacity: int):
-    """A ``mapInPandas`` function summarising one partition of
+    """A ``mapInArrow`` function summarising one partition of
     ``keys + [term]`` rows into counter rows (``term`` set, ``c``) and one
-    group row per group (``term`` NULL, decrement ``d`` and total ``n``)."""
+    group row per group (``term`` NULL, decrement ``d`` and total ``n``).
+
+    Each Arrow batch is counted with Arrow's hash grouping; the counts are
+    buffered and merged into the summary (in pandas) once the buffer holds
+    more rows than the summary, so the raw words never become Python
+    objects.
+    """
     keys = list(keys)
 
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         state: pd.DataFrame | None = None
         totals: pd.Series | None = None
         decrements: pd.Series | None = None
-        pending: list[pd.DataFrame] = []
+        pending: list[pa.Table] = []
         pending_rows = 0
 
         def flush() -> None:
             nonlocal state, totals, decrements, pending, pending_rows
-            fresh = pd.concat(pending, ignore_index=True)
+            fresh = (
+                pa.concat_tables(pending)
+                .group_by(keys + ["term"], use_threads=False)
+                .aggregate([("c", "sum")])
+                .rename_columns(keys + ["term", "c"])
+                .to_pandas()
+            )
             totals = _accumulate(totals, fresh.groupby(keys, dropna=False, sort=False)["c"].sum())
             merged = fresh if state is None else pd.concat([state, fresh], ignore_index=True)
             merged = merged.groupby(keys + ["term"], dropna=False, sort=False)["c"].sum().reset_index()
@@ -105,11 +118,16 @@ def misra_gries_partitions(keys: Sequence[str], capacity: int):
             pending, pending_rows = [], 0
 
         for batch in batches:
-            if batch.empty:
+            if batch.num_rows == 0:
                 continue
-            counts = batch.groupby(keys + ["term"], dropna=False, sort=False).size().rename("c").reset_index()
+            counts = (
+                pa.Table.from_batches([batch])
+                .group_by(keys + ["term"], use_threads=False)
+                .aggregate([([], "count_all")])
+                .rename_columns(keys + ["term", "c"])
+            )
             pending.append(counts)
-            pending_rows += len(counts)
+            pending_rows += counts.num_rows
             if pending_rows >= max(FLUSH_ROWS, 0 if state is None else len(state)):
                 flush()
         if pending:
@@ -126,7 +144,7 @@ def misra_gries_partitions(keys: Sequence[str], capacity: int):
         out = pd.concat([state, groups[keys + ["term", "c", "d", "n"]]], ignore_index=True)
         for col in ("c", "d", "n"):
             out[col] = out[col].astype("int64")
-        yield out[keys + ["term", "c", "d", "n"]]
+        yield from pa.Table.from_pandas(out[keys + ["term", "c", "d", "n"]], preserve_index=False).to_batches()
 
     return summarise
 
@@ -146,7 +164,7 @@ def approx_top_terms(tokens: DataFrame, keys: Sequence[str], k: int = 3, error:
             T.StructField("n", T.LongType()),
         ]
     )
-    summaries = tokens.select(*keys, F.col(term).alias("term")).mapInPandas(misra_gries_partitions(keys, capacity), schema)
+    summaries = tokens.select(*keys, F.col(term).alias("term")).mapInArrow(misra_gries_partitions(keys, capacity), schema)
     # One merge for counters and slack (the NULL-term rows); the slack is
     # then spread over its group's counters by a window that shares the
     # ranking window's partitioning, so the summaries are computed once.
