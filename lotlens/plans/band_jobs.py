@@ -1,5 +1,7 @@
-"""Runnable band-report jobs over a data folder, and the text renderings of
-both reports."""
+"""Runnable jobs over a data folder: the band report and its variants and
+building blocks, the cleaning and replication flows, the text renderings of
+both reports, the size ladder with the reports and timings over it, and the
+approximate top words."""
 
 from __future__ import annotations
 

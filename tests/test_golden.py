@@ -10,6 +10,7 @@ import pytest
 from lotlens.plans.band_report import band_report, band_stats_with_terms, top_terms_per_band
 from lotlens.plans.model_report import model_price_summary
 
+# Made-up listings for the test.
 ROWS = [
     (1, "Ford", "Focus", 19999.0, 2018, "Austin", 10, "Clean car, clean title"),
     (2, "Ford", "Focus", 20000.0, 2019, "Austin", 20, "It's a 4-door car"),
