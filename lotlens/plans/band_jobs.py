@@ -172,15 +172,17 @@ def band_report_text_lines(report: DataFrame, prefix: str = "fascia_", sanitize:
 
 
 def band_report_text_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The core-API band report as a comma-separated text folder with a header."""
+    """The band report under the ``rdd`` preset as unquoted comma-separated
+    lines with a header, saved as a text folder."""
     lines = materialize(band_report_text_lines(band_report(listings(spark, data_dir), "rdd", spread=True)))
     text_sink(lines, output_dir or output_path(spark, "band_report_text_lines"))
     return lines
 
 
 def band_report_mapreduce_text_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The streaming-scripts band report as ordered header and comma-joined
-    lines, with zero-filled empty bands."""
+    """The band report under the ``mapreduce`` preset as a header line and
+    comma-joined lines ordered by city and year, empty bands zero-filled,
+    saved as one ordered text folder."""
     report = band_report(listings(spark, data_dir), "mapreduce", order=False, spread=True)
     lines = materialize(band_report_text_lines(report, prefix="", sanitize=False, ordered=True))
     text_sink(lines, output_dir or output_path(spark, "band_report_mapreduce_text_lines"))

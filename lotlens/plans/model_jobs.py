@@ -61,9 +61,9 @@ model_price_summary_rdd_job = model_report_job_for("rdd")
 
 
 def model_price_summary_sql_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The model report under the dataframe rules (unrounded mean, ``;``-joined
-    years), with the row counts before and after dropping missing values and
-    the reconciling total logged, and the report saved as header CSV."""
+    """The model report under the ``sql`` preset (unrounded mean, ``;``-joined
+    years), saved as header CSV with an audit beside it: the rows before and
+    after dropping missing values and the reconciling total."""
     base = output_dir or output_path(spark, "model_price_summary_sql")
     df = listings(spark, data_dir)
     counts = df.agg(
