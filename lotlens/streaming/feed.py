@@ -172,6 +172,18 @@ def _ranked_slot(result_dir: str, batch_id: int) -> str:
     return f"{result_dir}/_ranked_{batch_id % 2}"
 
 
+def merge_band_batch(batch: DataFrame, batch_id: int, result_dir: str, k: int = 3) -> None:
+    """Apply one micro-batch of changed counts to the ranked table in
+    ``result_dir``: build this batch's slot from the previous batch's slot,
+    then move the pointer, then rewrite the report. Running it again for the
+    same ``batch_id`` (a replay after a failure) gives the same result."""
+    session = batch.sparkSession
+    previous = session.read.parquet(_ranked_slot(result_dir, batch_id - 1)) if batch_id > 0 else None
+    merge_ranked(previous, batch, k).write.mode("overwrite").parquet(_ranked_slot(result_dir, batch_id))
+    session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{result_dir}/_current")
+    current_band_report(session, result_dir, k).write.mode("overwrite").parquet(f"{result_dir}/report")
+
+
 def current_band_report(spark: SparkSession, result_dir: str, k: int = 3) -> DataFrame:
     """The band report as of the last completed micro-batch."""
     current = spark.read.parquet(f"{result_dir}/_current").first()["batch_id"]
@@ -195,14 +207,8 @@ def stream_band_report(
     ranked table, so its cost is bounded by the number of bands).
     """
     state = band_state(read_feed(spark, source, max_files_per_trigger))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        previous = session.read.parquet(_ranked_slot(result_dir, batch_id - 1)) if batch_id > 0 else None
-        merge_ranked(previous, batch, k).write.mode("overwrite").parquet(_ranked_slot(result_dir, batch_id))
-        session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{result_dir}/_current")
-        current_band_report(session, result_dir, k).write.mode("overwrite").parquet(f"{result_dir}/report")
-
-    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(merge)
+    writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: merge_band_batch(batch, batch_id, result_dir, k)
+    )
     writer = writer.trigger(availableNow=True) if available_now else writer
     return _run(writer.start(), wait and available_now)

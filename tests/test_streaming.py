@@ -97,3 +97,23 @@ def test_merge_ranked_matches_full_recount(spark):
     assert same_rows(merged, expected)
     words = [r["term"] for r in merged.where("city = 'X'").orderBy(F.col("n").desc(), "term").collect() if r["term"]]
     assert words == ["d", "a", "c"]
+
+
+def test_replayed_batch_gives_the_same_report(spark, sf001):
+    from lotlens.plans.band_report import band_counts, band_report, banded_rows
+    from lotlens.streaming.feed import merge_band_batch
+
+    feed = spark.read.parquet(os.path.join(sf001, "listing_feed.parquet"))
+    cut = feed.select(F.percentile_approx("arrived_at", 0.5)).first()[0]
+    early = feed.where(F.col("arrived_at") <= F.lit(cut))
+    # Running totals as the state store reports them after each batch: the
+    # second batch carries the new totals of every key it changed.
+    first = band_counts(banded_rows(early))
+    totals = band_counts(banded_rows(feed))
+    changed = totals.exceptAll(first)
+    result = tempfile.mkdtemp(prefix="lotlens-merge-")
+    merge_band_batch(first, 0, result)
+    merge_band_batch(changed, 1, result)
+    merge_band_batch(changed, 1, result)
+    got = spark.read.parquet(os.path.join(result, "report"))
+    assert same_rows(got, band_report(feed, order=False))
