@@ -98,3 +98,19 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_path):
 
     assert "band_report" in jobs() and "stream_band_report" in jobs()
     assert main(["clean_audit", sf0001, "--output", str(tmp_path)]) == 0
+
+
+def test_output_locations_follow_the_session(spark):
+    from lotlens.paths import OUTPUT_DIR_CONF, checkpoint_dir, output_path, output_root, source_tag
+
+    saved = spark.conf.get(OUTPUT_DIR_CONF, None)
+    try:
+        spark.conf.set(OUTPUT_DIR_CONF, "/shared/out/")
+        assert output_root(spark) == "/shared/out"
+        assert output_path(spark, "band_report", "/x/") == "/shared/out/band_report/x"
+        spark.conf.unset(OUTPUT_DIR_CONF)
+        assert output_root(spark) == checkpoint_dir(spark) + "/lotlens"
+    finally:
+        if saved is not None:
+            spark.conf.set(OUTPUT_DIR_CONF, saved)
+    assert source_tag("/data/a/") == source_tag("/data/a") != source_tag("/data/b")
