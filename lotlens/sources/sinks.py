@@ -85,6 +85,20 @@ def stage_parquet(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def delimited_text_sink(
+    df: DataFrame,
+    path: str,
+    fields: Sequence[Column],
+    sep: str = ",",
+    header: Sequence[str] | None = None,
+    ordered_by: Sequence[Column] | None = None,
+) -> None:
+    """Write rows as unquoted ``sep``-separated text lines (see
+    :func:`delimited_lines`), replacing earlier output at ``path``. A key
+    field such as ``MAKE::MODEL`` is one of the ``fields``."""
+    text_sink(delimited_lines(df, fields, sep=sep, header=header, ordered_by=ordered_by), path)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep the result in the shared checkpoint folder.
 

@@ -114,3 +114,14 @@ def test_output_locations_follow_the_session(spark):
         if saved is not None:
             spark.conf.set(OUTPUT_DIR_CONF, saved)
     assert source_tag("/data/a/") == source_tag("/data/a") != source_tag("/data/b")
+
+
+def test_delimited_text_sink(spark, tmp_path):
+    from lotlens.sources.sinks import delimited_text_sink
+
+    df = spark.createDataFrame([("FORD", "FOCUS", 4), ("KIA", None, 2)], "make string, model string, n long")
+    out = str(tmp_path / "lines")
+    key = F.concat_ws("::", F.col("make"), F.coalesce(F.col("model"), F.lit("")))
+    delimited_text_sink(df, out, [key, F.col("n")], sep="\t", header=["key", "n"], ordered_by=[F.col("make")])
+    lines = [r[0] for r in spark.read.text(out).collect()]
+    assert sorted(lines) == sorted(["key\tn", "FORD::FOCUS\t4", "KIA::\t2"])
