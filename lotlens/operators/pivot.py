@@ -8,6 +8,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def band_columns(
+    band: str,
+    labels: Sequence[str],
+    measures: Sequence[str],
+    name: str = "{measure}__{label}",
+) -> list[Column]:
+    """Aggregate expressions taking each measure of each band label into its
+    own column (``max`` over the band's single row, NULL without one)."""
+    return [
+        F.max(F.when(F.col(band) == F.lit(label), F.col(m))).alias(name.format(measure=m, label=label))
+        for label in labels
+        for m in measures
+    ]
+
+
 def pivot_bands(
     df: DataFrame,
     keys: Sequence[str],
@@ -22,12 +37,7 @@ def pivot_bands(
     given, so Spark does not scan the data to discover them. Missing bands
     give NULL.
     """
-    aggs = [
-        F.max(F.when(F.col(band) == F.lit(label), F.col(m))).alias(name.format(measure=m, label=label))
-        for label in labels
-        for m in measures
-    ]
-    return df.groupBy(*keys).agg(*aggs)
+    return df.groupBy(*keys).agg(*band_columns(band, labels, measures, name))
 
 
 def fill_missing_bands(df: DataFrame, fills: Mapping[str, object]) -> DataFrame:

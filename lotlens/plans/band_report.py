@@ -64,7 +64,7 @@ from lotlens.operators.aggregates import collect_ranked, term_frequency, top_k_p
 from lotlens.operators.columns import order_by_keys
 from lotlens.operators.filters import all_of
 from lotlens.operators.partitioning import spread_over_cores
-from lotlens.operators.pivot import fill_missing_bands
+from lotlens.operators.pivot import band_columns, fill_missing_bands
 from lotlens.plans.model_report import resolve_options
 
 GROUP = ("city", "year")
@@ -284,18 +284,17 @@ def fold_bands(stacked: DataFrame, sep: str, bands: tuple[str, ...] | None = BAN
     small; the words are sorted by rank inside each group.
     """
 
-    def measures(match: Column, suffix: str) -> list[Column]:
+    def words(match: Column, name: str) -> Column:
         ranked = F.array_sort(F.collect_list(F.when(match & F.col("term").isNotNull(), F.struct("rank", "term"))))
-        words = F.transform(ranked, lambda x: x["term"])
-        return [
-            F.max(F.when(match, F.col("num_auto"))).alias(f"num_auto{suffix}"),
-            F.max(F.when(match, F.col("avg_days"))).alias(f"avg_days{suffix}"),
-            F.when(F.size(words) > 0, F.array_join(words, sep)).alias(f"top3_terms{suffix}"),
-        ]
+        terms = F.transform(ranked, lambda x: x["term"])
+        return F.when(F.size(terms) > 0, F.array_join(terms, sep)).alias(name)
 
     if bands is None:
-        return stacked.groupBy(*BAND_GROUP).agg(*measures(F.lit(True), ""))
-    return stacked.groupBy(*GROUP).agg(*[m for b in bands for m in measures(F.col("fascia") == b, f"__{b}")])
+        return stacked.groupBy(*BAND_GROUP).agg(
+            F.max("num_auto").alias("num_auto"), F.max("avg_days").alias("avg_days"), words(F.lit(True), "top3_terms")
+        )
+    stats = band_columns("fascia", bands, ["num_auto", "avg_days"])
+    return stacked.groupBy(*GROUP).agg(*stats, *[words(F.col("fascia") == b, f"top3_terms__{b}") for b in bands])
 
 
 def band_report(df: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
