@@ -193,19 +193,19 @@ def band_report_mapreduce_text_lines_job(spark: SparkSession, data_dir: str, out
 def size_ladder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the eight graded datasets from the cleaned listings; one row
     per dataset with the number of rows written."""
-    return size_ladder(spark, listings(spark, data_dir), output_dir or output_path(spark, "ladder", source_tag(data_dir)))
+    return size_ladder(spark, listings(spark, data_dir), output_dir or output_path(spark, "ladder", "size_ladder", source_tag(data_dir)))
 
 
 def ladder_model_summary_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the ladder, then run the model report over each dataset."""
-    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    folder = output_dir or output_path(spark, "ladder", "model_summary", source_tag(data_dir))
     size_ladder(spark, listings(spark, data_dir), folder)
     return ladder_model_summary(spark, folder)
 
 
 def ladder_band_report_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the ladder, then run the band report over each dataset."""
-    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    folder = output_dir or output_path(spark, "ladder", "band_report", source_tag(data_dir))
     size_ladder(spark, listings(spark, data_dir), folder)
     return ladder_band_report(spark, folder)
 
@@ -218,6 +218,6 @@ def approx_band_top_terms_job(spark: SparkSession, data_dir: str, error: float =
 
 def ladder_timings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Build the ladder, then time both reports on each of its datasets."""
-    folder = output_dir or output_path(spark, "ladder", source_tag(data_dir))
+    folder = output_dir or output_path(spark, "ladder", "timings", source_tag(data_dir))
     size_ladder(spark, listings(spark, data_dir), folder)
     return ladder_timings(spark, folder)
