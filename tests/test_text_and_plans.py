@@ -61,3 +61,15 @@ def test_reports_stay_in_the_jvm_and_prune(spark, sf001):
     mtext = plan_text(model)
     assert "Python" not in mtext
     assert "ReadSchema: struct<make_name:string,model_name:string,price:double,year:int>" in mtext
+
+
+def test_line_assembly_reads_the_text_once(spark, sf001):
+    from lotlens.sources.lines import export_records
+
+    lines = spark.read.parquet(os.path.join(sf001, "listing_lines.parquet"))
+    records = export_records(lines)
+    records.collect()
+    final = plan_text(records).split("== Initial Plan ==")[0]
+    # Text, quote parities and header lines: one scan each, the rest reused.
+    assert final.count("FileScan parquet") == 3
+    assert "ReusedExchange" in final
