@@ -58,3 +58,12 @@ def test_word_counts_add_up(listings):
     words = rows.select(F.size(F.regexp_extract_all(F.lower("description"), F.lit(r"[\p{L}\p{N}_]+"), 0)).alias("n"))
     total = words.agg(F.sum(F.coalesce("n", F.lit(0)))).first()[0]
     assert band_term_frequency(rows).agg(F.sum("freq")).first()[0] == total
+
+
+def test_single_pass_counts_match_separate_aggregations(listings):
+    from lotlens.plans.band_report import band_counts, band_top_terms, stats_from_counts, top_terms_from_counts
+
+    rows = banded_rows(listings)
+    counts = band_counts(rows)
+    assert same_rows(stats_from_counts(counts), band_statistics(rows))
+    assert same_rows(top_terms_from_counts(counts), band_top_terms(rows))
