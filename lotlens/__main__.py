@@ -38,7 +38,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def main(argv: list[str] | None = None) -> int:
     available = jobs()
     parser = argparse.ArgumentParser(prog="lotlens", description="Run a listing analytics job.")
-    parser.add_argument("job", choices=sorted(available))
+    parser.add_argument("job", choices=sorted(available), metavar="job", help="one of: " + ", ".join(sorted(available)))
     parser.add_argument("data_dir")
     parser.add_argument("--output", help="folder for the job's files (spark.lotlens.outputDir)")
     parser.add_argument("--show", type=int, default=0, help="show this many result rows instead of only computing them")
