@@ -31,7 +31,7 @@ SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Pieces kept with their ids in a worker before it starts afresh.
 KNOWN_PIECES = 1_000_000
 #: Longer pieces are contracted with a heap: a step for each merge over all of its rows would take quadratic time.
-LONG_PIECE = 256
+LONG_PIECE = 64
 
 CONTRACT = """
 with recursive state(word, place, next_place, token, next_token, live) as (
@@ -88,7 +88,7 @@ def piece_starts(texts: str, firsts: np.ndarray) -> np.ndarray:
     starts[after_space - 1] = True
     starts[after_space[code[after_space - 1] == 32]] = False
     quote = np.flatnonzero(starts & (code == 39))
-    c, d = (np.append(code, [0, 0, 0])[quote + k] for k in (1, 2))
+    c, d = (np.where(quote + k < len(code), code[np.minimum(quote + k, len(code) - 1)], 0) for k in (1, 2))
     c, d = np.where(edge[quote + 1], 0, c), np.where(edge[quote + 1] | edge[quote + 2], 0, d)
     one = np.isin(c, [ord(x) for x in "stmd"])
     two = ((c == ord("r")) | (c == ord("v"))) & (d == ord("e")) | (c == ord("l")) & (d == ord("l"))
@@ -196,42 +196,54 @@ def worker_coder(rank_file: bytes) -> Coder:
     return Coder(rank_file)
 
 
-def _with_coder(frame: DataFrame, rank_path: str, work: Callable[[Coder, pa.RecordBatch], pa.Array], source: str, column: str) -> DataFrame:
-    """The frame with ``column`` added: the result of ``work``, block by block.
-    The rank file is sent along: executors need not see its path."""
+def _with_coder(frame: DataFrame, rank_path: str, source: str, steps: dict[str, Callable[[Coder, pa.Array], list[bytes]]], keep: list[str]) -> DataFrame:
+    """The columns to keep and those that the steps add, block by block; each
+    step reads what the one before it made, the first one ``source``. The rank
+    file is sent along: executors need not see its path."""
     with open(rank_path, "rb") as file:
         ranks = frame.sparkSession.sparkContext.broadcast(file.read())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, source):
-            yield block.append_column(column, pa.array(work(worker_coder(ranks.value), block.column(source)), pa.binary()))
+            columns, column = {name: block.column(name) for name in keep}, block.column(source)
+            for name, step in steps.items():
+                columns[name] = column = pa.array(step(worker_coder(ranks.value), column), pa.binary())
+            yield pa.record_batch(columns)
 
-    return frame.mapInArrow(task, StructType([*frame.schema.fields, StructField(column, BinaryType())]))
+    return frame.mapInArrow(task, StructType([*(frame.schema[name] for name in keep), *(StructField(name, BinaryType()) for name in steps)]))
+
+
+def _encode(coder: Coder, texts: pa.Array) -> list[bytes]:
+    raw, ends = text_bytes(texts)
+    return coder.encode(raw.tobytes(), ends)
+
+
+def _decode(coder: Coder, tokens: pa.Array) -> list[bytes]:
+    return coder.decode(tokens.to_pylist())
 
 
 def encode_texts(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, text and ``tokens``: the ids of each row's whole text as packed
+    """doc_id and ``tokens``: the ids of each row's whole text as packed
     little-endian 32-bit numbers. Null and empty texts have none; special
     tokens are ordinary text; repeated rows give repeated results."""
-
-    def work(coder: Coder, texts: pa.Array) -> list[bytes]:
-        raw, ends = text_bytes(texts)
-        return coder.encode(raw.tobytes(), ends)
-
-    return _with_coder(id_and_text(docs, id_col, text_col), rank_path, work, "text", "tokens")
+    return _with_coder(id_and_text(docs, id_col, text_col), rank_path, "text", {"tokens": _encode}, ["doc_id"])
 
 
 def decode_tokens(encoded: DataFrame, rank_path: str) -> DataFrame:
     """The rows with ``decoded`` added: the bytes that the packed ids in
     ``tokens`` stand for."""
-    return _with_coder(encoded, rank_path, lambda coder, tokens: coder.decode(tokens.to_pylist()), "tokens", "decoded")
+    return _with_coder(encoded, rank_path, "tokens", {"decoded": _decode}, encoded.columns)
+
+
+def round_trip(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, tokens and decoded in one pass over the texts."""
+    return _with_coder(id_and_text(docs, id_col, text_col), rank_path, "text", {"tokens": _encode, "decoded": _decode}, ["doc_id"])
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of every document."""
     rank_path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = encode_texts(read_table(spark, data_dir, "documents"), rank_path).drop("text")
-    return decode_tokens(encoded, rank_path).select(
+    return round_trip(read_table(spark, data_dir, "documents"), rank_path).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
