@@ -26,9 +26,10 @@ def factors(n: int, salt: int = 0) -> np.ndarray:
     return mixed((np.arange(1, n + 1, dtype=np.uint64) + np.uint64(salt << 32)) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def word_hashes(raw: np.ndarray, ends: np.ndarray, made_of: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(raw: np.ndarray, ends: np.ndarray, made_of: np.ndarray, tail: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each word, A-Z in lower case, and for each text the index of
-    its first word, with the number of all words at the end."""
+    its first word, with the number of all words at the end. With ``tail`` the
+    lowest byte of a hash is the word's last one."""
     low = LOWER[raw]
     inside = made_of[low]
     starts = inside.copy()
@@ -43,7 +44,10 @@ def word_hashes(raw: np.ndarray, ends: np.ndarray, made_of: np.ndarray) -> tuple
     sizes = np.diff(np.append(firsts, len(letters)))
     place = np.arange(len(letters)) - np.repeat(firsts, sizes)
     sums = np.add.reduceat((letters.astype(np.uint64) + np.uint64(1)) * factors(int(sizes.max()))[place], firsts)
-    return mixed(sums + sizes.astype(np.uint64)), np.searchsorted(starts, ends)
+    hashes = mixed(sums + sizes.astype(np.uint64))
+    if tail:
+        hashes = (hashes & ~np.uint64(255)) | letters[firsts + sizes - 1]
+    return hashes, np.searchsorted(starts, ends)
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
