@@ -10,6 +10,8 @@ matches that so few bits give by chance.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,46 +23,52 @@ BINS = 256
 BITS = 4  # one hexadecimal digit for each bin
 BIN_SHIFT = 63 - 8
 NOTHING = (1 << BIN_SHIFT) - 1  # stands in an empty bin
-#: Bins looked at first when an empty one borrows; the rest only if all of these are empty.
-NEAR = 16
+#: Bins that an empty one looks at one by one before it looks at all others.
+NEAR = 8
 #: Text characters in one range of ids.
 RANGE_CHARS = 24 << 20
 
 
+def numbers(values: Iterable[int]) -> Column:
+    return F.expr(f"array({', '.join(map(str, values))})")
+
+
+def place(b: Column | int, k: Column | int) -> Column | int:
+    """The k-th bin in the order of bin b."""
+    return (b * 101 + 13 + k * ((b * 167 + 59) % (BINS // 2) * 2 + 1)) % BINS
+
+
 def with_codes(frame: DataFrame, text: str, name: str) -> DataFrame:
     """Add the fingerprint of a text column as an array of BINS small numbers.
 
     Shingles are five lower-cased words in a row, or all words of a shorter
-    text; a text without words has zeros.
+    text; all texts without words have the same one.
     """
     words = F.filter(F.split(F.lower(text), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     hashes = F.when(F.size("__words") > 0, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.size("__words") - (SHINGLE - 1), F.lit(1))),
-        lambda i: F.shiftrightunsigned(F.xxhash64(F.slice("__words", i, SHINGLE)), 1),
+        F.sequence(F.lit(0), F.greatest(F.size("__words") - SHINGLE, F.lit(0))),
+        # Beyond the end of a short text there are nulls, which don't change a hash.
+        lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get("__words", i + k) for k in range(SHINGLE))), 1),
     )).otherwise(F.array().cast("array<long>"))
     # With a last value in every bin, no bin is missing from the sorted hashes.
     ends = F.array(*(F.lit(((b + 1) << BIN_SHIFT) - 1).cast("long") for b in range(BINS)))
     sorted_, bins = F.col("__sorted"), F.col("__bins")
     least = F.filter(sorted_, lambda x, i: (i == 0) | (F.shiftright(x, BIN_SHIFT) != F.shiftright(F.get(sorted_, i - 1), BIN_SHIFT)))
 
-    def full(x: Column) -> Column:
-        return x.bitwiseAND(F.lit(NOTHING)) != NOTHING
+    full = F.transform(least, lambda x: F.when(x.bitwiseAND(F.lit(NOTHING)) != NOTHING, x))
 
     def borrowed(b: Column) -> Column:
         """From the first full bin in bin b's own order, which visits every bin
         once; hashed with b, so that one shingle doesn't give all bins equal bits."""
-        step = F.pmod(b * 167 + 59, F.lit(BINS // 2)) * 2 + 1
-        def first(start: int, stop: int) -> Column:
-            turns = F.array(*map(F.lit, range(start, stop)))
-            return F.get(F.filter(F.transform(turns, lambda k: F.get(bins, F.pmod(b * 101 + 13 + k * step, F.lit(BINS)))), full), 0)
-        value = F.coalesce(first(0, NEAR), first(NEAR, BINS))
-        return F.when(value.isNull(), 0).otherwise(F.xxhash64(value, b))
-
-    code = F.transform(bins, lambda x, b: F.when(full(x), x).otherwise(borrowed(b)).bitwiseAND(F.lit((1 << BITS) - 1)).cast("byte"))
+        near = (F.get(bins, F.get(numbers([place(i, k) for i in range(BINS)]), b)) for k in range(NEAR))
+        far = F.transform(numbers(range(NEAR, BINS)), lambda k: F.get(bins, place(b, k)))
+        return F.xxhash64(F.coalesce(*near, F.get(F.filter(far, lambda x: x.isNotNull()), 0)), b)
+
+    code = F.transform(bins, lambda x, b: F.coalesce(x, borrowed(b)).bitwiseAND(F.lit((1 << BITS) - 1)).cast("byte"))
     return (
         frame.withColumn("__words", words)
         .withColumn("__sorted", F.sort_array(F.concat(hashes, ends)))
-        .withColumn("__bins", least)
+        .withColumn("__bins", full)
         .withColumn(name, code)
         .drop("__words", "__sorted", "__bins")
     )
@@ -116,7 +124,7 @@ def with_next(rows: DataFrame, key: str, columns: list[str], size: str) -> DataF
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id and fingerprint of every row's whole text; null and empty texts
-    have zeros, repeated rows and equal texts equal fingerprints."""
+    have the same one, repeated rows and equal texts equal fingerprints."""
     texts = id_and_text(docs, id_col, text_col).withColumn("text", F.coalesce("text", F.lit("")))
     return with_codes(texts, "text", "codes").select("doc_id", packed("codes").alias("fingerprint"))
 

@@ -154,7 +154,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             where = np.minimum(np.searchsorted(last, shingles), max(len(last) - 1, 0))
             often = last[where] == shingles if len(last) else np.zeros(len(shingles), bool)
             ordered = (mixed(shingles) >> np.uint64(1)) | (often.astype(np.uint64) << np.uint64(63))
-            found, owners, seen = [], [], set()
+            found, owners, sizes, seen = [], [], [], set()
             for node, start, stop in zip(nodes.tolist(), firsts[:-1].tolist(), firsts[1:].tolist()):
                 size = stop - start
                 if not size or node in seen:  # copies have the same keys
@@ -169,12 +169,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     one, two = factors(2, 9)
                     found.append(mixed(own[a] * one + own[b] * two))
                     owners.append(np.full(len(a), node))
+                sizes.append(np.full(sum(map(len, found)) - sum(map(len, sizes)), size, np.int32))
             if found:
-                yield pa.record_batch({"key": np.concatenate(found).view(np.int64), "node": np.concatenate(owners)})
-
-    meeting = Window.partitionBy("key").orderBy("node")
-    candidates = rows.select("doc_id", "text").mapInArrow(keys, "key long, node long").select(F.col("node").alias("a"), F.lag("node").over(meeting).alias("b"))
-    clusters = connected_components(candidates.where("b is not null and a != b"))
+                yield pa.record_batch({"key": np.concatenate(found).view(np.int64), "size": np.concatenate(sizes), "node": np.concatenate(owners)})
+
+    # By size, similar sets of one list are joined through those between them,
+    # and where neighbours differ too much in size no link can pass.
+    meeting = Window.partitionBy("key").orderBy("size", "node")
+    candidates = (
+        rows.select("text")
+        .mapInArrow(keys, "key long, size int, node long")
+        .select(F.col("node").alias("a"), F.lag("node").over(meeting).alias("b"), "size", F.lag("size").over(meeting).alias("smaller"))
+        .where(F.col("smaller") * 100 >= F.col("size") * PERCENT)
+    )
+    clusters = connected_components(candidates.select("a", "b"))
     blocks = (F.col("nodes") / BLOCK).cast("int") + 1
     members = (
         clusters.join(clusters.groupBy("component").agg(F.count("*").alias("nodes")), "component")
