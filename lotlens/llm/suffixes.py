@@ -1,5 +1,4 @@
-"""Suffix arrays in numpy: Larsson and Sadakane's refinement, Kasai's common
-prefixes, and binary search."""
+"""Suffix arrays in numpy: Larsson and Sadakane's refinement, and binary search."""
 
 from __future__ import annotations
 
@@ -11,11 +10,12 @@ BITS = np.uint64(21)
 LOW = np.uint64((1 << 21) - 1)
 
 
-def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Suffixes ordered by their first ``depth`` symbols at least, and each
-    suffix's group: the place of the first one that is equal that far.
+def suffix_array(symbols: np.ndarray, depth: int, known: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Suffixes ordered by their first ``depth`` symbols, and each suffix's
+    group: the place of the first one that is equal that far.
 
-    ``symbols`` are numbers below 2**43. Every round doubles the length by
+    ``symbols`` are numbers below 2**43; each may already stand for the
+    ``known`` symbols from its place on. Every round doubles the length by
     which groups are ordered, using the groups of the suffixes that follow,
     and only touches groups that still hold more than one suffix.
     """
@@ -24,7 +24,7 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
     packed = np.sort((symbols.astype(np.uint64) << BITS) | np.arange(n, dtype=np.uint64))
     order = (packed & LOW).astype(np.int64)
     group = np.zeros(n + 1, np.int64)  # one more: the empty suffix comes first, as 0
-    places, keys, length = np.arange(n), packed >> BITS, 1
+    places, keys, length = np.arange(n), packed >> BITS, known
     while len(places):
         new = np.append(True, keys[1:] != keys[:-1])
         heads = np.maximum.accumulate(np.where(new, places, 0))
@@ -34,10 +34,11 @@ def suffix_array(symbols: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarra
         if length >= depth or not len(places):
             break
         suffixes = order[places]
-        following = group[np.minimum(suffixes + length, n)]
+        step = min(length, depth - length)
+        following = group[np.minimum(suffixes + step, n)]
         packed = np.sort((heads.astype(np.uint64) << (BITS * np.uint64(2))) | (following.astype(np.uint64) << BITS) | suffixes.astype(np.uint64))
         order[places] = (packed & LOW).astype(np.int64)
-        keys, length = packed >> BITS, 2 * length
+        keys, length = packed >> BITS, length + step
     return order, group[:n] - 1
 
 
