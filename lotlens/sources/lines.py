@@ -53,10 +53,11 @@ from lotlens.sources.schema import COMPUTED_FIELDS, FIELD_POSITIONS, LISTING_FIE
 
 # One field including its leading comma: a quoted part (with "" escapes)
 # followed by any characters up to the next comma, or an unquoted run.
-FIELD_WITH_COMMA = r',("[^"]*(?:""[^"]*)*"[^,]*|[^,]*)'
+FIELD_WITH_COMMA = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
 
+# Possessive quantifiers keep the matcher from recursing once per escape.
 # A quoted field: the quoted content and what follows the closing quote.
-QUOTED_FIELD = r'(?s)^"([^"]*(?:""[^"]*)*)"(.*)$'
+QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
 
 DEFAULT_CHUNK_LINES = 1 << 18
 

@@ -180,3 +180,14 @@ def test_field_split_round_trips_random_records(spark):
     for b, i, text, values in rows:
         expected = next(csv.reader(io.StringIO(text, newline="")))
         assert got[(b, i)] == expected, (text, values)
+
+
+def test_many_escaped_quotes_in_one_field(spark):
+    """A field with 100,000 doubled quotes is split like any other."""
+    from pyspark.sql import functions as F
+
+    from lotlens.sources.lines import FIELD_WITH_COMMA
+
+    line = ',"' + '""' * 100_000 + '",b'
+    found = spark.createDataFrame([(line,)], "line string").select(F.regexp_extract_all("line", F.lit(FIELD_WITH_COMMA), F.lit(1)).alias("f")).first()["f"]
+    assert found == [line[1:-2], "b"]
