@@ -5,6 +5,10 @@ passage starts come into one shard: a stretch is a run of starts whose next 50
 bytes have the same least hash of eight bytes. Each shard orders its suffixes
 by Larsson and Sadakane's refinement up to the length that counts; suffixes in
 one group hold the same passage, and the smallest document of a group keeps it.
+
+A stretch that a smaller document has byte for byte goes as a whole. Such copies
+are found before the shuffle and again in the shard, so a passage in very many
+documents is sent and sorted a few times only.
 """
 
 from __future__ import annotations
@@ -31,16 +35,21 @@ LONGEST = 1 << 16
 LAST_ID = (1 << 63) - 1
 
 
-def stretches(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First and last start of each stretch, and its least hash."""
-    n = len(raw) - LENGTH + 1
-    if n <= 0:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+def gram_hashes(raw: np.ndarray) -> np.ndarray:
+    """A hash of the GRAM bytes from each place on."""
     padded = np.append(raw, np.zeros(2 * GRAM, np.uint8))
     grams = np.empty(len(raw) // GRAM * GRAM + GRAM, np.uint64)
     for k in range(GRAM):
         grams[k::GRAM] = padded[k : k + len(grams)].view(np.uint64)
-    least, width, wanted = mixed(grams[: len(raw) - GRAM + 1]), 1, LENGTH - GRAM + 1
+    return mixed(grams[: max(len(raw) - GRAM + 1, 0)])
+
+
+def stretches(hashes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last start of each stretch, and its least hash."""
+    n = len(hashes) + GRAM - LENGTH
+    if n <= 0:
+        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
+    least, width, wanted = hashes, 1, LENGTH - GRAM + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
@@ -58,6 +67,20 @@ def stretches(raw: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return first, stop, least[first]
 
 
+def copies(hashes: np.ndarray, first: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which stretches a smaller id has byte for byte. Stretches are compared by
+    the sum of their hashes, each times its place in the stretch."""
+    sums = np.append(np.uint64(0), np.cumsum(hashes))
+    placed = np.append(np.uint64(0), np.cumsum(hashes * np.arange(len(hashes), dtype=np.uint64)))
+    stop = first + sizes - GRAM + 1
+    name = placed[stop] - placed[first] - (first - 1).astype(np.uint64) * (sums[stop] - sums[first]) + sizes.astype(np.uint64)
+    order = np.lexsort((ids, name))
+    new = np.append(True, name[order][1:] != name[order][:-1])[: len(order)]
+    found = np.empty(len(ids), bool)
+    found[order] = ids[order] > ids[order][np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    return found
+
+
 def gathered(raw: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return raw[np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())]
 
@@ -104,33 +127,49 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
             raw, ends = text_bytes(block.column("text"))
-            ids = block.column("doc_id").to_numpy()
-            first, last, least = stretches(raw, ends)
+            hashes = gram_hashes(raw)
+            first, last, least = stretches(hashes, ends)
             shard = (mixed(least) % np.uint64(shards)).astype(np.int64)
             turn = np.argsort(shard, kind="stable")
-            first, sizes, shard = first[turn], (last - first + LENGTH)[turn], shard[turn]
+            first, sizes, least, shard = first[turn], (last - first + LENGTH)[turn], least[turn], shard[turn]
             text = np.searchsorted(ends, first, side="right") - 1
-            pieces, places = gathered(raw, first, sizes).tobytes(), np.append(0, np.cumsum(sizes))
+            ids = block.column("doc_id").to_numpy()[text]
+            copy = copies(hashes, first, sizes, ids)
+            sent = np.where(copy, 0, sizes)  # of a copy only the place travels
+            pieces, places = gathered(raw, first, sent).tobytes(), np.append(0, np.cumsum(sent))
             heads = np.flatnonzero(np.append(True, shard[1:] != shard[:-1])[: len(shard)])
             stops = np.append(heads[1:], len(shard))
-            pack = lambda column: pa.array([column[a:b].astype(np.int64).tobytes() for a, b in zip(heads, stops)], pa.binary())
+            pack = lambda column, kind: pa.array([column[a:b].astype(kind).tobytes() for a, b in zip(heads, stops)], pa.binary())
             yield pa.record_batch({
-                "shard": shard[heads], "ids": pack(ids[text]), "starts": pack(first - ends[text]), "sizes": pack(sizes),
+                "shard": shard[heads], "ids": pack(ids, np.int64), "starts": pack(first - ends[text], np.int32),
+                "sizes": pack(np.where(copy, -sizes, sizes), np.int32), "least": pack(least, np.uint32),
                 "pieces": pa.array([pieces[places[a] : places[b]] for a, b in zip(heads, stops)], pa.binary()),
             })
 
     def match(table: pa.Table) -> pa.Table:
-        ids, starts, sizes = (np.frombuffer(b"".join(table[c].to_pylist()), np.int64) for c in ("ids", "starts", "sizes"))
-        raw = np.frombuffer(b"".join(table["pieces"].to_pylist()), np.uint8)
+        kinds = {"ids": np.int64, "starts": np.int32, "sizes": np.int32, "least": np.uint32, "pieces": np.uint8}
+        ids, starts, sizes, least, raw = (np.frombuffer(b"".join(table[c].to_pylist()), kind) for c, kind in kinds.items())
+        starts, sizes = starts.astype(np.int64), sizes.astype(np.int64)
+        before = np.cumsum(np.maximum(sizes, 0)) - np.maximum(sizes, 0)
+        copy, sent = sizes < 0, np.flatnonzero(sizes > 0)
+        copy[sent] = copies(gram_hashes(raw), before[sent], sizes[sent], ids[sent])
+        whole = {"doc_id": ids[copy], "start": starts[copy], "end": (starts + np.abs(sizes))[copy]}
+
+        # Equal passages have the same least hash: a stretch alone with its own has none.
+        left = np.flatnonzero(~copy)
+        _, which, times = np.unique(least[left], return_inverse=True, return_counts=True)
+        left = left[times[which] > 1]
+        raw, ids, starts, sizes = gathered(raw, before[left], sizes[left]), ids[left], starts[left], sizes[left]
         found = earlier_holders(raw, sizes, ids)
         edge = np.diff(np.concatenate([[0], found.astype(np.int8), [0]]))
         first, stop = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)  # a stretch ends with bytes where nothing starts
         before = np.cumsum(sizes) - sizes
         piece = np.searchsorted(before, first, side="right") - 1
         shift = starts[piece] - before[piece]
-        return pa.table({"doc_id": ids[piece], "start": first + shift, "end": stop + shift + LENGTH - 1})
+        parts = {"doc_id": ids[piece], "start": first + shift, "end": stop + shift + LENGTH - 1}
+        return pa.table({c: np.concatenate([whole[c], parts[c]]) for c in whole})
 
-    schema = "shard long, ids binary, starts binary, sizes binary, pieces binary"
+    schema = "shard long, ids binary, starts binary, sizes binary, least binary, pieces binary"
     return rows.mapInArrow(cut, schema).groupBy("shard").applyInArrow(match, "doc_id long, start long, end long")
 
 
