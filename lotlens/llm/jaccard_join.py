@@ -57,9 +57,10 @@ def set_names(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mixed(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64)).view(np.int64)
 
 
-def common_shingles(rows: DataFrame) -> np.ndarray:
-    """Shingles that many texts have, at most COMMON of them. They only decide
-    the order of the prefixes, so any choice gives the same links."""
+def common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that many texts have, at most COMMON of them, and the power of
+    two of how many. They only decide the order of the prefixes, rare shingles
+    first, so any choice gives the same links."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
@@ -81,7 +82,10 @@ def common_shingles(rows: DataFrame) -> np.ndarray:
     least = max(powers, default=0) + 1
     while least > 0 and sum(n for p, n in powers.items() if p >= least - 1) <= COMMON:
         least -= 1
-    return np.sort(counts.where(F.col("n") >= 1 << least).select("shingle").toArrow()["shingle"].to_numpy().view(np.uint64))
+    found = counts.where(F.col("n") >= 1 << least).select("shingle", F.floor(F.log2("n")).alias("power")).toArrow()
+    shingles = found["shingle"].to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found["power"].to_numpy()[order].astype(np.uint64)
 
 
 def prefix(size: np.ndarray | int, shared: int) -> np.ndarray | int:
@@ -150,10 +154,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
             shingles, firsts = shingle_sets(block.column("text"))
-            nodes, last = set_names(shingles, firsts), common.value
-            where = np.minimum(np.searchsorted(last, shingles), max(len(last) - 1, 0))
-            often = last[where] == shingles if len(last) else np.zeros(len(shingles), bool)
-            ordered = (mixed(shingles) >> np.uint64(1)) | (often.astype(np.uint64) << np.uint64(63))
+            nodes, (often, powers) = set_names(shingles, firsts), common.value
+            ordered = mixed(shingles) >> np.uint64(6)
+            if len(often):
+                where = np.minimum(np.searchsorted(often, shingles), len(often) - 1)
+                ordered |= np.where(often[where] == shingles, powers[where], np.uint64(0)) << np.uint64(58)
             found, owners, sizes, seen = [], [], [], set()
             for node, start, stop in zip(nodes.tolist(), firsts[:-1].tolist(), firsts[1:].tolist()):
                 size = stop - start
