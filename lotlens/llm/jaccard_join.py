@@ -5,8 +5,8 @@ ordered alike, common shingles last. Small sets enumerate the pairs of shingles
 in their prefix as keys, large sets are found by scanning the inverted lists of
 single prefix shingles; a cost estimate over the set sizes draws the line
 between them. Sets that meet under a key form candidate clusters. Inside
-clusters, bounded blocks of sets are compared exactly, all against all, as a
-matrix product, and each comparison returns a spanning forest instead of pairs.
+clusters, bounded blocks of sets of similar size are compared exactly as a matrix
+product, and each comparison returns a spanning forest instead of pairs.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.llm.blocks import id_and_text, row_blocks, text_bytes
@@ -131,6 +131,21 @@ def forest(sets: list[np.ndarray]) -> np.ndarray:
         label = new
 
 
+def meetings(step: int) -> Column:
+    """Names of the comparisons that a set of ``band`` and ``block`` takes part in
+    with the blocks of the band ``step`` further. ``blocks`` has their number by band."""
+    other = F.col("band") + step
+    count = F.coalesce(F.col("blocks")[other], F.lit(0 if step else 1))
+    own = F.struct("band", "block")
+
+    def name(block: Column) -> Column:
+        theirs = F.struct(other.alias("band"), block.alias("block"))
+        low, high = F.least(own, theirs), F.greatest(own, theirs)
+        return F.concat_ws(" ", low["band"], low["block"], high["band"], high["block"])
+
+    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1), name)).otherwise(F.array().cast("array<string>"))
+
+
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, n_shingles and component_id (the smallest id that links reach).
 
@@ -188,11 +203,21 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .where(F.col("smaller") * 100 >= F.col("size") * PERCENT)
     )
     clusters = connected_components(candidates.select("a", "b"))
-    blocks = (F.col("nodes") / BLOCK).cast("int") + 1
+    sized = clusters.join(named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")), "node")
+    # Sets of one link differ by one band at most: a band is wider than any such pair.
+    band = F.floor(F.log("size") / float(np.log(100 / (PERCENT - 1)))).cast("int")
+    # A cluster of one block needs no bands. There are under a hundred bands in any cluster.
+    small = F.sum("n").over(Window.partitionBy("component")) <= BLOCK
+    blocks = (
+        sized.groupBy("component", band.alias("band")).agg(F.count("*").alias("n"))
+        .withColumn("band", F.when(~small, F.col("band")))
+        .groupBy("component").agg(F.map_from_entries(F.collect_list(F.when(F.col("band").isNotNull(), F.struct("band", (F.col("n") / BLOCK).cast("int") + 1)))).alias("blocks"))
+    )
+    own = F.when(F.size("blocks") > 0, band).otherwise(0)
     members = (
-        clusters.join(clusters.groupBy("component").agg(F.count("*").alias("nodes")), "component")
-        .join(named.groupBy("node").agg(F.min("doc_id").alias("doc_id")), "node")
-        .select("doc_id", "node", "component", blocks.alias("blocks"), F.pmod(F.xxhash64("node"), blocks).cast("int").alias("block"))
+        sized.join(blocks, "component").withColumn("band", own)
+        .withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce(F.col("blocks")[F.col("band")], F.lit(1))).cast("int"))
+        .select("doc_id", "node", "component", F.array_distinct(F.flatten(F.array(*[meetings(step) for step in (-1, 0, 1)]))).alias("meetings"))
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -200,7 +225,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             shingles, firsts = shingle_sets(block.column("text"))
             packed = pa.array([shingles[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary())
             kept = pa.array(set_names(shingles, firsts) == block.column("node").to_numpy())  # not another row with this id
-            yield pa.record_batch({c: block.column(c) for c in ("node", "component", "blocks", "block")} | {"set": packed}).filter(kept)
+            yield pa.record_batch({c: block.column(c) for c in ("node", "component", "meetings")} | {"set": packed}).filter(kept)
 
     def compare(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_numpy()
@@ -208,13 +233,12 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         joined = first != np.arange(len(nodes))
         return pa.table({"a": nodes[joined], "b": nodes[first[joined]]})
 
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     links = (
         rows.join(members, "doc_id")
-        .select("text", "node", "component", "blocks", "block")
-        .mapInArrow(sets, "node long, component long, blocks int, block int, set binary")
-        .withColumn("other", other)
-        .groupBy("component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("text", "node", "component", "meetings")
+        .mapInArrow(sets, "node long, component long, meetings array<string>, set binary")
+        .select("node", "component", "set", F.explode("meetings").alias("meeting"))
+        .groupBy("component", "meeting")
         .applyInArrow(compare, "a long, b long")
     )
     groups = connected_components(links)
