@@ -192,29 +192,31 @@ def records_from_lines(
     return single.unionByName(multi)
 
 
-def header_texts(lines: DataFrame, number_col: str = "line_number", line_col: str = "line") -> DataFrame:
-    """The distinct first lines of the files: the header text(s)."""
-    return lines.where(F.col(number_col) == 1).select(F.col(line_col).alias("_header")).distinct()
+def is_header(text: Column, lines: DataFrame, number_col: str = "line_number", line_col: str = "line") -> Column:
+    """Whether a text equals the first line of any file.
+
+    The few distinct header texts come from a scalar subquery, so comparing
+    with them never moves the lines themselves.
+    """
+    heads = lines.where(F.col(number_col) == 1).agg(F.collect_set(line_col)).scalar()
+    return F.coalesce(F.array_contains(heads, text), F.lit(False))
 
 
 def drop_header_rows(lines: DataFrame, number_col: str = "line_number", line_col: str = "line", header: str | None = None) -> DataFrame:
     """Every line except those equal to a header (line 1 of a file).
 
     With ``header`` given the comparison is against that text; otherwise the
-    header texts come from the data. The header set is tiny, so Spark
-    broadcasts it when its measured size allows and joins by sort otherwise.
+    header texts come from the data.
     """
     if header is not None:
         return lines.where(F.col(line_col) != F.lit(header))
-    heads = header_texts(lines, number_col, line_col)
-    return lines.join(heads, F.col(line_col) == F.col("_header"), "left_anti")
+    return lines.where(~is_header(F.col(line_col), lines, number_col, line_col))
 
 
 def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, materialize_windows: bool = False) -> DataFrame:
     """Records of an export, without header records and blank lines."""
     records = records_from_lines(lines, chunk_lines=chunk_lines, materialize_windows=materialize_windows)
-    records = records.where(F.col("record") != "")
-    return records.join(header_texts(lines), F.col("record") == F.col("_header"), "left_anti")
+    return records.where((F.col("record") != "") & ~is_header(F.col("record"), lines))
 
 
 def split_fields(record: Column | str) -> Column:

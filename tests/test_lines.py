@@ -121,6 +121,18 @@ def test_drop_header_rows(spark):
     assert kept.where(F.col("line") == HEADER_TEXT).count() == 0
 
 
+def test_header_removal_moves_no_lines(spark, sf001):
+    """Also where nothing is small enough to be broadcast."""
+    lines = spark.read.parquet(os.path.join(sf001, "listing_lines.parquet"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop_header_rows(lines)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "Join" not in plan and "hashpartitioning" not in plan
+
+
 def test_listing_lines_table_matches_python_csv(spark, sf001):
     pdf = pd.read_parquet(os.path.join(sf001, "listing_lines.parquet")).sort_values(["file_name", "line_number"])
     files = {name: "\n".join(g.line.tolist()) for name, g in pdf.groupby("file_name")}
