@@ -111,13 +111,17 @@ def cleaned_float32_band_report_job(spark: SparkSession, data_dir: str, output_d
 
 def replicated_dataset(spark: SparkSession, data_dir: str, times: int = 5, output_dir: str | None = None) -> DataFrame:
     """The cleaned listings repeated ``times`` times, saved once and read back."""
-    path = output_dir or output_path(spark, f"cars_full_x{times}")
+    path = output_dir or output_path(spark, f"cars_full_x{times}", source_tag(data_dir))
     return stage_parquet(replicate(spread_over_cores(clean_listings(listings(spark, data_dir))), times), path)
 
 
 def replicated_model_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmark workload: the model report over the five-fold cleaned set."""
-    return model_price_summary(replicated_dataset(spark, data_dir, 5))
+    """The benchmark workload: the model report over the five-fold cleaned set.
+
+    The report is computed here, so a later call that writes the set anew
+    leaves it as it is.
+    """
+    return materialize(model_price_summary(replicated_dataset(spark, data_dir, 5)))
 
 
 def replicated_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

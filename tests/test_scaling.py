@@ -63,3 +63,13 @@ def test_size_ladder_counts_and_round_trip(spark, odd):
     direct = {(r[0], r[1]): r[2] for r in model_price_summary(clean_listings(listings)).collect()}
     written = {(r[1], r[2]): r[3] for r in reports.where(F.col("dataset") == "cars_full").collect()}
     assert direct == written
+
+
+def test_later_calls_leave_a_replicated_summary_as_it_was(spark, sf0001, sf001):
+    from lotlens.plans.band_jobs import replicated_model_summary_job
+
+    first = replicated_model_summary_job(spark, sf0001)
+    rows = sorted(map(str, first.collect()))
+    replicated_model_summary_job(spark, sf001)
+    replicated_model_summary_job(spark, sf0001)
+    assert rows and sorted(map(str, first.collect())) == rows
