@@ -128,9 +128,10 @@ def replicated_band_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The benchmark workload: the band report over the five-fold cleaned set.
 
     The copies are made inside the plan (one scan, five rows out per row
-    read), so only the report's five columns are read and copied.
+    read), so only the report's five columns are read and copied. Rows are
+    spread over the cores before they are copied.
     """
-    return band_report(replicate(clean_listings(listings(spark, data_dir)), 5), spread=True)
+    return band_report(replicate(spread_over_cores(clean_listings(listings(spark, data_dir))), 5))
 
 
 def model_summary_text_lines(report: DataFrame) -> DataFrame:
