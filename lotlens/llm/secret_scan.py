@@ -29,7 +29,9 @@ FORMATS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16, ()),
 )
 SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private|cookie|session|signature", re.A | re.I)
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{12,}")
+SIGNS = "A-Za-z0-9+/_-"
+# An assignment sign is no part of a candidate, except as padding at its end.
+CANDIDATE = re.compile(rf"(?<![{SIGNS}])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[{SIGNS}]{{12,}}(?:={{1,2}}(?![={SIGNS}]))?")
 IDENTIFIERS = (
     "access account address admin api application authorization base bearer bucket build cache certificate client code "
     "commit config connection content cookie count credential data database date default description device digest "
