@@ -10,8 +10,11 @@ many bytes as it is long, and is reported.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate
 
 import pyarrow as pa
 import zstandard
@@ -30,8 +33,15 @@ FORMATS = (
 )
 SENSITIVE = re.compile(r"pass|pwd|secret|token|key|auth|credential|bearer|private|cookie|session|signature", re.A | re.I)
 SIGNS = "A-Za-z0-9+/_-"
+# Line breaks may be written as a backslash and a letter.
+START = re.compile(rf"(?<![{SIGNS}])(?!(?<=\\)[nr])[{SIGNS}]|(?<=\\[nr])[{SIGNS}]")
 # An assignment sign is no part of a candidate, except as padding at its end.
-CANDIDATE = re.compile(rf"(?<![{SIGNS}])(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[{SIGNS}]{{12,}}(?:={{1,2}}(?![={SIGNS}]))?")
+CANDIDATE = re.compile(rf"(?=[A-Za-z+/_-]*[0-9])(?=[0-9+/_-]*[A-Za-z])[{SIGNS}]{{12,}}(?:={{1,2}}(?![={SIGNS}]))?")
+BETWEEN = re.compile(r"(?:\\[nr]|[^\w+/-])*")  # parts of one secret
+LAST_LINE = re.compile(r"(?:\\[nr]|\s)+([A-Za-z0-9+/]+={0,2})(?:\\[nr]|\s)*-----END")  # of a key, however short
+#: Characters that are compressed at once: in longer ones even random letters
+#: shrink, as only 64 different ones occur.
+PIECE = 256
 IDENTIFIERS = (
     "access account address admin api application authorization base bearer bucket build cache certificate client code "
     "commit config connection content cookie count credential data database date default description device digest "
@@ -75,20 +85,42 @@ def primed() -> zstandard.ZstdCompressor:
 def novelty(candidate: str, around: str) -> float:
     """Bytes that the candidate adds to what surrounds it, for each of its own."""
     context = around.encode()
-    return (len(primed().compress(context + candidate.encode())) - len(primed().compress(context))) / len(candidate)
+    alone = len(primed().compress(context))
+    pieces = (candidate[k : k + PIECE].encode() for k in range(0, len(candidate), PIECE))
+    return sum(len(primed().compress(context + piece)) - alone for piece in pieces) / len(candidate)
+
+
+def parts_from(text: str, at: int) -> list[re.Match]:
+    """The candidate at a place and all that follow with only signs or white
+    space between, such as the lines of a key or the parts of a dotted token."""
+    parts = []
+    while part := CANDIDATE.match(text, at):
+        parts.append(part)
+        at = BETWEEN.match(text, part.end()).end()
+    return parts
 
 
 def novel_strings(text: str, base: list[tuple[int, int, str]], threshold: float, before: int, around: int) -> Iterator[tuple[int, int, str]]:
-    """Incompressible candidates within ``before`` characters after a sensitive word."""
+    """Incompressible candidates that start within ``before`` characters after a
+    sensitive word, and those that directly follow them."""
+    starts, ends = [start for start, _, _ in base], list(accumulate((end for _, end, _ in base), max))
     done = 0
     for word in SENSITIVE.finditer(text):
-        for m in CANDIDATE.finditer(text, max(done, word.end()), word.end() + before + 256):
-            if m.start() > word.end() + before:
-                break
-            done = m.end()
-            if not any(start < m.end() and m.start() < end for start, end, _ in base):
-                if novelty(m[0], text[max(0, m.start() - around) : m.start()] + text[m.end() : m.end() + around]) >= threshold:
-                    yield m.start(), m.end(), "novel"
+        while start := START.search(text, max(done, word.end()), word.end() + before + 1):
+            parts = parts_from(text, start.start())
+            done = parts[-1].end() if parts else start.end()
+            # Parts don't explain each other, unless they are the same.
+            times = Counter(m[0] for m in parts)
+            context = text[max(0, start.start() - around) : start.start()] + text[done : done + around]
+            last = 0
+            for m in parts:
+                known = bisect_left(starts, m.end())
+                if times[m[0]] == 1 and not (known and ends[known - 1] > m.start()) and novelty(m[0], context) >= threshold:
+                    last = m.end()
+                    yield m.start(), last, "novel"
+            if last == done and (rest := LAST_LINE.match(text, done)):
+                done = rest.end(1)
+                yield *rest.span(1), "novel"
 
 
 def find_secrets(docs: DataFrame, threshold: float = 0.8, before: int = 40, around: int = 400, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
