@@ -5,7 +5,8 @@ size. A task orders the suffixes of its own texts' words and finds every
 benchmark window in them by binary search, which gives all verbatim
 occurrences with their places. Runs of occurrences are the longest matches.
 Suffixes that begin with a word no benchmark item has can't match and are left
-out of the array.
+out of the array. A text with more words than an array may hold is ordered in
+pieces, by where its windows begin.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotlens.llm.blocks import id_and_text, row_blocks, text_bytes
-from lotlens.llm.suffixes import search, suffix_array
+from lotlens.llm.suffixes import LIMIT, search, suffix_array
 from lotlens.llm.words import ALPHANUMERIC, word_hashes
 from lotlens.sources.tables import read_table
 
@@ -75,22 +76,33 @@ def occurrences(hashes: np.ndarray, firsts: np.ndarray, tests: Tests) -> Iterato
     unknown = np.append(np.flatnonzero(words == 0), len(words))
     room = np.minimum(unknown[np.searchsorted(unknown, place)], np.repeat(firsts[1:], np.diff(firsts))) - place
     for length, starts in tests.starts.items():
-        begin = np.flatnonzero(room >= length)
-        if not len(begin):
-            continue
-        # The words that the remaining suffixes reach, end to end.
-        reach = np.zeros(len(words) + 1, np.int64)
-        np.add.at(reach, begin, 1)
-        np.add.at(reach, begin + length, -1)
-        kept = np.flatnonzero(np.cumsum(reach[:-1]))
-        symbols = np.append(words[kept], np.zeros(length, np.int64))
-        order, _ = suffix_array(symbols, length)
-        order = order[np.isin(order, np.searchsorted(kept, begin))]
-        low, high = search(symbols, order, tests.words[starts[:, None] + np.arange(length)])
-        times = high - low
-        which = np.repeat(np.arange(len(starts)), times)
-        places = order[np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
-        yield kept[places], starts[which], length
+        begins = np.flatnonzero(room >= length)
+        step = LIMIT - 2 * length  # so that the array has room for the last window and the padding
+        found = [
+            windows_in(words, begin, tests.words[starts[:, None] + np.arange(length)])
+            for begin in np.split(begins, np.searchsorted(begins, np.arange(step, len(words), step)))
+            if len(begin)
+        ]
+        if found:
+            places, which = map(np.concatenate, zip(*found))
+            yield places, starts[which], length
+
+
+def windows_in(words: np.ndarray, begin: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in ``words`` each window occurs, of the places in ``begin``, and which one it is."""
+    length = windows.shape[1]
+    # The words that the suffixes reach, end to end.
+    reach = np.zeros(begin[-1] - begin[0] + length + 1, np.int64)
+    reach[begin - begin[0]] += 1
+    reach[begin - begin[0] + length] -= 1
+    kept = begin[0] + np.flatnonzero(np.cumsum(reach[:-1]))
+    symbols = np.append(words[kept], np.zeros(length, np.int64))
+    order, _ = suffix_array(symbols, length)
+    order = order[np.isin(order, np.searchsorted(kept, begin))]
+    low, high = search(symbols, order, windows)
+    times = high - low
+    places = order[np.repeat(low, times) + np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)]
+    return kept[places], np.repeat(np.arange(len(windows)), times)
 
 
 MATCH = "struct<item:string,words:int,text_word:int,item_word:int>"

@@ -5,6 +5,7 @@ import random
 import re
 
 from lotlens.llm.decontaminate import benchmark_matches, decontaminate, document_contamination
+from lotlens.llm.suffixes import LIMIT
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -56,6 +57,18 @@ def test_random_texts(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [k for k, w in enumerate(want) if not w[1]]
 
 
+def test_text_longer_than_a_suffix_array(spark):
+    """A made-up text of one repeated word, with a passage where the first piece ends."""
+    passage = " ".join(f"w{k}" for k in range(40))
+    start = LIMIT - 40
+    text = "the " * start + passage + " the" * 50_000
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    tests = spark.createDataFrame([("p", passage), ("q", "the end of the story")], "item_id string, text string")
+    (row,) = benchmark_matches(docs, tests).collect()
+    assert (row["n_words"], row["n_hit"], row["items"]) == (start + 40 + 50_000, 40, ["p"])
+    assert row["longest"].asDict() == {"item": "p", "words": 40, "text_word": start, "item_word": 0}
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     tests = spark.createDataFrame([], "item_id string, text string")
