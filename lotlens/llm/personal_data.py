@@ -3,9 +3,9 @@
 Everything is DataFrame expressions. Fixed formats (e-mail and IP addresses,
 payment cards, phone numbers) are the seeds. The word before a seed is a
 lexical pattern; patterns and the identifiers that follow them form a graph on
-which confidence spreads: a pattern is as good as the identifiers it brings,
-an identifier as good as the patterns that bring it. Patterns that stay
-confident find identifiers which no fixed format covers.
+which confidence spreads: a pattern needs several known identifiers and must
+seldom come before ordinary words, and what it brings is known to the others.
+Confident patterns find identifiers which no fixed format covers.
 """
 
 from __future__ import annotations
@@ -26,8 +26,16 @@ FORMATS = (
     ("card", r"[0-9](?:[\x20-]?[0-9])++", ""),
     ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", "+"),
 )
-# A word without digits, then a number-like identifier in one or more groups.
-IN_CONTEXT = r"(?<!\S)[^\s0-9]++\s++[+(]?[0-9][0-9A-Za-z().-]*+(?:\x20[0-9(][0-9().-]*+)*+"
+# A word without digits, then an identifier: an account number that begins with a
+# country code, a number in one or more groups, or a name with a digit, _ or @.
+IN_CONTEXT = (
+    r"(?<!\S)[^\s0-9]++\s++(?:"
+    r"[A-Z]{2}[0-9]{2}(?:\x20?[0-9A-Z]{4}){2,7}+(?:\x20?[0-9A-Z]{1,3})?+(?![0-9A-Za-z])"
+    r"|[+(]?[0-9][0-9A-Za-z().-]*+(?:\x20[0-9(][0-9().-]*+)*+"
+    r"|(?=[A-Za-z.+-]++[0-9_@])[A-Za-z][0-9A-Za-z@._+-]*+)"
+)
+#: Numbers that may pass as a card or an IP address by chance.
+LOOKALIKE = r"^(?:(?:[\x20-]?[0-9]){13,19}|[0-9]+(?:\.[0-9]+)+)$"
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -60,24 +68,31 @@ def valid(span: Column) -> Column:
     )
 
 
-def confident_contexts(edges: DataFrame, rounds: int = 3, confidence: float = 0.6, support: int = 3) -> DataFrame:
-    """Contexts whose identifiers are mostly known ones.
+def plain_word(word: Column) -> Column:
+    return F.lower(F.regexp_replace(word, r"[^\p{L}]", ""))
+
+
+def confident_contexts(edges: DataFrame, words: DataFrame, rounds: int = 3, share: float = 0.1, support: float = 3, chance: float = 0.2) -> DataFrame:
+    """Contexts that bring identifiers rather than ordinary words.
 
-    ``edges`` has context, value, seed (whether the value is a known one) and n.
-    Each round scores contexts by the mean score of their identifiers, then
-    unknown identifiers by their contexts, damped by a half so that only seeds
-    are certain. A context needs ``support`` different seeds.
+    ``edges`` has context, value, seed (whether the value is a known one) and n;
+    ``words`` has context and how often it occurs at all. An identifier must
+    follow in at least ``share`` of these cases. Among the different identifiers
+    there must be ``support`` known ones, beyond those that ``chance`` allows
+    among look-alikes. What a confident context brings counts half in the next
+    round.
     """
-    edges = edges.withColumn("score", F.col("seed").cast("double"))
+    often = edges.groupBy("context").agg(F.sum("n").alias("followed"), F.max("seed").alias("any")).where("any")
+    often = often.join(words, "context").where(F.col("followed") >= share * F.col("occurs")).select("context")
+    edges = edges.join(often, "context", "left_semi").withColumn("score", F.col("seed").cast("double")).checkpoint()  # the words are counted once
+    doubt = chance * F.col("value").rlike(LOOKALIKE).cast("double")
     for left in range(rounds, 0, -1):
-        contexts = edges.groupBy("context").agg(
-            (F.sum("score") / (F.count("*") + 1)).alias("trust"), F.sum(F.col("seed").cast("long")).alias("seeds")
-        )
+        contexts = edges.groupBy("context").agg(F.sum(F.col("score") - doubt).alias("known")).where(F.col("known") >= support).select("context")
         if left > 1:
-            values = edges.join(contexts, "context").groupBy("value").agg((F.max("trust") / 2).alias("spread"))
-            known = F.when(F.col("seed"), 1.0)
-            edges = edges.join(values, "value").withColumn("score", known.otherwise(F.col("spread"))).drop("spread")
-    return contexts.where((F.col("trust") >= confidence) & (F.col("seeds") >= support)).select("context")
+            brought = edges.join(contexts, "context", "left_semi").select("value", F.lit(0.5).alias("spread")).distinct()
+            score = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("spread", F.lit(0.0)))
+            edges = edges.join(brought, "value", "left").withColumn("score", score).drop("spread")
+    return contexts
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,7 +109,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
             F.concat(*(F.filter(located(*fmt), valid) for fmt in FORMATS)).alias("base"),
-            F.filter(located("id", IN_CONTEXT), lambda s: F.length(F.regexp_replace(s["value"], "[^0-9]", "")) >= 6).alias("seen"),
+            F.filter(located("id", IN_CONTEXT), lambda s: F.length(F.regexp_replace(F.regexp_replace(s["value"], r"^\S+\s+", ""), "[^0-9A-Za-z]", "")) >= 6).alias("seen"),
         )
         .withColumn("row", F.monotonically_increasing_id())
         # Spans only, no texts: the graph is worked on without reading the corpus again.
@@ -107,17 +122,21 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         scanned.select("row", "base", F.explode("seen").alias("s"))
         .select(
             "row", "base",
-            F.lower(F.regexp_replace(F.regexp_extract(hit, r"^(\S+)", 1), r"[^\p{L}]", "")).alias("context"),
+            plain_word(F.regexp_extract(hit, r"^(\S+)", 1)).alias("context"),
             value.alias("value"), start.alias("start"), (start + F.length(value)).alias("end"),
         )
         .where("context != ''")
         .withColumn("seed", F.expr("exists(base, b -> b.start < end and b.end > start)"))
         .drop("base")
     )
-    edges = found.groupBy("context", "value").agg(F.max("seed").alias("seed"))
+    edges = found.groupBy("context", "value").agg(F.max("seed").alias("seed"), F.count("*").alias("n"))
+    words = (
+        texts.select(F.explode(F.split("text", r"\s+")).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+        .groupBy(plain_word(F.col("word")).alias("context")).agg(F.sum("n").alias("occurs"))
+    )
     added = (
         found.where(~F.col("seed"))
-        .join(confident_contexts(edges), "context", "left_semi")
+        .join(confident_contexts(edges, words), "context", "left_semi")
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct(F.lit("id").alias("kind"), "start", "end", "value"))).alias("added"))
     )

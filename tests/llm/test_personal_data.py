@@ -68,6 +68,21 @@ def test_contexts_find_unseen_identifiers(spark):
     assert not any(found.values())
 
 
+def test_contexts_find_identifiers_of_any_form(spark):
+    """Invented identifiers: mostly unseen ones, with letters or without a country code."""
+    new = {
+        "phone": [f"555 01{k}" for k in range(10, 40)],
+        "account": ["DE89 3704 0044 0532 0130 00", "GB29 NWBK 6016 1331 9268 19", "jdoe_1984", "X1234567"],
+    }
+    texts = [f"phone: +1 555 010 01{k} now" for k in range(10, 14)] + [f"account {n}@example.org, here" for n in ("ann", "bob", "cy", "di")]
+    texts += [f"see the {n}@example.org" for n in ("ann", "bob", "cy", "di")] + ["the word and the AB123456 of the day"] + ["the house by the sea"] * 30
+    want = {len(texts) + k: [v] for k, v in enumerate(new["phone"] + new["account"])}
+    texts += [f"{context} {v}, thanks" for context, values in new.items() for v in values]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: [s["value"] for s in r["added"]] for r in find_personal_data(docs).collect()}
+    assert {k: v for k, v in found.items() if v} == want
+
+
 def test_redaction(spark):
     rows = [(1, "é write a@b.cc or 4111 1111 1111 1111.", "k"), (None, None, None), (1, "plain", "k"), (1, "plain", "k"), (None, "ip 1.2.3.4", "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base string")
