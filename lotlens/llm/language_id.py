@@ -7,8 +7,6 @@ the language whose profile has them in the most similar order is its language.
 
 from __future__ import annotations
 
-import re
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,46 +19,53 @@ from lotlens.llm.blocks import id_and_text, remainder, row_blocks
 from lotlens.paths import ensure_checkpoint_dir
 from lotlens.sources.tables import read_table
 
-LONGEST = 3
 PROFILE = 400
 #: Profiles that tasks hold at a time; further languages take further passes.
 LANGUAGES = 1000
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
-WORD = re.compile(r"[^\W\d_]+")
 
 
-def letter_runs(word: str) -> list[str]:
-    """Runs of 1 to LONGEST letters, with ``_`` for the edges of the word.
-    Signs such as a raised 2, which only count as letters to WORD, divide it."""
-    parts = [word] if word.isalpha() else "".join(c if c.isalpha() else " " for c in word).split()
-    framed = [f"_{part}_" for part in parts]
-    return list("".join(parts)) + [f[i : i + n] for f in framed for n in range(2, LONGEST + 1) for i in range(len(f) - n + 1)]
+def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks small enough for :func:`count_runs` to number every run of every text in 63 bits."""
+    for block in row_blocks(batches):
+        for start in range(0, block.num_rows, 2000):
+            yield block.slice(start, 2000)
 
 
 def count_runs(groups: np.ndarray, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """How often each letter run occurs in each group of texts: the runs, then
-    group, number of the run and count, ordered by group and run."""
-    words: dict[str, int] = defaultdict(lambda: len(words))
-    found = [np.fromiter((words[w] for w in WORD.findall((text or "").lower())), np.int64) for text in texts.to_pylist()]
-    group = np.repeat(groups, [len(f) for f in found])
-    pairs, times = np.unique(group * len(words) + np.concatenate(found), return_counts=True)
-    runs: dict[str, int] = defaultdict(lambda: len(runs))
-    split = [[runs[r] for r in letter_runs(w)] for w in words]
-    sizes = np.array([len(s) for s in split], np.int64)
-    flat = np.array([r for s in split for r in s], np.int64)
-    group, word = np.divmod(pairs, max(len(words), 1))
-    # Each word's runs in place of the word.
-    length = sizes[word]
-    place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
-    keys = np.repeat(group, length) * len(runs) + flat[np.repeat((np.cumsum(sizes) - sizes)[word], length) + place]
-    if not len(keys):
-        return [], *[np.zeros(0, np.int64)] * 3
-    order = np.argsort(keys, kind="stable")
-    firsts = np.flatnonzero(np.append(True, np.diff(keys[order]) != 0))
-    counts = np.add.reduceat(np.repeat(times, length)[order], firsts)
-    group, run = np.divmod(keys[order][firsts], len(runs))
-    return list(runs), group, run, counts
+    """How often each letter run occurs in each group of texts: the runs, with
+    ``_`` for the edge of a word, then group, number of the run and count,
+    ordered by group."""
+    lowered = [(text or "").lower() for text in texts.to_pylist()]
+    signs = np.frombuffer("".join("\0" + text for text in lowered).encode("utf-32-le"), np.uint32)
+    group = np.repeat(groups, [len(text) + 1 for text in lowered])
+    number = np.zeros(0x110000, np.int64)
+    number[signs] = 1
+    letters = [i for i in np.flatnonzero(number).tolist() if chr(i).isalpha()]
+    number[:] = 0
+    number[letters] = np.arange(1, len(letters) + 1)
+    here = number[signs]  # 0 for anything but letters
+    before, after = np.append(0, here[:-1]), np.append(here[1:], 0)
+    inside, edge = here > 0, (here > 0) | (after > 0)
+    # Numbers for runs of one, two and three signs, one range after the other.
+    base = len(letters) + 1
+    pairs, triples = base, base + base**2
+    every = triples + base**3
+    keys = np.concatenate([
+        group[inside] * every + here[inside],
+        group[edge] * every + pairs + (here * base + after)[edge],
+        group[inside] * every + triples + ((before * base + here) * base + after)[inside],
+    ])
+    keys.sort()
+    firsts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    group, run = np.divmod(keys[firsts], every)
+    found, run = np.unique(run, return_inverse=True)
+    sign = ["_", *map(chr, letters)]
+    one = [sign[r] for r in found[found < pairs]]
+    two = [sign[r // base] + sign[r % base] for r in found[(found >= pairs) & (found < triples)] - pairs]
+    three = [sign[r // base**2] + sign[r // base % base] + sign[r % base] for r in found[found >= triples] - triples]
+    return one + two + three, group, run, np.diff(np.append(firsts, len(keys)))
 
 
 def profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -68,7 +73,7 @@ def profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     language from rank 0, equally frequent ones in alphabetical order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in text_blocks(batches):
             langs = block.column("lang").dictionary_encode()
             runs, lang, run, counts = count_runs(langs.indices.to_numpy(), block.column("text"))
             names = pa.array(runs, pa.string())
@@ -104,11 +109,15 @@ class Profiles:
         names, text, run, counts = count_runs(np.arange(len(texts)), texts)
         total, used = np.zeros((len(texts), len(self.langs))), np.zeros(len(texts))
         if names:
+            by_name = np.argsort(names)
             alphabetical = np.empty(len(names), np.int64)
-            alphabetical[np.argsort(names)] = np.arange(len(names))
-            order = np.lexsort((alphabetical[run], -counts, text))
-            text, run = text[order], run[order]
-            rank = np.arange(len(text)) - np.searchsorted(text, text)
+            alphabetical[by_name] = np.arange(len(names))
+            # One number to sort by text, then falling count, then alphabet.
+            most = int(counts.max())
+            order = np.sort((text * (most + 1) + most - counts) * len(names) + alphabetical[run])
+            text, run = order // len(names) // (most + 1), by_name[order % len(names)]
+            starts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
+            rank = np.arange(len(text)) - np.repeat(starts, np.diff(np.append(starts, len(text))))
             text, run, rank = text[rank < PROFILE], run[rank < PROFILE], rank[rank < PROFILE]
             known = np.array([self.runs.get(name, -1) for name in names])[run]
             theirs = self.ranks[known]
@@ -146,7 +155,7 @@ def comparer(known: Profiles):
     """Puts the nearest of these languages in place where it is nearer than those before."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in text_blocks(batches):
             distance, lettered = known.distances(block.column("text"))
             here = distance.argmin(axis=1)
             row = np.arange(len(here))
