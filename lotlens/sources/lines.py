@@ -8,36 +8,38 @@ line numbers, unique per file), such as a table of an export's lines.
 
 Finding record boundaries at scale
 ----------------------------------
-A line starts a new record exactly when the number of ``"`` characters
-before it in its file is even (an escaped ``""`` adds two, so it never
-changes the parity). That is a running sum over each file, computed in two
-levels so that no task ever holds a whole file:
+Whether a line starts a record depends on whether the lines before it leave a
+quoted field open. What one line does is known without its neighbours: for each
+of the two states before it (outside or inside quotes) there is one state after
+it. These small rules can be chained in any grouping, so no task ever holds a
+whole file:
 
 1. Lines are cut into chunks of ``chunk_lines`` consecutive line numbers.
-   Within a chunk a window gives each line the quote parity before it,
-   counted from the chunk start, and the last line number that would start
-   a record for either starting parity.
-2. Per chunk, a small table holds the chunk's own parity and those two line
-   numbers. A window over the chunks of each file (one row per chunk) turns
-   them into the parity at the chunk start and the start line of the record
-   still open when the chunk begins.
+   Within a chunk a window chains the rules of the lines, for either state
+   before the chunk, and notes the last line that would start a record.
+2. Per chunk, a small table holds the chained rule and those line numbers. A
+   window over the chunks of each file (one row per chunk) gives the state at
+   each chunk's start and the start line of the record still open there.
 3. Joining the chunk table back gives every line its record's first line.
    The chunk table is tiny (one row per chunk), so Spark broadcasts it when
    its measured size allows. It is computed from a pass that shuffles only
-   line numbers and quote parities, so the line text is shuffled once.
+   line numbers and rules, so the line text is shuffled once.
 
 Single-line records, nearly all of them, are complete at this point; only
 the lines of multi-line records are grouped and concatenated (in line
 order, joined by ``\\n``).
 
-Fields
+Quotes
 ------
-Fields are split with one JVM regular expression per record that follows
-the usual CSV reading rules: comma separation, ``"`` quoting, ``""`` for an
-embedded quote, and characters after a closing quote kept as they are.
-Empty fields are ``''``. Records escaping quotes as ``\\"`` are not valid
-in this dialect; they may split differently, but never disturb the
-boundaries of other records, because their quotes still come in pairs.
+A ``"`` opens quoted text only as the first character of a field. Inside,
+``""`` is one quote and any other ``"`` closes the text; what follows up to the
+next comma is kept as it is. So a stray quote (``19" wheels``) changes nothing
+but its own field. Text that is never closed runs on to the next quote. Where
+lines are known that can only start a record, ``record_start`` describes them,
+and such text ends there instead, so that a broken record harms no other.
+
+Fields are split by the same rules, with one JVM regular expression per
+record. Empty fields are ``''``.
 """
 
 from __future__ import annotations
@@ -48,16 +50,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotlens.functions.numbers import parse_double, parse_integer
-from lotlens.sources.sinks import materialize
 from lotlens.sources.schema import COMPUTED_FIELDS, FIELD_POSITIONS, LISTING_FIELD_COUNT
 
-# One field including its leading comma: a quoted part (with "" escapes)
-# followed by any characters up to the next comma, or an unquoted run.
-FIELD_WITH_COMMA = r',("[^"]*+(?:""[^"]*+)*+"[^,]*|[^,]*)'
+# Quoted text without its closing quote. Possessive quantifiers keep the
+# matcher from recursing once per escape.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+
+# One field including its leading comma: a quoted part followed by any
+# characters up to the next comma, quoted text that is never closed, or an
+# unquoted run.
+FIELD_WITH_COMMA = rf',({QUOTED}(?:"[^,]*|\z)|[^,]*)'
+
+# The same without text that is never closed.
+CLOSED_FIELD = rf',(?:{QUOTED}"[^,]*+|(?!")[^,]*+)'
 
-# Possessive quantifiers keep the matcher from recursing once per escape.
 # A quoted field: the quoted content and what follows the closing quote.
-QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"(.*)$'
+QUOTED_FIELD = r'(?s)^"([^"]*+(?:""[^"]*+)*+)(?:"(.*))?\z'
+
+# The first line of a listing's record: a vehicle number and the eleven fields
+# between it and the description.
+LISTING_START = r'^[A-Z0-9]{17},(?:(?:"[^"]*"|[^",]*),){11}'
 
 DEFAULT_CHUNK_LINES = 1 << 18
 
@@ -83,22 +95,52 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def quote_parity(line: Column) -> Column:
-    """1 when the line holds an odd number of ``"`` characters, else 0."""
-    return ((F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))) % 2).cast("int")
+def leaves_open(text: Column) -> Column:
+    """Whether quoted text is still open after these fields (0 or 1)."""
+    unread = F.regexp_replace(F.concat(F.lit(","), text), CLOSED_FIELD, "")
+    return (unread != "").cast("int")
+
+
+def _rules(line: Column, record_start: str | None) -> dict[str, Column]:
+    """What a line does: the state after it (1: inside quotes) for either state
+    before it, and whether it starts a record whatever comes before."""
+    quoted = F.contains(line, F.lit('"'))
+    first = line.rlike(record_start) if record_start else F.lit(False)
+    outside = F.when(quoted, leaves_open(line)).otherwise(0)
+    inside = F.when(first, outside).when(quoted, leaves_open(F.concat(F.lit('"'), line))).otherwise(1)
+    return {"first": first, "if_outside": outside, "if_inside": inside}
+
+
+def _chained(rows: DataFrame, within: list[str], order: str) -> DataFrame:
+    """Adds the state before each row, ``outside`` and ``inside``, for either
+    state before the first row of its group.
+
+    A row either sets the state, keeps it or turns it round. So the state is
+    what the last setting row gave, turned once for every turning row since.
+    """
+    before = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    turns = (F.col("if_outside") > F.col("if_inside")).cast("int")
+    rows = rows.withColumn("turned", F.coalesce(F.sum(turns).over(before), F.lit(0)))
+    given = F.when(F.col("if_outside") == F.col("if_inside"), (F.col("if_outside") + F.col("turned")) % 2)
+    rows = rows.withColumn("given", F.last(given, ignorenulls=True).over(before))
+    return rows.withColumns({
+        "outside": (F.coalesce("given", F.lit(0)) + F.col("turned")) % 2,
+        "inside": (F.coalesce("given", F.lit(1)) + F.col("turned")) % 2,
+    }).drop("turned", "given")
 
 
 def _chunk_windows(lines: DataFrame) -> DataFrame:
-    """Per line: quote parity before it within its chunk (``before``), and the
-    last line so far that would start a record if the chunk starts outside
-    quotes (``start_if_even``) or inside them (``start_if_odd``)."""
-    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
-    before = in_chunk.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = lines.withColumn("before", F.coalesce(F.sum("odd").over(before), F.lit(0)) % 2)
-    return local.withColumn("start_if_even", F.max(F.when(F.col("before") == 0, F.col("line_number"))).over(upto)).withColumn(
-        "start_if_odd", F.max(F.when(F.col("before") == 1, F.col("line_number"))).over(upto)
-    )
+    """Per line: the state before it for either state before its chunk, and the
+    last line so far that starts a record in either case."""
+    upto = Window.partitionBy("file_name", "chunk").orderBy("line_number").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chained = _chained(lines, ["file_name", "chunk"], "line_number")
+    return chained.withColumns({
+        f"start_if_{state}": F.max(F.when(F.col("first") | (F.col(state) == 0), F.col("line_number"))).over(upto) for state in ("outside", "inside")
+    })
+
+
+def _state_after(before: str) -> Column:
+    return F.when(F.col(before) == 0, F.col("if_outside")).otherwise(F.col("if_inside"))
 
 
 def records_from_lines(
@@ -107,81 +149,72 @@ def records_from_lines(
     number_col: str = "line_number",
     line_col: str = "line",
     chunk_lines: int = DEFAULT_CHUNK_LINES,
-    materialize_windows: bool = False,
+    record_start: str | None = None,
 ) -> DataFrame:
     """Join physical lines into CSV records.
 
     Returns ``file_name, line_number, record, n_lines``: the record text, the
     number of its first line and how many lines it spans. Every line belongs
-    to exactly one record; an unterminated quote runs to the end of its file.
+    to exactly one record. Quoted text that is never closed runs to the end of
+    its file, or to the next line that matches the pattern ``record_start``.
 
     The chunk table is computed from a pass that shuffles only line numbers
-    and quote parities; the line text is shuffled once, and both record
-    branches share that shuffle. With ``materialize_windows`` the windowed
-    lines are instead saved to the shared checkpoint folder when this
-    function is called (one extra write, no second pass over the input).
+    and rules; the line text is shuffled once, and both record branches share
+    that shuffle.
     """
     # Rename only when needed: a no-op alias would make the plans of the two
     # record branches differ, and Spark could no longer share their shuffle.
     for source, target in ((file_col, "file_name"), (number_col, "line_number"), (line_col, "line")):
         if source != target:
             lines = lines.withColumnRenamed(source, target)
-    base = lines.select("file_name", "line_number", "line").withColumns(
-        {
-            "chunk": F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("long"),
-            "odd": quote_parity(F.col("line")),
-        }
-    )
-    local = _chunk_windows(base)
-    if materialize_windows:
-        # Keep the windowed lines once for the chunk table and both record
-        # branches instead of recomputing them.
-        local = materialize(local)
-        marks = local
-    else:
-        # The chunk table only needs positions and quote parities: a second
-        # pass shuffles those small columns, never the line text.
-        marks = _chunk_windows(base.select("file_name", "line_number", "chunk", "odd"))
+    chunk = F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("long")
+    return chunked_records(lines.select("file_name", "line_number", "line").withColumn("chunk", chunk), record_start)
+
 
+def chunked_records(lines: DataFrame, record_start: str | None = None) -> DataFrame:
+    """:func:`records_from_lines` for lines that name their ``chunk``: any run of
+    consecutive lines of a file, numbered in file order."""
+    base = lines.select("file_name", "chunk", "line_number", "line").withColumns(_rules(F.col("line"), record_start))
+    local = _chunk_windows(base)
+    marks = _chunk_windows(base.drop("line"))
     chunks = marks.groupBy("file_name", "chunk").agg(
-        (F.sum("odd") % 2).alias("chunk_odd"),
-        F.max("start_if_even").alias("last_if_even"),
-        F.max("start_if_odd").alias("last_if_odd"),
-    )
-    by_file = Window.partitionBy("file_name").orderBy("chunk")
-    chunks = chunks.withColumn(
-        "offset", F.coalesce(F.sum("chunk_odd").over(by_file.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2
+        F.max_by(_state_after("outside"), "line_number").alias("if_outside"),
+        F.max_by(_state_after("inside"), "line_number").alias("if_inside"),
+        F.max("start_if_outside").alias("last_if_outside"),
+        F.max("start_if_inside").alias("last_if_inside"),
     )
-    chunks = chunks.withColumn("last_start", F.when(F.col("offset") == 0, F.col("last_if_even")).otherwise(F.col("last_if_odd")))
-    chunks = chunks.withColumn(
-        "carry", F.max("last_start").over(by_file.rowsBetween(Window.unboundedPreceding, -1))
-    ).select("file_name", "chunk", "offset", "carry")
+    # A file starts outside quotes.
+    chunks = _chained(chunks, ["file_name"], "chunk").withColumnRenamed("outside", "open")
+    last_start = F.when(F.col("open") == 0, F.col("last_if_outside")).otherwise(F.col("last_if_inside"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select("file_name", "chunk", "open", F.max(last_start).over(earlier).alias("carry"))
 
     placed = local.join(chunks, ["file_name", "chunk"], "inner")
-    even_start = F.col("offset") == 0
-    starts = ((F.col("offset") + F.col("before")) % 2) == 0
-    own = F.when(even_start, F.col("start_if_even")).otherwise(F.col("start_if_odd"))
+    outside = F.col("open") == 0
+    state = F.when(outside, F.col("outside")).otherwise(F.col("inside"))
+    own = F.when(outside, F.col("start_if_outside")).otherwise(F.col("start_if_inside"))
     placed = placed.select(
         "file_name",
         "line_number",
         "line",
-        "odd",
-        starts.alias("starts"),
         F.coalesce(own, F.col("carry")).alias("record_start"),
+        ((F.col("first") | (state == 0)) & (F.col("if_outside") == 0)).alias("whole"),
     )
 
     # Both branches read the same columns (a single-line record's start is
     # its own line), so their plans match and Spark shares one shuffle of
     # the line text between them.
-    single = placed.where(F.col("starts") & (F.col("odd") == 0)).select(
+    single = placed.where("whole").select(
         "file_name", F.col("record_start").alias("line_number"), F.col("line").alias("record"), F.lit(1).alias("n_lines")
     )
-    multi = (
-        placed.where(~(F.col("starts") & (F.col("odd") == 0)))
-        .groupBy("file_name", "record_start")
-        .agg(
-            F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("parts"),
-        )
+    return single.unionByName(joined_lines(placed.where("NOT whole")))
+
+
+def joined_lines(placed: DataFrame) -> DataFrame:
+    """The lines of each record (``file_name, record_start``) in order, as one text."""
+    return (
+        placed.groupBy("file_name", "record_start")
+        .agg(F.array_sort(F.collect_list(F.struct("line_number", "line"))).alias("parts"))
         .select(
             "file_name",
             F.col("record_start").alias("line_number"),
@@ -189,7 +222,6 @@ def records_from_lines(
             F.size("parts").alias("n_lines"),
         )
     )
-    return single.unionByName(multi)
 
 
 def is_header(text: Column, lines: DataFrame, number_col: str = "line_number", line_col: str = "line") -> Column:
@@ -213,9 +245,9 @@ def drop_header_rows(lines: DataFrame, number_col: str = "line_number", line_col
     return lines.where(~is_header(F.col(line_col), lines, number_col, line_col))
 
 
-def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, materialize_windows: bool = False) -> DataFrame:
+def export_records(lines: DataFrame, chunk_lines: int = DEFAULT_CHUNK_LINES, record_start: str | None = LISTING_START) -> DataFrame:
     """Records of an export, without header records and blank lines."""
-    records = records_from_lines(lines, chunk_lines=chunk_lines, materialize_windows=materialize_windows)
+    records = records_from_lines(lines, chunk_lines=chunk_lines, record_start=record_start)
     return records.where((F.col("record") != "") & ~is_header(F.col("record"), lines))
 
 

@@ -6,6 +6,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+import random
 
 import pandas as pd
 import pytest
@@ -19,6 +20,8 @@ from lotlens.sources.lines import (
     positional_fields,
     read_export_lines,
     records_from_lines,
+    split_fields,
+    unquote,
 )
 from lotlens.sources.schema import FIELD_POSITIONS, HEADER_TEXT
 
@@ -93,6 +96,51 @@ def test_records_match_python_csv(spark, chunk_lines):
     assert got_fields == exp_fields
 
 
+def read_back(spark, text, chunk_lines, record_start=None):
+    records = export_records(lines_frame(spark, {"f": text}), chunk_lines=chunk_lines, record_start=record_start).orderBy("line_number")
+    return [r["fields"] for r in records.select(F.transform(split_fields("record"), unquote).alias("fields")).collect()]
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 1 << 18])
+def test_stray_quotes_leave_other_records_alone(spark, chunk_lines):
+    """Deliberately careless quotes, made up for the test."""
+    text = "\n".join(["h,i", 'a,19" wheels', "b,x", 'c,"19\\" wheels"', 'd,"two\nlines, ""both"" kept"', 'e,"clean" title', "f,z"])
+    assert read_back(spark, text, chunk_lines) == [
+        ["a", '19" wheels'], ["b", "x"], ["c", '19\\ wheels"'], ["d", 'two\nlines, "both" kept'], ["e", "clean title"], ["f", "z"]
+    ]
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 3, 1 << 18])
+def test_unclosed_text_ends_where_a_record_must_start(spark, chunk_lines):
+    text = "\n".join(["h,i", "K1,x", 'K2,"never closed, \nsecond line', 'K3,"two\nlines"', "K4,y", 'K5,"19\\""', "K6,z", 'K7,"open'])
+    assert read_back(spark, text, chunk_lines, record_start="^K[0-9],") == [
+        ["K1", "x"], ["K2", "never closed, \nsecond line"], ["K3", "two\nlines"], ["K4", "y"], ["K5", '19\\"'], ["K6", "z"], ["K7", "open"]
+    ]
+
+
+def test_listing_after_an_unclosed_description(spark):
+    """Listings with made-up vehicle numbers; the second description is never closed."""
+    names = [f"MADEUP0000000000{i}" for i in range(4)]
+    texts = [record(vin=n, city="Rome, east", description="two\nlines", price="9000", year="2015") for n in names]
+    texts[1] = texts[1].replace('"two\nlines"', '"two\nlines')
+    got = positional_fields(export_records(lines_frame(spark, {"f": "\n".join([HEADER_TEXT, *texts])})), keep=["line_number"]).orderBy("line_number").collect()
+    assert [r["line_number"] for r in got] == [2, 4, 6, 8]
+    assert [r["description"] for r in got if r["line_number"] != 4] == ["two\nlines"] * 3
+    assert [r["price"] for r in got if r["line_number"] != 4] == ["9000"] * 3
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 3, 7])
+def test_any_quotes_are_read_as_python_does(spark, chunk_lines):
+    rng = random.Random(chunk_lines)
+    files = {f"f{i}": "h\n" + "".join(rng.choice('ab,,"""\n\n\\') for _ in range(rng.randint(1, 60))) for i in range(150)}
+    got = {}
+    records = export_records(lines_frame(spark, files), chunk_lines=chunk_lines).orderBy("file_name", "line_number")
+    for r in records.select("file_name", F.transform(split_fields("record"), unquote).alias("fields")).collect():
+        got.setdefault(r["file_name"], []).append(r["fields"])
+    for name, text in files.items():
+        assert got.get(name, []) == [rec for rec in csv.reader(io.StringIO(text, newline="")) if rec and rec != ["h"]], text
+
+
 def test_every_line_lands_in_one_record(spark):
     lines = lines_frame(spark, FILES)
     recs = records_from_lines(lines, chunk_lines=2).collect()
@@ -183,8 +231,6 @@ def test_field_split_round_trips_random_records(spark):
             csv.writer(out, lineterminator="").writerow(values)
             rows.append((b, i, out.getvalue(), values))
     df = spark.createDataFrame([(b, i, text) for b, i, text, _ in rows], "b int, i int, record string")
-    from lotlens.sources.lines import split_fields, unquote
-
     got = {
         (r["b"], r["i"]): r["fields"]
         for r in df.select("b", "i", F.transform(split_fields("record"), unquote).alias("fields")).collect()

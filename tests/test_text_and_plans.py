@@ -69,7 +69,10 @@ def test_line_assembly_reads_the_text_once(spark, sf001):
     lines = spark.read.parquet(os.path.join(sf001, "listing_lines.parquet"))
     records = export_records(lines)
     records.collect()
-    final = plan_text(records).split("== Initial Plan ==")[0]
-    # Text, quote parities and header lines: one scan each, the rest reused.
-    assert final.count("FileScan parquet") == 3
-    assert "ReusedExchange" in final
+    # The outer plan's final form; the header subquery inside has both forms of its own.
+    final = plan_text(records).split("\n+- == Initial Plan ==")[0]
+    # Text and quote rules: one scan each, the rest reused.
+    assert final.count("FileScan parquet [file_name") == 2
+    assert final.count("ReusedExchange [file_name") == 2
+    # The header lines are looked up once.
+    assert final.count("+- Subquery") == 1 and "ReusedSubquery" in final
