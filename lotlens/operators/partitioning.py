@@ -4,29 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+SPREAD_CONF = "spark.lotlens.spreadPartitions"
 
-def spread_over_cores(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread the rows over every core when the input has too few partitions.
 
-    A scan gets one task per file split; a table stored as a few large row
-    groups then runs its heavy per-row work (tokenizing descriptions) in a
-    few tasks while the other cores idle. Below ``min_partitions`` (default:
-    the cluster's default parallelism) the rows are redistributed round-robin
-    once; at or above it the input is returned unchanged, so large inputs,
-    already split into many partitions, pay nothing.
+def spread_over_cores(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal the rows out to ``partitions`` partitions before heavy work per row.
 
-    Use it on a direct table or file scan (or a projection of one). Counting
-    the partitions of a plan that contains shuffles would run those shuffles
-    under adaptive execution; such a plan already has shuffle-sized
-    partitions and needs no spreading.
+    A scan gets one task per file split, so a table stored as a few large row
+    groups is tokenized by a few tasks while the other cores idle. Where that
+    is known of a table, set the number here or for the whole session in
+    ``spark.lotlens.spreadPartitions``. Without either the rows stay where
+    they are, and nothing is shuffled.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) leave the layout to
-        # the server.
-        return df
-    if current >= target:
-        return df
-    return df.repartition(target)
+    partitions = partitions or int(df.sparkSession.conf.get(SPREAD_CONF, "0"))
+    return df.repartition(partitions) if partitions else df

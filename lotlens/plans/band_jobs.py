@@ -26,7 +26,7 @@ from lotlens.plans.band_report import (
     top_terms_per_band,
 )
 from lotlens.plans.clean import clean_listings
-from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, ladder_timings, size_ladder
+from lotlens.plans.ladder import ladder_band_report, ladder_model_summary, size_ladder
 from lotlens.plans.model_report import model_price_summary
 from lotlens.sources.sinks import csv_sink, delimited_lines, materialize, stage_parquet, text_sink
 from lotlens.sources.tables import CAR_LISTINGS, read_table
@@ -54,7 +54,15 @@ def band_report_job_for(preset: str):
     return job
 
 
-band_report_mapreduce_job = band_report_job_for("mapreduce")
+def band_report_mapreduce_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The band report over car_listings under the ``mapreduce`` preset, saved
+    as a header line and comma-joined lines in order."""
+    report = materialize(band_report(listings(spark, data_dir), "mapreduce", spread=True))
+    lines = band_report_text_lines(report, prefix="", sanitize=False, ordered=True)
+    text_sink(lines, output_dir or output_path(spark, "band_report_mapreduce"))
+    return report
+
+
 band_report_hive_job = band_report_job_for("hive")
 band_report_rdd_job = band_report_job_for("rdd")
 band_report_sql_job = band_report_job_for("sql")
@@ -194,7 +202,6 @@ def band_report_mapreduce_text_lines_job(spark: SparkSession, data_dir: str, out
     return lines
 
 
-
 def size_ladder_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the eight graded datasets from the cleaned listings; one row
     per dataset with the number of rows written."""
@@ -219,10 +226,3 @@ def approx_band_top_terms_job(spark: SparkSession, data_dir: str, error: float =
     """Approximate top three words per band, each count overestimated by at
     most ``error`` times the band's word count."""
     return approx_top_terms(band_tokens(banded_rows(listings(spark, data_dir), spread=True)), BAND_GROUP, k=3, error=error)
-
-
-def ladder_timings_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Build the ladder, then time both reports on each of its datasets."""
-    folder = output_dir or output_path(spark, "ladder", "timings", source_tag(data_dir))
-    size_ladder(spark, listings(spark, data_dir), folder)
-    return ladder_timings(spark, folder)

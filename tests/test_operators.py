@@ -84,13 +84,29 @@ def test_simple_group_aggregates(spark):
     assert means == {"a": 1.5, "b": 5.0}
 
 
-def test_table_scan_and_limit(spark):
-    from lotlens.operators.replicate import limit_rows
+def test_table_scan(spark):
     from lotlens.sources.tables import table_scan
 
     spark.range(10).createOrReplaceTempView("ten_rows")
     assert table_scan(spark, "ten_rows").count() == 10
-    assert [r[0] for r in limit_rows(table_scan(spark, "ten_rows"), 3, order=["id"]).collect()] == [0, 1, 2]
+
+
+def test_limit_takes_rows_where_they_lie(spark, tmp_path):
+    """Files of different length, some empty; limits inside, between and beyond them."""
+    from lotlens.operators.replicate import limit_rows, rows_per_file
+
+    spark.range(100).repartition(7, "id").selectExpr("id", "'clash' file", "id n").write.parquet(str(tmp_path / "t"))
+    table = spark.read.parquet(str(tmp_path / "t"))
+    files = rows_per_file(table)
+    first = files.orderBy("before").first()["n"]
+    seen = set()
+    for n in (0, 1, first, first + 1, 50, 99, 100, 1000):
+        part = limit_rows(table, n, files)
+        ids = {r["id"] for r in part.collect()}
+        assert len(ids) == part.count() == min(n, 100) and ids >= seen
+        seen = ids
+    assert "Exchange" not in limit_rows(table, 50, files)._jdf.queryExecution().executedPlan().toString()
+    assert limit_rows(table.limit(0), 5).count() == 0
 
 
 def test_command_line_runs_a_job(spark, sf0001, tmp_path):

@@ -65,6 +65,20 @@ def test_size_ladder_counts_and_round_trip(spark, odd):
     assert direct == written
 
 
+def test_subsets_end_inside_files(spark, odd, monkeypatch):
+    """Small limits, and cleaned rows in several files."""
+    from lotlens.plans import ladder
+
+    monkeypatch.setattr(ladder, "LADDER", [("few", "limit", 7), ("more", "limit", 60), ("all", "copies", 1)])
+    cleaned = clean_listings(spark.read.parquet(os.path.join(odd, "car_listings.parquet")))
+    out = tempfile.mkdtemp(prefix="lotlens-ladder-")
+    counts = dict(size_ladder(spark, cleaned.repartition(5), out).collect())
+    assert counts == {"few": 7, "more": 60, "all": cleaned.count()}
+    rows = {name: ladder.read_ladder_dataset(spark, f"{out}/{name}") for name in counts}
+    assert {name: r.count() for name, r in rows.items()} == counts
+    assert rows["few"].exceptAll(rows["more"]).count() == rows["more"].exceptAll(rows["all"]).count() == 0
+
+
 def test_later_calls_leave_a_replicated_summary_as_it_was(spark, sf0001, sf001):
     from lotlens.plans.band_jobs import replicated_model_summary_job
 

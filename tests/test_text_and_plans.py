@@ -45,6 +45,17 @@ def test_band_text_lines_mapreduce_order(cars):
     ]
 
 
+def test_mapreduce_report_is_written_as_lines(spark, sf0001, tmp_path):
+    from lotlens.plans.band_jobs import band_report_mapreduce_job
+
+    report = band_report_mapreduce_job(spark, sf0001, str(tmp_path / "lines")).collect()
+    lines = [r["value"] for r in spark.read.text(str(tmp_path / "lines")).collect()]
+    assert len(lines) == len(report) + 1
+    assert sum(line.startswith("city,year,num_auto_bassa,avg_days_bassa,top3_term_bassa,") for line in lines) == 1
+    first = report[0]
+    assert any(line.startswith(f"{first['city']},{'' if first['year'] is None else first['year']},{first['num_auto_bassa']},") for line in lines)
+
+
 def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
