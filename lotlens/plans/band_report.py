@@ -44,13 +44,14 @@ Variants of the report are keyword options bundled into presets:
     ``strip_punct_ascii`` rule; unrounded mean in ``avg_daysonmarket_*``;
     words joined by ``, ``.
 
-``spread=True`` redistributes the banded rows over all cores when the input
-arrives in fewer partitions than there are cores; use it on direct table
-or file scans (see :func:`lotlens.operators.partitioning.spread_over_cores`).
+``spread=True`` redistributes the banded rows before their words are counted,
+if the session asks for it; use it on direct table or file scans (see
+:func:`lotlens.operators.partitioning.spread_over_cores`).
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -125,9 +126,8 @@ def _options(preset: str | None, options: dict[str, Any]) -> dict[str, Any]:
     return resolve_options(BAND_PRESETS, _DEFAULTS, preset, options)
 
 
-def banded_rows(df: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
-    """The rows the band report counts: ``city, year, fascia, daysonmarket,
-    description`` after the row rules of the options."""
+def banding(preset: str | None = None, **options: Any) -> tuple[Column, Column, Column]:
+    """Whether the options count a row, and the row's ``city`` and ``fascia``."""
     o = _options(preset, options)
     city = F.col("city")
     conds: list[Column] = []
@@ -154,10 +154,15 @@ def banded_rows(df: DataFrame, preset: str | None = None, **options: Any) -> Dat
         raise ValueError("price_rule must be number or keep")
     if o["drop_missing_days"]:
         conds.append(F.col("daysonmarket").isNotNull())
-    rows = df.where(all_of(conds)).select(
-        city.alias("city"), F.col("year"), band.alias("fascia"), F.col("daysonmarket"), F.col("description")
-    )
-    return spread_over_cores(rows) if o["spread"] else rows
+    return all_of(conds), city.alias("city"), band.alias("fascia")
+
+
+def banded_rows(df: DataFrame, preset: str | None = None, **options: Any) -> DataFrame:
+    """The rows the band report counts: ``city, year, fascia, daysonmarket,
+    description`` after the row rules of the options."""
+    counted, city, band = banding(preset, **options)
+    rows = df.where(counted).select(city, "year", band, "daysonmarket", "description")
+    return spread_over_cores(rows) if _options(preset, options)["spread"] else rows
 
 
 def band_statistics(rows: DataFrame, mean_scale: int | None = 1) -> DataFrame:
@@ -190,11 +195,20 @@ def band_counts(rows: DataFrame, rule: str = "words") -> DataFrame:
     the band statistics and the others the word counts. The input is read
     once, and the aggregation is combined on the map side.
     """
+    return count_terms(rows.select(*BAND_GROUP, "daysonmarket", row_terms(rule).alias("terms")), BAND_GROUP)
+
+
+def row_terms(rule: str = "words") -> Column:
+    """NULL, which stands for the row itself, and the description's words."""
     words = F.coalesce(tokenizer(rule)("description"), F.array().cast("array<string>"))
-    terms = F.concat(F.array(F.lit(None).cast("string")), words)
-    exploded = rows.select(*BAND_GROUP, "daysonmarket", F.explode(terms).alias("term"))
+    return F.concat(F.array(F.lit(None).cast("string")), words)
+
+
+def count_terms(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """:func:`band_counts` of rows that list their ``terms``, per ``group``."""
+    exploded = rows.select(*group, "daysonmarket", F.explode("terms").alias("term"))
     days = F.when(F.col("term").isNull(), F.col("daysonmarket"))
-    return exploded.groupBy(*BAND_GROUP, "term").agg(
+    return exploded.groupBy(*group, "term").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(days).alias("days_sum"),
         F.count(days).alias("days_n"),

@@ -210,6 +210,32 @@ def chunked_records(lines: DataFrame, record_start: str | None = None) -> DataFr
     return single.unionByName(joined_lines(placed.where("NOT whole")))
 
 
+def started_records(lines: DataFrame, record_start: str, chunk_lines: int = DEFAULT_CHUNK_LINES) -> DataFrame:
+    """Records of an export whose quotes cannot be relied on: each starts at a
+    line that matches ``record_start`` and runs to the next one or to the end of
+    its file. Lines before a file's first record are left out.
+
+    Returns the columns of :func:`records_from_lines`.
+    """
+    chunk = F.floor((F.col("line_number") - 1) / F.lit(chunk_lines)).cast("long")
+    rows = lines.select("file_name", chunk.alias("chunk"), "line_number", "line", F.col("line").rlike(record_start).alias("first"))
+    start = F.max(F.when(F.col("first"), F.col("line_number")))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("file_name", "chunk").agg(start.alias("last")).select("file_name", "chunk", F.max("last").over(earlier).alias("carry"))
+
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_number")
+    placed = (
+        # A record is known to be one line if the next one starts in the same chunk.
+        rows.withColumn("whole", F.col("first") & F.coalesce(F.lead("first").over(in_chunk), F.lit(False)))
+        .withColumn("own", start.over(in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .join(chunks, ["file_name", "chunk"])
+        .select("file_name", "line_number", "line", "whole", F.coalesce("own", "carry").alias("record_start"))
+        .where("record_start IS NOT NULL")
+    )
+    single = placed.where("whole").select("file_name", "line_number", F.col("line").alias("record"), F.lit(1).alias("n_lines"))
+    return single.unionByName(joined_lines(placed.where("NOT whole")))
+
+
 def joined_lines(placed: DataFrame) -> DataFrame:
     """The lines of each record (``file_name, record_start``) in order, as one text."""
     return (

@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The three listing tables a data folder holds.
+# The listing tables a data folder holds.
 CAR_LISTINGS = "car_listings"
 LISTING_LINES = "listing_lines"
 LISTING_FEED = "listing_feed"
+DAMAGED_LINES = "damaged_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
