@@ -14,6 +14,11 @@ keyed by catalog values (makes, models, years, cities, words), not by time.
     keeps per (make, model, year) the count, price sum, minimum and maximum
     in the state store; after every micro-batch the report is rebuilt from
     that state and replaces the result table.
+``stream_current_listings``
+    keeps the latest row of every listing in the state store.
+``stream_band_report_by_delivery``
+    keeps row and word counts per day of arrival, and rebuilds the report of
+    every day from them (see :mod:`lotlens.streaming.deliveries`).
 ``stream_band_report``
     keeps per (city, year, band) the row count and days-on-market sum and
     count, and per (city, year, band, word) the word count. Each micro-batch
@@ -23,11 +28,11 @@ keyed by catalog values (makes, models, years, cities, words), not by time.
     change cannot enter them. The work per micro-batch is proportional to
     the changes plus the number of bands, not to the vocabulary.
 
-The ranked table lives in two slots that micro-batches use in turn, with a
-pointer to the current one written last: a micro-batch replayed after a
-failure rebuilds its slot from the previous one, so the result is exactly
-once. The model report's state is bounded by the make, model and year
-catalog, so it is rebuilt from the full state (complete output mode).
+Result tables are replaced as :mod:`lotlens.streaming.results` describes, so
+readers always find a complete one; :func:`read_result` gives the current one.
+Applying a micro-batch again after a failure changes nothing. State lies in
+RocksDB unless the session names another store, so it may outgrow the memory
+of the executors.
 """
 
 from __future__ import annotations
@@ -35,13 +40,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotlens.functions.numbers import is_number
 from lotlens.operators.aggregates import per_year_price_stats, summary_from_per_year, top_k_per_group
 from lotlens.plans.band_report import BAND_GROUP, band_counts, band_report_from_counts, banded_rows
 from lotlens.plans.clean import clean_condition
 from lotlens.plans.model_report import KEYS as MODEL_KEYS
+from lotlens.streaming.deliveries import delivery_counts, delivery_reports
+from lotlens.streaming.results import read_result, replace_result
 
 # Columns of a feed delivery, in stored order.
 FEED_SCHEMA = T.StructType(
@@ -71,8 +78,23 @@ def read_feed(spark: SparkSession, source: str, max_files_per_trigger: int | Non
     return reader.parquet(source)
 
 
-def _run(query: StreamingQuery, wait: bool) -> StreamingQuery:
-    if wait:
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer: DataStreamWriter, available_now: bool, wait: bool) -> StreamingQuery:
+    """Start the query; with ``available_now`` it ends once it has read what has arrived."""
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    chosen = spark.conf.get(STATE_STORE_CONF, None)
+    # The query keeps the settings of its start.
+    spark.conf.set(STATE_STORE_CONF, chosen or ROCKSDB)
+    try:
+        query = writer.start()
+    finally:
+        if not chosen:
+            spark.conf.unset(STATE_STORE_CONF)
+    if wait and available_now:
         query.awaitTermination()
         if query.exception() is not None:
             raise RuntimeError(f"streaming query failed: {query.exception()}")
@@ -95,8 +117,7 @@ def stream_clean_listings(
     """
     kept = read_feed(spark, source, max_files_per_trigger).where(clean_condition())
     writer = kept.writeStream.format("parquet").option("path", output_dir).option("checkpointLocation", checkpoint_dir).outputMode("append")
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return _run(spark, writer, available_now, wait)
 
 
 def model_state(feed: DataFrame) -> DataFrame:
@@ -113,13 +134,6 @@ def model_report_from_state(state: DataFrame) -> DataFrame:
     return out.select(*MODEL_KEYS, F.col("num_auto").cast("bigint"), "min_price", "max_price", "avg_price", "years_present")
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def stream_model_price_summary(
     spark: SparkSession,
     source: str,
@@ -132,10 +146,9 @@ def stream_model_price_summary(
     """Keep the model report in ``result_dir`` current as the feed grows."""
     state = model_state(read_feed(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
-        lambda batch, batch_id: _replace_table(result_dir)(model_report_from_state(batch), batch_id)
+        lambda batch, batch_id: replace_result(model_report_from_state(batch), result_dir)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return _run(spark, writer, available_now, wait)
 
 
 def band_state(feed: DataFrame, rule: str = "words") -> DataFrame:
@@ -168,26 +181,14 @@ def merge_ranked(previous: DataFrame | None, changed: DataFrame, k: int = 3) ->
     return top_k_per_group(latest, BAND_GROUP, order, k + 1, rank="_pos").select(*COUNT_COLUMNS)
 
 
-def _ranked_slot(result_dir: str, batch_id: int) -> str:
-    return f"{result_dir}/_ranked_{batch_id % 2}"
-
-
 def merge_band_batch(batch: DataFrame, batch_id: int, result_dir: str, k: int = 3) -> None:
     """Apply one micro-batch of changed counts to the ranked table in
-    ``result_dir``: build this batch's slot from the previous batch's slot,
-    then move the pointer, then rewrite the report. Running it again for the
-    same ``batch_id`` (a replay after a failure) gives the same result."""
-    session = batch.sparkSession
-    previous = session.read.parquet(_ranked_slot(result_dir, batch_id - 1)) if batch_id > 0 else None
-    merge_ranked(previous, batch, k).write.mode("overwrite").parquet(_ranked_slot(result_dir, batch_id))
-    session.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(f"{result_dir}/_current")
-    current_band_report(session, result_dir, k).write.mode("overwrite").parquet(f"{result_dir}/report")
-
-
-def current_band_report(spark: SparkSession, result_dir: str, k: int = 3) -> DataFrame:
-    """The band report as of the last completed micro-batch."""
-    current = spark.read.parquet(f"{result_dir}/_current").first()["batch_id"]
-    return band_report_from_counts(spark.read.parquet(_ranked_slot(result_dir, current)), k=k, order=False)
+    ``result_dir`` and replace the report. Changed counts are totals, so
+    applying them again (a replay after a failure) changes nothing."""
+    session, ranked = batch.sparkSession, f"{result_dir}/ranked"
+    previous = read_result(session, ranked) if batch_id > 0 else None
+    replace_result(merge_ranked(previous, batch, k), ranked)
+    replace_result(band_report_from_counts(read_result(session, ranked), k=k, order=False), f"{result_dir}/report")
 
 
 def stream_band_report(
@@ -202,13 +203,64 @@ def stream_band_report(
 ) -> StreamingQuery:
     """Keep the band report current as the feed grows.
 
-    ``result_dir`` receives the ranked slots, the pointer ``_current`` and
-    the report itself in ``report`` (rewritten per micro-batch from the
-    ranked table, so its cost is bounded by the number of bands).
+    ``result_dir`` receives the ranked table in ``ranked`` and the report in
+    ``report`` (rebuilt per micro-batch from the ranked table, so its cost is
+    bounded by the number of bands).
     """
     state = band_state(read_feed(spark, source, max_files_per_trigger))
     writer = state.writeStream.outputMode("update").option("checkpointLocation", checkpoint_dir).foreachBatch(
         lambda batch, batch_id: merge_band_batch(batch, batch_id, result_dir, k)
     )
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return _run(writer.start(), wait and available_now)
+    return _run(spark, writer, available_now, wait)
+
+
+def current_listings(feed: DataFrame) -> DataFrame:
+    """The row of each listing that arrived last. Of different rows that arrived
+    at the same instant the greatest stands, compared column by column, so
+    neither the order of the rows nor repeated ones matter."""
+    others = [name for name in FEED_SCHEMA.names if name not in ("listing_id", "arrived_at")]
+    latest = feed.groupBy("listing_id").agg(F.max(F.struct("arrived_at", *others)).alias("latest"))
+    return latest.select(*["listing_id" if name == "listing_id" else f"latest.{name}" for name in FEED_SCHEMA.names])
+
+
+def stream_current_listings(
+    spark: SparkSession,
+    source: str,
+    result_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    wait: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep a table of all listings as they stand now in ``result_dir``.
+
+    Every micro-batch writes the whole table, so for a large market let
+    deliveries gather before each one.
+    """
+    state = current_listings(read_feed(spark, source, max_files_per_trigger))
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(
+        lambda batch, batch_id: replace_result(batch, result_dir)
+    )
+    return _run(spark, writer, available_now, wait)
+
+
+def stream_band_report_by_delivery(
+    spark: SparkSession,
+    source: str,
+    result_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    wait: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Keep the band report of every delivery day in ``result_dir/report``,
+    rebuilt per micro-batch from the counts in ``result_dir/counts``."""
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        replace_result(batch, f"{result_dir}/counts")
+        replace_result(delivery_reports(read_result(session, f"{result_dir}/counts")), f"{result_dir}/report")
+
+    state = delivery_counts(read_feed(spark, source, max_files_per_trigger))
+    writer = state.writeStream.outputMode("complete").option("checkpointLocation", checkpoint_dir).foreachBatch(replace)
+    return _run(spark, writer, available_now, wait)

@@ -16,6 +16,7 @@ from lotlens.streaming.feed import (
     stream_clean_listings,
     stream_model_price_summary,
 )
+from lotlens.streaming.results import read_result, replace_result
 
 
 def split_feed(spark, sf001, folder, parts=3):
@@ -68,7 +69,7 @@ def test_streams_resume_and_match_batch(spark, sf001):
         run(spark, source, os.path.join(work, name, "out"), os.path.join(work, name, "ckpt"), max_files_per_trigger=1)
     for name, (_, batch) in jobs.items():
         out = os.path.join(work, name, "out")
-        got = spark.read.parquet(os.path.join(out, "report") if name == "band" else out)
+        got = spark.read.parquet(out) if name == "clean" else read_result(spark, f"{out}/report" if name in ("band", "by_delivery") else out)
         assert same_rows(got, batch()), name
     # A rerun with nothing new changes nothing.
     run, batch = jobs["clean"]
@@ -115,5 +116,5 @@ def test_replayed_batch_gives_the_same_report(spark, sf001):
     merge_band_batch(first, 0, result)
     merge_band_batch(changed, 1, result)
     merge_band_batch(changed, 1, result)
-    got = spark.read.parquet(os.path.join(result, "report"))
+    got = read_result(spark, f"{result}/report")
     assert same_rows(got, band_report(feed, order=False))
