@@ -1,179 +1,52 @@
 """Approximate frequent terms per group with a bounded counting error.
 
 For very large inputs the exact top words need every distinct (group, word)
-pair shuffled and counted. The approximate version keeps, per input
-partition and group, at most ``capacity`` counters (a Misra-Gries summary),
-so what is shuffled is bounded by the number of groups, not by the
-vocabulary or the data volume.
-
-Per partition ``i`` and group, the summary holds counters ``c_i(t)`` and a
-total decrement ``D_i``; whenever more than ``capacity`` words are tracked,
-every counter drops by the ``(capacity + 1)``-th largest count. Then
-``f_i(t) - D_i <= c_i(t) <= f_i(t)`` and ``D_i <= N_i / (capacity + 1)``,
-where ``f_i`` and ``N_i`` are the true word and total counts in the
-partition. Summing over partitions, the estimate
-``est(t) = sum_i c_i(t) + sum_i D_i`` satisfies
-
-    f(t) <= est(t) <= f(t) + N / (capacity + 1).
-
-With ``capacity = ceil(1 / error) - 1`` the overcount is at most
-``error * N``. Ranking by the estimate then reports every word whose count
-exceeds the true third count by more than ``error * N``, and nothing more
-than ``error * N`` below it. When no partition had to drop a counter, the
-estimates are the exact counts.
-
-Counters that reach zero are kept while there is room, so a summary never
-loses all its words; a group with at least ``k`` distinct words always has
-``k`` candidates.
+pair shuffled and counted. Spark's ``approx_top_k`` keeps a bounded number of
+words per group and task instead, so what is shuffled depends on the number of
+groups, not on the vocabulary or the data volume.
 """
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from functools import reduce
 
-import pandas as pd
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from lotlens.operators.aggregates import top_k_per_group
-
-# The per-partition summariser runs in Python workers, which need not have
-# this package installed: ship this module's functions with the task.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def capacity_for(error: float) -> int:
-    """Counters per group and partition for an overcount of ``error * N``."""
-    if not 0 < error < 1:
-        raise ValueError("error must be between 0 and 1")
-    return max(1, math.ceil(1 / error) - 1)
-
 
-def _accumulate(acc: pd.Series | None, more: pd.Series) -> pd.Series:
-    """Per-group sums of two series indexed by group."""
-    if acc is None:
-        return more
-    return pd.concat([acc, more]).groupby(level=list(range(more.index.nlevels)), dropna=False).sum()
+from lotlens.operators.aggregates import term_frequency, top_terms
+from lotlens.sources.sinks import materialize
 
 
-def _reduce(state: pd.DataFrame, keys: list[str], capacity: int, decrements: pd.Series | None) -> tuple[pd.DataFrame, pd.Series | None]:
-    """Shrink every group holding more than ``capacity`` counters."""
-    sizes = state.groupby(keys, dropna=False, sort=False)["c"].transform("size")
-    big = sizes > capacity
-    if not big.any():
-        return state, decrements
-    over = state[big].sort_values(keys + ["c", "term"], ascending=[True] * len(keys) + [False, True], kind="mergesort")
-    over = over.assign(_r=over.groupby(keys, dropna=False, sort=False).cumcount())
-    delta = over[over["_r"] == capacity].set_index(keys)["c"].rename("delta")
-    kept = over[over["_r"] < capacity].drop(columns="_r")
-    kept = kept.join(delta, on=keys)
-    kept["c"] = kept["c"] - kept["delta"]
-    decrements = _accumulate(decrements, delta)
-    return pd.concat([state[~big], kept.drop(columns="delta")], ignore_index=True), decrements
+def tracked_words(error: float) -> int:
+    """Words to keep per group for counts that are at most ``error / 2`` times
+    the group's words too high: the sketch overcounts by up to 3.5 divided by
+    its table size, of which three quarters are used.
 
-
-# Batch counts are buffered and merged into the summary once the buffer
-# holds this many rows (or more rows than the summary), so merging costs
-# little more than one pass over the counts.
-FLUSH_ROWS = 500_000
-
-
-def misra_gries_partitions(keys: Sequence[str], capacity: int):
-    """A ``mapInArrow`` function summarising one partition of
-    ``keys + [term]`` rows into counter rows (``term`` set, ``c``) and one
-    group row per group (``term`` NULL, decrement ``d`` and total ``n``).
-
-    Each Arrow batch is counted with Arrow's hash grouping; the counts are
-    buffered and merged into the summary (in pandas) once the buffer holds
-    more rows than the summary, so the raw words never become Python
-    objects.
+    Half the allowed error is needed because the sketch leaves out words that
+    could be overcounts altogether; any word beyond ``error`` is then safe.
     """
-    keys = list(keys)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state: pd.DataFrame | None = None
-        totals: pd.Series | None = None
-        decrements: pd.Series | None = None
-        pending: list[pa.Table] = []
-        pending_rows = 0
-
-        def flush() -> None:
-            nonlocal state, totals, decrements, pending, pending_rows
-            fresh = (
-                pa.concat_tables(pending)
-                .group_by(keys + ["term"], use_threads=False)
-                .aggregate([("c", "sum")])
-                .rename_columns(keys + ["term", "c"])
-                .to_pandas()
-            )
-            totals = _accumulate(totals, fresh.groupby(keys, dropna=False, sort=False)["c"].sum())
-            merged = fresh if state is None else pd.concat([state, fresh], ignore_index=True)
-            merged = merged.groupby(keys + ["term"], dropna=False, sort=False)["c"].sum().reset_index()
-            state, decrements = _reduce(merged, keys, capacity, decrements)
-            pending, pending_rows = [], 0
-
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            counts = (
-                pa.Table.from_batches([batch])
-                .group_by(keys + ["term"], use_threads=False)
-                .aggregate([([], "count_all")])
-                .rename_columns(keys + ["term", "c"])
-            )
-            pending.append(counts)
-            pending_rows += counts.num_rows
-            if pending_rows >= max(FLUSH_ROWS, 0 if state is None else len(state)):
-                flush()
-        if pending:
-            flush()
-        if totals is None or state is None:
-            return
-        groups = totals.rename("n").to_frame()
-        groups["d"] = decrements.reindex(groups.index).fillna(0).to_numpy() if decrements is not None else 0
-        groups = groups.reset_index()
-        groups["term"] = None
-        groups["c"] = 0
-        state["d"] = 0
-        state["n"] = 0
-        out = pd.concat([state, groups[keys + ["term", "c", "d", "n"]]], ignore_index=True)
-        for col in ("c", "d", "n"):
-            out[col] = out[col].astype("int64")
-        yield from pa.Table.from_pandas(out[keys + ["term", "c", "d", "n"]], preserve_index=False).to_batches()
-
-    return summarise
+    return math.ceil(0.75 * 3.5 / (error / 2))
 
 
 def approx_top_terms(tokens: DataFrame, keys: Sequence[str], k: int = 3, error: float = 0.001, term: str = "term") -> DataFrame:
-    """Approximate ``k`` most frequent terms per group: ``keys, rank, term,
-    est_freq`` with ``f <= est_freq <= f + error * N`` (``N`` the group's
-    word count). Ties in the estimate are broken by term."""
-    keys = list(keys)
-    capacity = max(capacity_for(error), k)
-    schema = T.StructType(
-        [tokens.schema[c] for c in keys]
-        + [
-            T.StructField("term", T.StringType()),
-            T.StructField("c", T.LongType()),
-            T.StructField("d", T.LongType()),
-            T.StructField("n", T.LongType()),
-        ]
-    )
-    summaries = tokens.select(*keys, F.col(term).alias("term")).mapInArrow(misra_gries_partitions(keys, capacity), schema)
-    # One merge for counters and slack (the NULL-term rows); the slack is
-    # then spread over its group's counters by a window that shares the
-    # ranking window's partitioning, so the summaries are computed once.
-    merged = summaries.groupBy(*keys, "term").agg(F.sum("c").alias("c"), F.sum("d").alias("d"))
-    by_group = Window.partitionBy(*keys)
-    estimates = (
-        merged.withColumn("slack", F.max(F.when(F.col("term").isNull(), F.col("d"))).over(by_group))
-        .where(F.col("term").isNotNull())
-        .select(*keys, "term", (F.col("c") + F.coalesce(F.col("slack"), F.lit(0))).alias("est_freq"))
-    )
-    ranked = top_k_per_group(estimates, keys, [F.col("est_freq").desc(), F.col("term").asc()], k)
-    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "term", F.col("est_freq").cast("bigint"))
+    """About the ``k`` most frequent terms per group.
+
+    ``tokens`` has one row per occurrence. Returns ``keys, rank, term,
+    est_freq`` with ``f <= est_freq <= f + error * N`` for a term that occurs
+    ``f`` times among the group's ``N``. Every term that occurs over
+    ``error * N`` times more often than the true ``k``-th is reported, and none
+    that falls short of it by more. Groups in which the sketch finds no ``k``
+    terms, because they have fewer or all are equally rare, are counted exactly.
+    """
+    sketch = F.expr(f"approx_top_k(`{term}`, {k}, {max(k, tracked_words(error))})")
+    found = materialize(tokens.groupBy(*keys).agg(sketch.alias("_top")))  # k terms per group
+    columns = [*keys, "rank", F.col(term), "est_freq"]
+    full = found.where(F.size("_top") == k).select(*keys, F.posexplode("_top").alias("_at", "_item"))
+    full = full.select(*keys, (F.col("_at") + 1).alias("rank"), F.col("_item.item").alias(term), F.col("_item.count").alias("est_freq"))
+
+    short = found.where(F.size("_top") < k).select(*[F.col(key).alias(f"_{key}") for key in keys])
+    same_group = reduce(lambda a, b: a & b, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
+    exact = top_terms(term_frequency(tokens.join(short, same_group, "left_semi"), keys, term), keys, k)
+    return full.unionByName(exact.select(*keys, F.col("rank").cast("int").alias("rank"), term, F.col("freq").alias("est_freq"))).select(*columns)

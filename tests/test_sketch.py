@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from lotlens.operators.sketches import approx_top_terms, capacity_for
+from lotlens.operators.sketches import approx_top_terms
 
 
 def token_rows(seed: int = 7):
@@ -54,6 +54,10 @@ def test_bounds_hold(spark, error):
                 assert t in names
 
 
-def test_capacity():
-    assert capacity_for(0.001) == 999
-    assert capacity_for(0.25) == 3
+def test_equally_rare_terms(spark):
+    """Far more different terms than the sketch keeps, none frequent."""
+    df = spark.range(20_000).selectExpr("'flat' g", "concat('w', id) term").unionByName(spark.range(9).selectExpr("'flat' g", "'often' term"))
+    got = [(r["rank"], r["term"], r["est_freq"]) for r in approx_top_terms(df, ["g"], k=3, error=0.05).orderBy("rank").collect()]
+    assert [rank for rank, _, _ in got] == [1, 2, 3]
+    assert all((9 if term == "often" else 1) <= estimate <= 1000 for _, term, estimate in got)
+    assert approx_top_terms(df.limit(0), ["g"]).count() == 0
