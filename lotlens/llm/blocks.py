@@ -38,8 +38,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, ends - ends[0]
 
 
-def row_blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` text bytes; a longer text stands alone."""
+def row_blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int = BLOCK_BYTES, rows: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` text bytes and at most ``rows``
+    rows; a longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -47,5 +48,6 @@ def row_blocks(batches: Iterable[pa.RecordBatch], text: str = "text", size: int
         start = 0
         while start < batch.num_rows:
             stop = max(start + 1, int(np.searchsorted(ends, ends[start] + size, side="right")) - 1)
+            stop = min(stop, start + rows)
             yield batch.slice(start, stop - start)
             start = stop

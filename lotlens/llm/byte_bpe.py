@@ -28,8 +28,8 @@ from lotlens.llm.blocks import id_and_text, row_blocks, text_bytes
 from lotlens.sources.tables import read_table
 
 SPACE, LETTER, NUMBER, OTHER = range(4)
-#: Pieces kept with their ids in a worker before it starts afresh.
-KNOWN_PIECES = 1_000_000
+#: Pieces that a task keeps with their ids before it starts afresh.
+KNOWN_PIECES = 250_000
 #: Longer pieces are contracted with a heap: a step for each merge over all of its rows would take quadratic time.
 LONG_PIECE = 64
 
@@ -115,6 +115,13 @@ class Coder:
         self.load("merges", pair=np.array([m[0] for m in merges], np.int64), rank=np.array([m[1] for m in merges], np.int32))
         self.load("vocabulary", token=np.array([*self.ranks.values()], np.int32), piece=pa.array([t.decode("latin-1") for t in self.ranks]))
 
+    def __enter__(self) -> Coder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.db.close()
+        self.known.clear()
+
     def load(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
         self.db.execute(f"create or replace table {name} as from given")
@@ -190,12 +197,6 @@ class Coder:
         return texts
 
 
-@lru_cache(1)
-def worker_coder(rank_file: bytes) -> Coder:
-    """One coder for each worker process, whatever tasks it runs."""
-    return Coder(rank_file)
-
-
 def _with_coder(frame: DataFrame, rank_path: str, source: str, steps: dict[str, Callable[[Coder, pa.Array], list[bytes]]], keep: list[str]) -> DataFrame:
     """The columns to keep and those that the steps add, block by block; each
     step reads what the one before it made, the first one ``source``. The rank
@@ -204,11 +205,13 @@ def _with_coder(frame: DataFrame, rank_path: str, source: str, steps: dict[str,
         ranks = frame.sparkSession.sparkContext.broadcast(file.read())
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, source):
-            columns, column = {name: block.column(name) for name in keep}, block.column(source)
-            for name, step in steps.items():
-                columns[name] = column = pa.array(step(worker_coder(ranks.value), column), pa.binary())
-            yield pa.record_batch(columns)
+        # Workers are used again for other work, so nothing stays behind.
+        with Coder(ranks.value) as coder:
+            for block in row_blocks(batches, source):
+                columns, column = {name: block.column(name) for name in keep}, block.column(source)
+                for name, step in steps.items():
+                    columns[name] = column = pa.array(step(coder, column), pa.binary())
+                yield pa.record_batch(columns)
 
     return frame.mapInArrow(task, StructType([*(frame.schema[name] for name in keep), *(StructField(name, BinaryType()) for name in steps)]))
 

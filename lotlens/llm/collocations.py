@@ -171,21 +171,24 @@ def encoded(docs: DataFrame, text_col: str, lang_col: str) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id()).checkpoint()
 
 
-def numbered(words: DataFrame) -> DataFrame:
-    """Adds ``id``: 1, 2, ... without gaps. One count for each partition gives
-    the rows before it; ``words`` must be checkpointed."""
-    place = words.withColumn("at", F.monotonically_increasing_id())
-    part, row = F.shiftright("at", 33), F.col("at").bitwiseAND((1 << 33) - 1)
-    before = F.coalesce(F.sum("rows").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    offsets = place.groupBy(part.alias("part")).agg(F.count("*").alias("rows")).select("part", before.alias("before"))
-    return place.withColumn("part", part).join(offsets, "part").select(*words.columns, (F.col("before") + row + 1).alias("id"))
+def frequent_words(blocks: DataFrame, frequent: int) -> DataFrame:
+    """``block, place, lang, word, a, id`` of all listed words that occur at
+    least ``frequent`` times in their language. The ids are small: every task
+    numbers its own words, and the numbers of all tasks interleave."""
+    listed = blocks.select("block", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
+    listed = listed.select("block", "place", "lang", F.col("w.words").alias("word"), F.col("w.counts").alias("a"))
+    # One shuffle both sums the counts and takes the sum back to every block.
+    total = F.sum("a").over(Window.partitionBy("lang", "word"))
+    often = listed.withColumn("a", total).where(F.col("a") >= frequent).withColumn("part", F.spark_partition_id()).checkpoint()
+    parts = often.agg(F.max("part") + 1).first()[0] or 1
+    nth = F.dense_rank().over(Window.partitionBy("part").orderBy("lang", "word"))
+    return often.withColumn("id", nth.cast("long") * parts + F.col("part")).drop("part")
 
 
 def frequent_runs(blocks: DataFrame, words: DataFrame) -> DataFrame:
     """``ids`` of each block: its texts as numbers of frequent words, with one 0
     wherever other words or signs stand between them."""
-    listed = blocks.select("block", "lang", F.posexplode("words").alias("place", "word"))
-    known = listed.join(words.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    known = words.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
 
     def translate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -286,12 +289,11 @@ def collocations(
     """
     ensure_checkpoint_dir(docs.sparkSession)
     blocks = encoded(docs, text_col, lang_col)
-    counted = blocks.select("lang", F.explode(F.arrays_zip("words", "counts")).alias("w")).groupBy("lang", F.col("w.words").alias("word")).agg(F.sum("w.counts").alias("a"))
-    counted = counted.checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("a").alias("n"))
-    words = numbered(counted.where(F.col("a") >= frequent).join(totals, "lang").checkpoint()).checkpoint()
+    totals = blocks.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda total, n: total + n)).alias("n"))
+    listed = frequent_words(blocks, frequent)
+    words = listed.groupBy("lang", "word").agg(F.max("a").alias("a"), F.max("id").alias("id")).join(totals, "lang").checkpoint()
     last, occurrences = words.agg(F.max("id"), F.sum("a")).first()
-    runs, shorter, found = frequent_runs(blocks, words), None, []
+    runs, shorter, found = frequent_runs(blocks, listed), None, []
     for size in range(2, longest + 1):
         found.append(count_phrases(runs, size, max(int(last or 0).bit_length(), 1), occurrences or 0, frequent, shorter))
         shorter = marks(found[-1])

@@ -22,17 +22,12 @@ from lotlens.sources.tables import read_table
 PROFILE = 400
 #: Profiles that tasks hold at a time; further languages take further passes.
 LANGUAGES = 1000
+#: Few enough for count_runs to number every run of every text in 63 bits.
+BLOCK_ROWS = 2000
 UNKNOWN = "und"
 FOLDS, HELD_OUT = 4, 2
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks small enough for :func:`count_runs` to number every run of every text in 63 bits."""
-    for block in row_blocks(batches):
-        for start in range(0, block.num_rows, 2000):
-            yield block.slice(start, 2000)
-
-
 def count_runs(groups: np.ndarray, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
     """How often each letter run occurs in each group of texts: the runs, with
     ``_`` for the edge of a word, then group, number of the run and count,
@@ -73,7 +68,7 @@ def profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") ->
     language from rank 0, equally frequent ones in alphabetical order."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in row_blocks(batches, rows=BLOCK_ROWS):
             langs = block.column("lang").dictionary_encode()
             runs, lang, run, counts = count_runs(langs.indices.to_numpy(), block.column("text"))
             names = pa.array(runs, pa.string())
@@ -155,7 +150,7 @@ def comparer(known: Profiles):
     """Puts the nearest of these languages in place where it is nearer than those before."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in row_blocks(batches, rows=BLOCK_ROWS):
             distance, lettered = known.distances(block.column("text"))
             here = distance.argmin(axis=1)
             row = np.arange(len(here))

@@ -27,6 +27,8 @@ DIRECTIONS = 64
 #: Documents whose id leaves this remainder are never learned from.
 FOLDS, HELD_OUT = 5, 0
 KEEP = 0.3
+#: Texts described at a time; each takes about 1,700 numbers.
+BLOCK_ROWS = 500
 
 KINDS = 12
 KIND = np.full(256, 11, np.uint8)  # other signs
@@ -87,7 +89,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", id_col: str
     )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in row_blocks(batches, rows=BLOCK_ROWS):
             yield pa.record_batch({"label": block.column("label"), "features": pa.array([r.tobytes() for r in features(block.column("text"))], pa.binary())})
 
     rows = id_and_text(docs, id_col, text_col).join(F.broadcast(sample), "doc_id").mapInArrow(describe, "label double, features binary").collect()
@@ -109,7 +111,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rows = id_and_text(docs, id_col, text_col)
 
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
+        for block in row_blocks(batches, rows=BLOCK_ROWS):
             yield pa.record_batch({"doc_id": block.column("doc_id"), "score": voters.value.score(block.column("text"))})
 
     return rows.mapInArrow(vote, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, score double")
@@ -120,7 +122,7 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id",
     voters = docs.sparkSession.sparkContext.broadcast(fit(docs, labels, id_col=id_col, text_col=text_col))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches, text_col):
+        for block in row_blocks(batches, text_col, rows=BLOCK_ROWS):
             yield block.filter(pa.array(voters.value.score(block.column(text_col)) >= KEEP))
 
     return docs.mapInArrow(keep, docs.schema)
