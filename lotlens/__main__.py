@@ -24,11 +24,11 @@ from lotlens.paths import OUTPUT_DIR_CONF
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every runnable job by name."""
-    from lotlens.plans import band_comparison, band_jobs, line_jobs, listing_jobs, model_jobs, salvage
+    from lotlens.plans import band_comparison, band_jobs, history, line_jobs, listing_jobs, model_jobs, salvage
     from lotlens.streaming import jobs as stream_jobs
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (model_jobs, band_jobs, band_comparison, listing_jobs, line_jobs, salvage, stream_jobs):
+    for module in (model_jobs, band_jobs, band_comparison, history, listing_jobs, line_jobs, salvage, stream_jobs):
         for name in dir(module):
             if name.endswith("_job") and not name.startswith("_") and callable(getattr(module, name)):
                 found[name.removesuffix("_job")] = getattr(module, name)
