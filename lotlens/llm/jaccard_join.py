@@ -4,9 +4,13 @@ Two sets that are similar enough share part of a short prefix when all sets are
 ordered alike, common shingles last. Small sets enumerate the pairs of shingles
 in their prefix as keys, large sets are found by scanning the inverted lists of
 single prefix shingles; a cost estimate over the set sizes draws the line
-between them. Sets that meet under a key form candidate clusters. Inside
-clusters, bounded blocks of sets of similar size are compared exactly as a matrix
-product, and each comparison returns a spanning forest instead of pairs.
+between them. Where a key stands in two sets bounds what they can share, which
+leaves few pairs to compare.
+
+Each list is put in several random orders, and neighbours are compared first: the
+links between them join nearly all sets of a group. After that only sets that are
+still in different groups are compared, so the many pairs within a group of near
+copies are never formed.
 """
 
 from __future__ import annotations
@@ -29,8 +33,9 @@ PERCENT = 75
 #: Shingles known as common in every task, at most; and how often one task must meet a shingle to report it.
 COMMON, REPORTED = 500_000, 4
 HELD_SHINGLES = 16_000_000
-#: Sets in one side of a comparison.
-BLOCK = 500
+#: Random orders in which neighbours are compared, for each of two passes, and the
+#: length up to which a list has only the first of them.
+ORDERS, SHORT_LIST = 6, 16
 #: What scanning an inverted list costs for each key, against writing the key.
 SCAN_COST = 3
 
@@ -105,45 +110,47 @@ def light_limit(sizes: list[tuple[int, int]]) -> int:
     return limit
 
 
-def forest(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set the first one it is linked with, directly or through others."""
-    sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    _, token, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = times[token] > 1
-    _, token = np.unique(token[shared], return_inverse=True)
-    owner, common = owner[shared], np.zeros((len(sets), len(sets)), np.float32)
-    order = np.argsort(token, kind="stable")
-    token, owner = token[order], owner[order]
-    for start in range(0, int(token[-1]) + 1 if len(token) else 0, 4096):
-        a, b = np.searchsorted(token, [start, start + 4096])
-        has = np.zeros((len(sets), 4096), np.float32)
-        has[owner[a:b], token[a:b] - start] = 1
-        common += has @ has.T
-    linked = 100 * common.astype(np.int64) >= PERCENT * (sizes[:, None] + sizes - common.astype(np.int64))
-    np.fill_diagonal(linked, True)
-    label = np.arange(len(sets))
-    while True:
-        new = np.where(linked, label, len(sets)).min(axis=1)
-        new = np.minimum(new, new[new])
-        if (new == label).all():
-            return label
-        label = new
-
-
-def meetings(step: int) -> Column:
-    """Names of the comparisons that a set of ``band`` and ``block`` takes part in
-    with the blocks of the band ``step`` further. ``blocks`` has their number by band."""
-    other = F.col("band") + step
-    count = F.coalesce(F.col("blocks")[other], F.lit(0 if step else 1))
-    own = F.struct("band", "block")
-
-    def name(block: Column) -> Column:
-        theirs = F.struct(other.alias("band"), block.alias("block"))
-        low, high = F.least(own, theirs), F.greatest(own, theirs)
-        return F.concat_ws(" ", low["band"], low["block"], high["band"], high["block"])
-
-    return F.when(count > 0, F.transform(F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1), name)).otherwise(F.array().cast("array<string>"))
+def may_link(a: str, b: str) -> Column:
+    """Whether two sets can be similar that share a key. ``rest`` is how many
+    shingles they can share if this key has the first ones in common."""
+    rest = F.least(F.col(f"{a}.rest"), F.col(f"{b}.rest"))
+    return rest * (100 + PERCENT) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * PERCENT
+
+
+def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose sets are similar."""
+    one, two = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+    both = F.size(F.array_intersect("of_a", "of_b")).cast("long")
+    similar = both * (100 + PERCENT) >= (F.size("of_a") + F.size("of_b")) * PERCENT
+    return pairs.join(one, "a").join(two, "b").where(similar).select("a", "b")
+
+
+def pair(a: str, b: str) -> list[Column]:
+    return [F.least(f"{a}.node", f"{b}.node").alias("a"), F.greatest(f"{a}.node", f"{b}.node").alias("b")]
+
+
+def neighbours(placed: DataFrame, first: int) -> DataFrame:
+    """Pairs (a, b) that may link, are in different groups and stand side by side
+    in one of ORDERS random orders of a list, counted from ``first``."""
+    own = F.struct("node", "size", "rest", "component")
+    lists = Window.partitionBy("key")
+    before = [F.lag(own).over(lists.orderBy(F.xxhash64("node", F.lit(first + k)))) for k in range(ORDERS)]
+    sides = placed.select(own.alias("one"), F.count("*").over(lists).alias("n"), F.array(*before).alias("before"))
+    sides = sides.select("one", F.explode(F.when(F.col("n") > SHORT_LIST, F.col("before")).otherwise(F.slice("before", 1, 1))).alias("two"))
+    return sides.where((F.col("one.component") != F.col("two.component")) & may_link("one", "two")).select(*pair("one", "two")).distinct()
+
+
+def pairs_between_groups(placed: DataFrame) -> DataFrame:
+    """All pairs (a, b) that share a key, may link and are in different groups."""
+    parts = placed.groupBy("key", "component").agg(F.struct(F.min("size").alias("size"), F.max("rest").alias("rest")).alias("part"))
+    open_ = parts.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    parts = parts.join(open_, "key", "left_semi")
+    one = parts.select("key", F.col("component").alias("in_a"), F.col("part").alias("a"))
+    two = parts.select("key", F.col("component").alias("in_b"), F.col("part").alias("b"))
+    meeting = one.join(two, "key").where((F.col("in_a") < F.col("in_b")) & may_link("a", "b")).select("key", "in_a", "in_b")
+    members = {side: placed.select("key", F.col("component").alias(f"in_{side}"), F.struct("node", "size", "rest").alias(side)) for side in "ab"}
+    pairs = meeting.join(members["a"], ["key", "in_a"]).join(members["b"], ["key", "in_b"])
+    return pairs.where(may_link("a", "b")).select(*pair("a", "b")).distinct()
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -174,7 +181,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             if len(often):
                 where = np.minimum(np.searchsorted(often, shingles), len(often) - 1)
                 ordered |= np.where(often[where] == shingles, powers[where], np.uint64(0)) << np.uint64(58)
-            found, owners, sizes, seen = [], [], [], set()
+            found, owners, sizes, rests, seen = [], [], [], [], set()
             for node, start, stop in zip(nodes.tolist(), firsts[:-1].tolist(), firsts[1:].tolist()):
                 size = stop - start
                 if not size or node in seen:  # copies have the same keys
@@ -184,64 +191,43 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 if size > limit:
                     found.append(own[: prefix(size, 1)])
                     owners.append(np.full(len(found[-1]), node))
+                    rests.append(size - np.arange(len(found[-1]), dtype=np.int32))
                 if size * PERCENT <= limit * 100:
                     a, b = np.triu_indices(min(prefix(size, 2), size), 1)
                     one, two = factors(2, 9)
                     found.append(mixed(own[a] * one + own[b] * two))
                     owners.append(np.full(len(a), node))
+                    rests.append((size - b + 1).astype(np.int32))
                 sizes.append(np.full(sum(map(len, found)) - sum(map(len, sizes)), size, np.int32))
             if found:
-                yield pa.record_batch({"key": np.concatenate(found).view(np.int64), "size": np.concatenate(sizes), "node": np.concatenate(owners)})
+                yield pa.record_batch({"key": np.concatenate(found).view(np.int64), "size": np.concatenate(sizes), "rest": np.concatenate(rests), "node": np.concatenate(owners)})
 
-    # By size, similar sets of one list are joined through those between them,
-    # and where neighbours differ too much in size no link can pass.
-    meeting = Window.partitionBy("key").orderBy("size", "node")
-    candidates = (
+    by_node = Window.partitionBy("key").orderBy("node")
+    lists = (
         rows.select("text")
-        .mapInArrow(keys, "key long, size int, node long")
-        .select(F.col("node").alias("a"), F.lag("node").over(meeting).alias("b"), "size", F.lag("size").over(meeting).alias("smaller"))
-        .where(F.col("smaller") * 100 >= F.col("size") * PERCENT)
-    )
-    clusters = connected_components(candidates.select("a", "b"))
-    sized = clusters.join(named.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("size")), "node")
-    # Sets of one link differ by one band at most: a band is wider than any such pair.
-    band = F.floor(F.log("size") / float(np.log(100 / (PERCENT - 1)))).cast("int")
-    # A cluster of one block needs no bands. There are under a hundred bands in any cluster.
-    small = F.sum("n").over(Window.partitionBy("component")) <= BLOCK
-    blocks = (
-        sized.groupBy("component", band.alias("band")).agg(F.count("*").alias("n"))
-        .withColumn("band", F.when(~small, F.col("band")))
-        .groupBy("component").agg(F.map_from_entries(F.collect_list(F.when(F.col("band").isNotNull(), F.struct("band", (F.col("n") / BLOCK).cast("int") + 1)))).alias("blocks"))
-    )
-    own = F.when(F.size("blocks") > 0, band).otherwise(0)
-    members = (
-        sized.join(blocks, "component").withColumn("band", own)
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.coalesce(F.col("blocks")[F.col("band")], F.lit(1))).cast("int"))
-        .select("doc_id", "node", "component", F.array_distinct(F.flatten(F.array(*[meetings(step) for step in (-1, 0, 1)]))).alias("meetings"))
+        .mapInArrow(keys, "key long, size int, rest int, node long")
+        .withColumns({"before": F.lag("node").over(by_node), "after": F.lead("node").over(by_node)})
+        # Most keys have one set only. Of copies one is enough.
+        .where("(before is not null or after is not null) and not node <=> before")
+        .select("key", "node", "size", "rest")
+        .checkpoint()
     )
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
             shingles, firsts = shingle_sets(block.column("text"))
-            packed = pa.array([shingles[a:b].tobytes() for a, b in zip(firsts, firsts[1:])], pa.binary())
+            column = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(shingles.view(np.int64)))
             kept = pa.array(set_names(shingles, firsts) == block.column("node").to_numpy())  # not another row with this id
-            yield pa.record_batch({c: block.column(c) for c in ("node", "component", "meetings")} | {"set": packed}).filter(kept)
-
-    def compare(table: pa.Table) -> pa.Table:
-        nodes = table["node"].to_numpy()
-        first = forest([np.frombuffer(s, np.uint64) for s in table["set"].to_pylist()])
-        joined = first != np.arange(len(nodes))
-        return pa.table({"a": nodes[joined], "b": nodes[first[joined]]})
-
-    links = (
-        rows.join(members, "doc_id")
-        .select("text", "node", "component", "meetings")
-        .mapInArrow(sets, "node long, component long, meetings array<string>, set binary")
-        .select("node", "component", "set", F.explode("meetings").alias("meeting"))
-        .groupBy("component", "meeting")
-        .applyInArrow(compare, "a long, b long")
-    )
-    groups = connected_components(links)
+            yield pa.record_batch({"node": block.column("node"), "shingles": column}).filter(kept)
+
+    holders = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(lists.select("node").distinct(), "node", "left_semi")
+    compared = rows.join(holders, "doc_id").select("text", "node").mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    found, placed = None, lists.withColumn("component", F.col("node"))
+    for first in (0, ORDERS):
+        new = links(neighbours(placed, first), compared).checkpoint()
+        found = found.unionByName(new) if found else new
+        placed = lists.join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    groups = connected_components(found.unionByName(links(pairs_between_groups(placed), compared)))
     grouped = named.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
@@ -252,8 +238,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 def keep_one_of_each_group(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows, with all their columns, without those similar to a row of a
     smaller id. Rows without an id stay."""
-    dropped = similar_groups(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias("__id"))
-    return docs.join(dropped, F.col(id_col) == F.col("__id"), "left_anti")
+    name = "_" * (1 + max(map(len, docs.columns)))  # no column is called like this
+    dropped = similar_groups(docs, id_col, text_col).where("doc_id != component_id").select(F.col("doc_id").alias(name))
+    return docs.join(dropped, F.col(id_col) == F.col(name), "left_anti")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,8 @@ def compare(rows, texts):
 
 
 def test_random_edits(spark, monkeypatch):
-    """Made-up texts in families of edited copies, short and long, in small blocks."""
-    monkeypatch.setattr(jj, "BLOCK", 7)
+    """Made-up texts in families of edited copies, short and long."""
+    monkeypatch.setattr(jj, "SHORT_LIST", 3)
     monkeypatch.setattr(jj, "COMMON", 50)
     rng = random.Random(8)
     texts = [None, "", " ", "a b", "A  b", "one", "a b c d e", "a b c d e f g h", "b c d e f g h i"]
@@ -61,6 +61,20 @@ def test_random_edits(spark, monkeypatch):
     assert kept.columns == docs.columns and sorted(r["doc_id"] for r in kept.collect()) == sorted({g for _, g in want.values()})
 
 
+def test_frequent_passage_and_very_long_texts(spark):
+    """Made-up texts: most hold one passage, with more or less of their own around
+    it, so that some are similar only through others; two long ones differ a little."""
+    rng = random.Random(5)
+    passage = [str(rng.random()) for _ in range(60)]
+    texts = [" ".join([f"{i}-{k}" for k in range(rng.randint(0, 14))] + passage[: rng.randint(50, 60)]) for i in range(300)]
+    long = [str(rng.randint(0, 10**9)) for _ in range(200_000)]
+    texts += [" ".join(long), " ".join(long[9_000:]), " ".join(long[:120_000]), "same " * 300_000]
+    docs = spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, __id int")
+    want = compare(jj.similar_groups(docs).collect(), dict(enumerate(texts)))
+    assert 1 < len({g for _, g in want.values()}) < 250
+    assert jj.keep_one_of_each_group(docs).columns == docs.columns
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(None, "a b c"), (None, None), (4, "a b c"), (4, "a b c"), (4, "x y z")], "doc_id long, text string")
     assert sorted(map(str, jj.similar_groups(docs).collect())) == sorted(map(str, jj.similar_groups(docs.coalesce(1)).collect()))
