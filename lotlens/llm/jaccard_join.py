@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +37,10 @@ HELD_SHINGLES = 16_000_000
 #: Random orders in which neighbours are compared, for each of two passes, and the
 #: length up to which a list has only the first of them.
 ORDERS, SHORT_LIST = 6, 16
+#: How far a set looks for others that it can link with.
+REACH = 4
+#: Documents whose ids are sent to every task instead of sorting all texts by id: 16 bytes each.
+BROADCAST_IDS = 1_000_000
 #: What scanning an inverted list costs for each key, against writing the key.
 SCAN_COST = 3
 
@@ -210,6 +215,15 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         # Most keys have one set only. Of copies one is enough.
         .where("(before is not null or after is not null) and not node <=> before")
         .select("key", "node", "size", "rest")
+    )
+    # In a short list all others are in reach, and a set that can't link with any of them goes.
+    own = F.struct("size", "rest")
+    others = F.array(*[F.lag(own, step).over(by_node) for step in range(-REACH, REACH + 1) if step])
+    linkable = f"exists(others, o -> least(rest, o.rest) * {100 + PERCENT} >= (size + o.size) * {PERCENT})"
+    lists = (
+        lists.withColumns({"others": others, "n": F.count("*").over(Window.partitionBy("key"))})
+        .where((F.col("n") > REACH + 1) | F.expr(linkable))
+        .drop("others", "n")
         .checkpoint()
     )
 
@@ -220,14 +234,22 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             kept = pa.array(set_names(shingles, firsts) == block.column("node").to_numpy())  # not another row with this id
             yield pa.record_batch({"node": block.column("node"), "shingles": column}).filter(kept)
 
-    holders = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(lists.select("node").distinct(), "node", "left_semi")
-    compared = rows.join(holders, "doc_id").select("text", "node").mapInArrow(sets, "node long, shingles array<long>").dropDuplicates(["node"]).checkpoint()
+    holders = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(lists.select("node").distinct(), "node", "left_semi").checkpoint()
+    if holders.count() <= BROADCAST_IDS and id_type in ("int", "bigint"):
+        holders = F.broadcast(holders)
+    # Kept by node, so that only pairs are sent to the sets. A lost part is computed again.
+    compared = (
+        rows.join(holders, "doc_id").select("text", "node").mapInArrow(sets, "node long, shingles array<long>")
+        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").dropDuplicates(["node"])
+        .persist(StorageLevel.DISK_ONLY)
+    )
     found, placed = None, lists.withColumn("component", F.col("node"))
     for first in (0, ORDERS):
         new = links(neighbours(placed, first), compared).checkpoint()
         found = found.unionByName(new) if found else new
         placed = lists.join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
     groups = connected_components(found.unionByName(links(pairs_between_groups(placed), compared)))
+    compared.unpersist()
     grouped = named.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
