@@ -243,11 +243,18 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").dropDuplicates(["node"])
         .persist(StorageLevel.DISK_ONLY)
     )
-    found, placed = None, lists.withColumn("component", F.col("node"))
+    found, placed, whole = None, lists.withColumn("component", F.col("node")), Window.partitionBy("key")
     for first in (0, ORDERS):
         new = links(neighbours(placed, first), compared).checkpoint()
         found = found.unionByName(new) if found else new
-        placed = lists.join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+        # Lists of two have been compared, and lists within one group need no more.
+        placed = (
+            placed.drop("component").join(connected_components(found), "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .withColumns({"n": F.count("*").over(whole), "least": F.min("component").over(whole), "most": F.max("component").over(whole)})
+            .where("n > 2 and least != most")
+            .drop("n", "least", "most")
+            .checkpoint()
+        )
     groups = connected_components(found.unionByName(links(pairs_between_groups(placed), compared)))
     compared.unpersist()
     grouped = named.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
