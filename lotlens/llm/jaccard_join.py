@@ -4,8 +4,9 @@ Two sets that are similar enough share part of a short prefix when all sets are
 ordered alike, common shingles last. Small sets enumerate the pairs of shingles
 in their prefix as keys, large sets are found by scanning the inverted lists of
 single prefix shingles; a cost estimate over the set sizes draws the line
-between them. Where a key stands in two sets bounds what they can share, which
-leaves few pairs to compare.
+between them. Where a key stands in two sets bounds what they can share, and so
+do short sketches of the sets. Only the sets of the few pairs that are left are
+sent to be compared.
 
 Each list is put in several random orders, and neighbours are compared first: the
 links between them join nearly all sets of a group. After that only sets that are
@@ -41,6 +42,8 @@ ORDERS, SHORT_LIST = 6, 16
 REACH = 4
 #: Documents whose ids are sent to every task instead of sorting all texts by id: 16 bytes each.
 BROADCAST_IDS = 1_000_000
+#: Bits of the longest sketch.
+SKETCH_BITS = 1 << 20
 #: What scanning an inverted list costs for each key, against writing the key.
 SCAN_COST = 3
 
@@ -67,6 +70,28 @@ def set_names(shingles: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return mixed(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64)).view(np.int64)
 
 
+def set_sketches(shingles: np.ndarray, firsts: np.ndarray) -> list[bytes]:
+    """For each set, whether an odd number of its shingles fall on each of some
+    bits, two to four for each shingle. Sets differ in at least as many shingles
+    as their sketches do in bits."""
+    sizes = np.diff(firsts)
+    bits = np.minimum(1 << np.ceil(np.log2(np.maximum(2 * sizes, 8))).astype(np.int64), SKETCH_BITS)
+    starts = np.append(0, np.cumsum(bits))
+    places = np.repeat(starts[:-1], sizes) + (shingles & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits((np.bincount(places, minlength=starts[-1]) & 1).astype(np.uint8), bitorder="little").tobytes()
+    ends = (starts // 8).tolist()
+    return [packed[a:b] for a, b in zip(ends, ends[1:])]
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """How many shingles at least are in only one of the sets with these sketches."""
+    short, long = sorted((a, b), key=len)
+    bits, half = int.from_bytes(long, "little"), len(long) * 4
+    while half >= len(short) * 8:  # the longer one folded is a sketch of fewer bits
+        bits, half = bits >> half ^ bits & (1 << half) - 1, half // 2
+    return (bits ^ int.from_bytes(short, "little")).bit_count()
+
+
 def common_shingles(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Shingles that many texts have, at most COMMON of them, and the power of
     two of how many. They only decide the order of the prefixes, rare shingles
@@ -122,12 +147,49 @@ def may_link(a: str, b: str) -> Column:
     return rest * (100 + PERCENT) >= (F.col(f"{a}.size") + F.col(f"{b}.size")) * PERCENT
 
 
-def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those pairs (a, b) whose sets are similar."""
-    one, two = (sets.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
+def unlike_left_out(pairs: DataFrame, holders: DataFrame) -> DataFrame:
+    """Pairs (a, b) without those whose sketches show that they are not similar."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sketches = zip(batch.column("sketch_a").to_pylist(), batch.column("sketch_b").to_pylist())
+            differing = np.fromiter((least_difference(a, b) for a, b in sketches), np.int64, batch.num_rows)
+            kept = differing * (100 + PERCENT) <= batch.column("sizes").to_numpy() * (100 - PERCENT)
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    one, two = (holders.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"), F.col("n_shingles").alias(f"size_{side}")) for side in "ab")
+    both = pairs.join(one, "a").join(two, "b").select("a", "b", "sketch_a", "sketch_b", (F.col("size_a") + F.col("size_b")).alias("sizes"))
+    return both.mapInArrow(compare, "a long, b long")
+
+
+def links(pairs: DataFrame, holders: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those pairs (a, b) whose sets are similar. ``holders`` has each set's
+    node, sketch, size and the id of a row in ``rows`` with its text."""
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in row_blocks(batches):
+            shingles, firsts = shingle_sets(block.column("text"))
+            column = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(shingles.view(np.int64)))
+            kept = pa.array(set_names(shingles, firsts) == block.column("node").to_numpy())  # not another row with this id
+            yield pa.record_batch({"node": block.column("node"), "shingles": column}).filter(kept)
+
+    pairs = unlike_left_out(pairs, holders).checkpoint()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = holders.join(nodes, "node", "left_semi").select("doc_id", "node").checkpoint()
+    if wanted.count() <= BROADCAST_IDS and rows.schema["doc_id"].dataType.simpleString() in ("int", "bigint"):
+        wanted = F.broadcast(wanted)
+    # Kept by node, so that only pairs are sent to the sets. A lost part is computed again.
+    compared = (
+        rows.join(wanted, "doc_id").select("text", "node").mapInArrow(sets, "node long, shingles array<long>")
+        .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").dropDuplicates(["node"])
+        .persist(StorageLevel.DISK_ONLY)
+    )
+    one, two = (compared.select(F.col("node").alias(side), F.col("shingles").alias(f"of_{side}")) for side in "ab")
     both = F.size(F.array_intersect("of_a", "of_b")).cast("long")
     similar = both * (100 + PERCENT) >= (F.size("of_a") + F.size("of_b")) * PERCENT
-    return pairs.join(one, "a").join(two, "b").where(similar).select("a", "b")
+    found = pairs.join(one, "a").join(two, "b").where(similar).select("a", "b").checkpoint()
+    compared.unpersist()
+    return found
 
 
 def pair(a: str, b: str) -> list[Column]:
@@ -172,9 +234,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches):
             shingles, firsts = shingle_sets(block.column("text"))
-            yield pa.record_batch({"doc_id": block.column("doc_id"), "n_shingles": np.diff(firsts), "node": set_names(shingles, firsts)})
+            yield pa.record_batch({"doc_id": block.column("doc_id"), "n_shingles": np.diff(firsts), "node": set_names(shingles, firsts), "sketch": pa.array(set_sketches(shingles, firsts), pa.binary())})
 
-    named = rows.mapInArrow(name, f"doc_id {id_type}, n_shingles long, node long").checkpoint()
+    named = rows.mapInArrow(name, f"doc_id {id_type}, n_shingles long, node long, sketch binary").checkpoint()
     limit = light_limit([tuple(r) for r in named.where("n_shingles <= 100").groupBy("n_shingles").count().collect()])
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(rows))
 
@@ -227,25 +289,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         .checkpoint()
     )
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in row_blocks(batches):
-            shingles, firsts = shingle_sets(block.column("text"))
-            column = pa.ListArray.from_arrays(pa.array(firsts, pa.int32()), pa.array(shingles.view(np.int64)))
-            kept = pa.array(set_names(shingles, firsts) == block.column("node").to_numpy())  # not another row with this id
-            yield pa.record_batch({"node": block.column("node"), "shingles": column}).filter(kept)
-
-    holders = named.groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(lists.select("node").distinct(), "node", "left_semi").checkpoint()
-    if holders.count() <= BROADCAST_IDS and id_type in ("int", "bigint"):
-        holders = F.broadcast(holders)
-    # Kept by node, so that only pairs are sent to the sets. A lost part is computed again.
-    compared = (
-        rows.join(holders, "doc_id").select("text", "node").mapInArrow(sets, "node long, shingles array<long>")
-        .repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "node").dropDuplicates(["node"])
-        .persist(StorageLevel.DISK_ONLY)
-    )
+    listed = named.join(lists.select("node").distinct(), "node", "left_semi")
+    holders = listed.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")).checkpoint()
     found, placed, whole = None, lists.withColumn("component", F.col("node")), Window.partitionBy("key")
     for first in (0, ORDERS):
-        new = links(neighbours(placed, first), compared).checkpoint()
+        new = links(neighbours(placed, first), holders, rows)
         found = found.unionByName(new) if found else new
         # Lists of two have been compared, and lists within one group need no more.
         placed = (
@@ -255,9 +303,8 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .drop("n", "least", "most")
             .checkpoint()
         )
-    groups = connected_components(found.unionByName(links(pairs_between_groups(placed), compared)))
-    compared.unpersist()
-    grouped = named.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    groups = connected_components(found.unionByName(links(pairs_between_groups(placed), holders, rows)))
+    grouped = named.drop("sketch").join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     least = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("least"))
     return grouped.join(least, "group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")

@@ -3,6 +3,8 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from lotlens.llm import jaccard_join as jj
 
 
@@ -85,3 +87,22 @@ def test_documents(spark, sf001):
     texts = {r["doc_id"]: r["text"] for r in spark.read.parquet(f"{sf001}/documents.parquet").collect()}
     want = compare(jj.document_groups(spark, sf001).collect(), texts)
     assert len({g for _, g in want.values()}) < len(texts)
+
+
+def test_sketches_leave_out_unlike_pairs_only(spark):
+    """Made-up sets of many sizes that share any part of their shingles. Sets
+    of very unlike sizes are never paired, so only like ones must be told apart."""
+    rng = np.random.default_rng(3)
+    sizes = rng.integers(1, 900, 60)
+    sets = [rng.integers(0, 1 << 63, n).astype(np.uint64) for n in sizes]
+    sets += [np.append(s[: int(len(s) * rng.random())], rng.integers(0, 1 << 63, rng.integers(1, 90)).astype(np.uint64)) for s in sets]
+    sketches = jj.set_sketches(np.concatenate(sets), np.cumsum([0, *map(len, sets)]))
+    pairs = [(a, b, len(np.setxor1d(sets[a], sets[b])), len(sets[a]) + len(sets[b])) for a in range(len(sets)) for b in range(a)]
+    assert all(jj.least_difference(sketches[a], sketches[b]) <= differing for a, b, differing, _ in pairs)
+    assert jj.least_difference(sketches[0], sketches[0]) == 0
+
+    holders = spark.createDataFrame([(k, len(s), sketch) for k, (s, sketch) in enumerate(zip(sets, sketches))], "node long, n_shingles long, sketch binary")
+    left = {tuple(r) for r in jj.unlike_left_out(spark.createDataFrame([p[:2] for p in pairs], "a long, b long"), holders).collect()}
+    similar = {(a, b) for a, b, differing, both in pairs if differing * 175 <= both * 25}
+    apart = {(a, b) for a, b, differing, both in pairs if differing * 3 > both and 4 * min(sizes := (len(sets[a]), len(sets[b]))) >= 3 * max(sizes) > 300}
+    assert similar and similar <= left and len(apart) > 100 and not apart & left
