@@ -30,6 +30,8 @@ from lotlens.sources.tables import read_table
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Pieces that a task keeps with their ids before it starts afresh.
 KNOWN_PIECES = 250_000
+#: Bytes of pieces and tokens that one DuckDB query gets: its joins and sorts hold many times as much.
+CONTRACTED_BYTES, DECODED_TOKENS = 100_000, 200_000
 #: Longer pieces are contracted with a heap: a step for each merge over all of its rows would take quadratic time.
 LONG_PIECE = 64
 
@@ -133,8 +135,13 @@ class Coder:
             pieces.remove(piece)
             self.known[piece] = self.contract_long(piece)
         words = list(pieces)
-        if not words:
-            return
+        lots = np.cumsum(np.fromiter(map(len, words), np.int64, len(words))) // CONTRACTED_BYTES
+        for lot in np.split(np.arange(len(words)), np.flatnonzero(np.diff(lots)) + 1):
+            if len(lot):
+                self.contract(words[lot[0] : lot[-1] + 1])
+
+    def contract(self, words: list[bytes]) -> None:
+        """Contract all words, one merge of each at a time."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         tokens = self.byte[np.frombuffer(b"".join(words), np.uint8)]
         at = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
@@ -187,6 +194,12 @@ class Coder:
         return [b"".join(map(self.known.__getitem__, pieces[a:b])) for a, b in zip(row, row[1:])]
 
     def decode(self, tokens: list[bytes]) -> list[bytes]:
+        """The bytes that packed token ids of each text stand for."""
+        lots = np.cumsum(np.fromiter((len(t) // 4 for t in tokens), np.int64, len(tokens))) // DECODED_TOKENS
+        cuts = [0, *(np.flatnonzero(np.diff(lots)) + 1).tolist(), len(tokens)]
+        return [text for start, stop in zip(cuts, cuts[1:]) for text in self.joined(tokens[start:stop])]
+
+    def joined(self, tokens: list[bytes]) -> list[bytes]:
         sizes = np.fromiter((len(t) // 4 for t in tokens), np.int64, len(tokens))
         flat = np.frombuffer(b"".join(tokens), "<u4").astype(np.int32)
         self.db.register("tokens", pa.table({"row": np.repeat(np.arange(len(tokens)), sizes), "place": np.arange(len(flat)), "token": flat}))

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 import tiktoken
 
+from lotlens.llm import byte_bpe
 from lotlens.llm.byte_bpe import decode_tokens, document_tokens, encode_texts
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,3 +58,20 @@ def test_documents(spark, sf001, plain):
         ids = plain.encode_ordinary(texts[r["doc_id"]])
         assert r["n_tokens"] == len(ids) and r["ids_sha256"] == hashlib.sha256(packed(ids)).hexdigest()
         assert r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest()
+
+
+def test_each_query_gets_a_bounded_part(rank_path, plain, monkeypatch):
+    """Made-up words, in far more bytes than one DuckDB query may get."""
+    monkeypatch.setattr(byte_bpe, "CONTRACTED_BYTES", 500)
+    monkeypatch.setattr(byte_bpe, "DECODED_TOKENS", 300)
+    given = []
+    load = byte_bpe.Coder.load
+    monkeypatch.setattr(byte_bpe.Coder, "load", lambda self, name, **columns: (given.append((name, len(next(iter(columns.values()))))), load(self, name, **columns))[1])
+    texts = [" ".join(f"w{k * 7919 % 10007}x" for k in range(i, i + 90)) for i in range(0, 900, 90)] + ["", "é"]
+    raw = [t.encode() for t in texts]
+    with open(rank_path, "rb") as file, byte_bpe.Coder(file.read()) as coder:
+        tokens = coder.encode(b"".join(raw), np.cumsum([0, *map(len, raw)]))
+        assert coder.decode(tokens) == raw and coder.decode([]) == []
+        assert tokens == [packed(plain.encode_ordinary(t)) for t in texts]
+    lots = [n for name, n in given if name == "start"]
+    assert len(lots) > 5 and max(lots) <= 600
