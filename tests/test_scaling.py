@@ -79,6 +79,20 @@ def test_subsets_end_inside_files(spark, odd, monkeypatch):
     assert rows["few"].exceptAll(rows["more"]).count() == rows["more"].exceptAll(rows["all"]).count() == 0
 
 
+def test_datasets_are_compressed_files_of_bounded_size(spark, odd, monkeypatch):
+    from lotlens.plans import ladder
+
+    monkeypatch.setattr(ladder, "LADDER", [("all", "copies", 1), ("all_x5", "copies", 5)])
+    monkeypatch.setattr(ladder, "FILE_ROWS", 20)
+    listings = spark.read.parquet(os.path.join(odd, "car_listings.parquet")).coalesce(1)
+    out = tempfile.mkdtemp(prefix="lotlens-ladder-")
+    counts = dict(size_ladder(spark, listings, out).collect())
+    rows = ladder.read_ladder_dataset(spark, f"{out}/all_x5").groupBy(F.input_file_name().alias("file")).count().collect()
+    assert max(r["count"] for r in rows) <= 20 and sum(r["count"] for r in rows) == counts["all_x5"]
+    size = {name: sum(os.path.getsize(f"{out}/{name}/{f}") for f in os.listdir(f"{out}/{name}") if f.endswith(".csv.gz")) for name in counts}
+    assert 0 < size["all_x5"] < 4 * size["all"]
+
+
 def test_later_calls_leave_a_replicated_summary_as_it_was(spark, sf0001, sf001):
     from lotlens.plans.band_jobs import replicated_model_summary_job
 
