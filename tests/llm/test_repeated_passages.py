@@ -5,7 +5,7 @@ import random
 
 import numpy as np
 
-from lotlens.llm.repeated_passages import document_repeats, earlier_holders, earlier_holders_in_parts, remove_repeats
+from lotlens.llm.repeated_passages import document_repeats, earlier_holders, earlier_holders_in_parts, gram_hashes, remove_repeats, stretches
 
 
 def plain(texts, length=50):
@@ -62,3 +62,11 @@ def test_large_shards_give_the_same():
     sizes = np.full(500, 80)
     want = earlier_holders(raw, sizes, ids)
     assert want.any() and (want == earlier_holders_in_parts(raw, sizes, ids, 50_000)).all()
+
+
+def test_a_common_phrase_does_not_gather_texts():
+    """Places that share a short phrase only must not meet, or one shard would grow with the corpus."""
+    letters = np.random.default_rng(7).integers(97, 123, (1200, 52), np.uint8)
+    letters[:, 40:] = np.frombuffer(b" one of the ", np.uint8)
+    least = stretches(gram_hashes(letters.ravel()), np.array([0, letters.size]))[2]
+    assert len(least) > 1200 and len(np.unique(least)) == len(least)
