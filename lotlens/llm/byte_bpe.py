@@ -30,6 +30,8 @@ from lotlens.sources.tables import read_table
 SPACE, LETTER, NUMBER, OTHER = range(4)
 #: Pieces that a task keeps with their ids before it starts afresh.
 KNOWN_PIECES = 250_000
+#: Bytes of texts that are split at once: their pieces take some 30 times as much.
+SPLIT_BYTES = 1 << 20
 #: Bytes of pieces and tokens that one DuckDB query gets: its joins and sorts hold many times as much.
 CONTRACTED_BYTES, DECODED_TOKENS = 100_000, 200_000
 #: Longer pieces are contracted with a heap: a step for each merge over all of its rows would take quadratic time.
@@ -65,11 +67,14 @@ DECODE = "select row, string_agg(piece, '' order by place) as text from tokens j
 
 @lru_cache(1)
 def character_kinds() -> np.ndarray:
+    """The kind of every code point."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
-    for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for run in regex.finditer(pattern, every):
-            kinds[[ord(c) for c in run[0]]] = kind
+    patterns = [(SPACE, regex.compile(r"\p{White_Space}+")), (LETTER, regex.compile(r"\p{L}+")), (NUMBER, regex.compile(r"\p{N}+"))]
+    for low in range(0, len(kinds), 2048):
+        part = "".join(map(chr, range(low, low + 2048)))
+        for kind, pattern in patterns:
+            for run in pattern.finditer(part):
+                kinds[low + run.start() : low + run.end()] = kind
     return kinds
 
 
@@ -106,15 +111,15 @@ class Coder:
     def __init__(self, rank_file: bytes) -> None:
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in rank_file.splitlines() if line)}
         self.byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
-        merges = [
+        merges = np.fromiter((
             (left << 32 | right, rank)
             for token, rank in self.ranks.items()
             for cut in range(1, len(token))
             if (left := self.ranks.get(token[:cut])) is not None and (right := self.ranks.get(token[cut:])) is not None
-        ]
+        ), [("pair", np.int64), ("rank", np.int32)])
         self.known = {token: np.uint32(rank).tobytes() for token, rank in self.ranks.items()}
         self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
-        self.load("merges", pair=np.array([m[0] for m in merges], np.int64), rank=np.array([m[1] for m in merges], np.int32))
+        self.load("merges", pair=merges["pair"].copy(), rank=merges["rank"].copy())
         self.load("vocabulary", token=np.array([*self.ranks.values()], np.int32), piece=pa.array([t.decode("latin-1") for t in self.ranks]))
 
     def __enter__(self) -> Coder:
@@ -220,7 +225,7 @@ def _with_coder(frame: DataFrame, rank_path: str, source: str, steps: dict[str,
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Workers are used again for other work, so nothing stays behind.
         with Coder(ranks.value) as coder:
-            for block in row_blocks(batches, source):
+            for block in row_blocks(batches, source, SPLIT_BYTES):
                 columns, column = {name: block.column(name) for name in keep}, block.column(source)
                 for name, step in steps.items():
                     columns[name] = column = pa.array(step(coder, column), pa.binary())

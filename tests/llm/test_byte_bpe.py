@@ -4,6 +4,7 @@ import base64
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -75,3 +76,13 @@ def test_each_query_gets_a_bounded_part(rank_path, plain, monkeypatch):
         assert tokens == [packed(plain.encode_ordinary(t)) for t in texts]
     lots = [n for name, n in given if name == "start"]
     assert len(lots) > 5 and max(lots) <= 600
+
+
+def test_character_kinds_take_little_memory():
+    """Every worker builds the table, so its parts must not add up."""
+    tracemalloc.start()
+    kinds = byte_bpe.character_kinds.__wrapped__()
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * kinds.nbytes
+    assert [kinds[ord(c)] for c in " 　é漢𝄞٣?\U0010ffff"] == [0, 0, 1, 1, 3, 2, 3, 3]
