@@ -1,11 +1,14 @@
 """A hashed maximum-entropy language model, trained and applied by Spark.
 
-The probability of a word is that of its class given the two classes before it,
-times that of the word within its class. Classes are the most frequent words,
-each by itself, and the others by their last letter. The class model is a
-softmax over hashed features: the class before, the one before that (a skip)
-and both together. Its gradient is computed in parallel over the counted class
-sequences of the corpus. Within classes, word counts decide.
+The probability of a word is that of its group given the words before it, times
+that of the word within its group. Groups are the leaves of a binary tree, found
+by a word's last letter and its hash. Each turn of the way to a leaf is decided
+by a maximum-entropy model whose features are real words: the one before, the
+one before that (a skip) and both together. Their weights lie in a hash table
+that grows with the corpus, up to a fixed size. Generalized iterative scaling
+fits them: tasks count how often each feature comes with a turn and how often the
+model expects it, Spark sums both by feature, and the weights take up the
+difference. Within groups, word counts decide.
 
 Counts cover the whole corpus. The frequent words' counts are sent to every
 task; their number has a fixed bound. The rest are joined by word.
@@ -32,9 +35,15 @@ FOLDS, HELD_OUT = 10, 0
 FREQUENT = 500_000
 #: Tokens that a task holds before it passes on their counts.
 HELD_TOKENS = 16_000_000
-CLASSES, OWN_CLASS = 64, 46  # class 0 stands before a text, 1 for its end, then the own ones
-FEATURES = 1 << 12
-UPDATES = 25
+#: Turns on the way to a group; the first four follow from the word's last letter.
+TURNS = 12
+GROUPS = 1 << TURNS
+#: Least and most bits of a place in the table of weights, and tokens for each place between them.
+LEAST_BITS, MOST_BITS, TOKENS_A_PLACE = 18, 22, 64
+#: Places whose sums travel as one row.
+PART = 1 << 12
+UPDATES = 2
+PRIOR = 4.0  # how many expected turns each feature is given beside those it has
 END = np.uint64(0)
 ADDED = 0.1  # to every count
 
@@ -70,71 +79,91 @@ def word_counts(rows: DataFrame) -> DataFrame:
 class Model:
     words: np.ndarray  # frequent words in order, and their counts
     counts: np.ndarray
-    own: np.ndarray  # words with a class of their own, in order
-    classes: np.ndarray  # log10 probability of each class after each pair of classes
-    size: np.ndarray  # log10 of each class's smoothed total
-
-    def class_of(self, words: np.ndarray) -> np.ndarray:
-        found = np.minimum(np.searchsorted(self.own, words), max(len(self.own) - 1, 0))
-        own = self.own[found] == words if len(self.own) else np.zeros(len(words), bool)
-        by_tail = 2 + OWN_CLASS + (words & np.uint64(15)).astype(np.int64)
-        return np.where(words == END, 1, np.where(own, found + 2, by_tail))
-
-
-def contexts(classes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
-    """The two classes before each token as one number."""
-    before = np.append(0, classes[:-1])
-    before[firsts[:-1]] = 0
-    skipped = np.append(0, before[:-1])
-    skipped[firsts[:-1]] = 0
-    return before * CLASSES + skipped
-
-
-def features() -> np.ndarray:
-    """The hashed features of every context: previous class, skipped class, both."""
-    context = np.arange(CLASSES**2, dtype=np.uint64)
-    a, b, c = factors(3, 7)
-    parts = [context // np.uint64(CLASSES) * a + np.uint64(1), context % np.uint64(CLASSES) * b + np.uint64(2), context * c + np.uint64(3)]
-    return np.stack([(mixed(p) % np.uint64(FEATURES)).astype(np.int64) for p in parts])
-
-
-def log_softmax(weights: np.ndarray, context: np.ndarray) -> np.ndarray:
-    scores = weights[features()[:, context]].sum(axis=0)
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
-
-
-def train_classes(sequences: DataFrame, rate: float = 0.5) -> np.ndarray:
-    """Weights of the class model. ``sequences`` has context, class and n; each
-    update sums the gradients that the tasks find in their part of it."""
-    spark = sequences.sparkSession
-    total = sequences.agg(F.sum("n")).first()[0] or 1
-    weights, past = np.zeros((FEATURES, CLASSES)), np.full((FEATURES, CLASSES), 1e-8)
-    for _ in range(UPDATES):
-        sent = spark.sparkContext.broadcast(weights)
-
-        def gradient(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            seen = np.zeros((CLASSES**2, CLASSES))
-            for batch in batches:
-                np.add.at(seen, (batch.column("context").to_numpy(), batch.column("class").to_numpy()), batch.column("n").to_numpy())
-            context = np.flatnonzero(seen.sum(axis=1))
-            seen = seen[context]
-            error = seen - seen.sum(axis=1, keepdims=True) * np.exp(log_softmax(sent.value, context))
-            slope = np.zeros((FEATURES, CLASSES))
-            for feature in features()[:, context]:
-                np.add.at(slope, feature, error)
-            yield pa.record_batch({"slope": pa.array([(slope / total).tobytes()], pa.binary())})
-
-        slopes = [np.frombuffer(r["slope"]) for r in sequences.mapInArrow(gradient, "slope binary").collect()]
-        slope = np.sum(slopes or [np.zeros(weights.size)], axis=0).reshape(weights.shape)
-        past += slope**2
-        weights = weights + rate * slope / np.sqrt(past)
-        sent.destroy()
+    size: np.ndarray  # log10 of each group's smoothed total
+    turns: np.ndarray  # log odds of each turn by word counts alone
+    weights: np.ndarray  # of the hashed features
+
+    def walk(self, words: np.ndarray, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each turn: its features' places in the table, whether each word
+        takes it to the right, and the log odds of that."""
+        features, groups = contexts(words, firsts), group_of(words)
+        shift = np.uint64(64 - (len(self.weights) - 1).bit_length())
+        for turn in range(TURNS):
+            node = (1 << turn) + (groups >> (TURNS - turn))
+            places = ((features ^ factors(GROUPS)[node]) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
+            yield places, (groups >> (TURNS - 1 - turn) & 1).astype(bool), self.turns[node] + self.weights[places].sum(axis=0)
+
+    def log_groups(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+        """log10 probability of each word's group after the words before it."""
+        total = np.zeros(len(words))
+        for _, right, odds in self.walk(words, firsts):
+            total -= np.logaddexp(0, np.where(right, -odds, odds))
+        return total / np.log(10)
+
+
+def group_of(words: np.ndarray) -> np.ndarray:
+    return ((words & np.uint64(15)) << np.uint64(TURNS - 4) | words >> np.uint64(68 - TURNS)).astype(np.int64)
+
+
+def contexts(words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The hashed features of each token: the word before it, the one before
+    that, and both. Ends stand before a text."""
+    before = np.append(END, words[:-1])
+    before[firsts[:-1]] = END
+    skipped = np.append(END, before[:-1])
+    skipped[firsts[:-1]] = END
+    a, b, c, d = factors(4, 3)
+    return np.stack([mixed(before * a + np.uint64(1)), mixed(skipped * b + np.uint64(2)), mixed(before * c + skipped * d + np.uint64(3))])
+
+
+def log_odds(totals: np.ndarray) -> np.ndarray:
+    """Of each turn to the right, from the totals of all groups."""
+    odds = np.zeros(len(totals))
+    while len(totals) > 1:
+        left, right = totals[::2], totals[1::2]
+        odds[len(left) : 2 * len(left)] = np.log(right / left)
+        totals = left + right
+    return odds
+
+
+def scaled(rows: DataFrame, model: Model) -> np.ndarray:
+    """The weights after one more update over all texts."""
+    sent = rows.sparkSession.sparkContext.broadcast(model)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = len(sent.value.weights)
+        sums = np.zeros((3, size), np.float32)  # turns, those to the right, those expected there
+        for block in row_blocks(batches):
+            for places, right, odds in sent.value.walk(*tokens(block.column("text"))):
+                expected = 1 / (1 + np.exp(-odds))
+                sums[0] += np.bincount(places.ravel(), minlength=size)
+                sums[1] += np.bincount(places[:, right].ravel(), minlength=size)
+                sums[2] += np.bincount(places.ravel(), np.tile(expected, len(places)), size)
+        for part in range(0, size, PART):
+            if sums[0, part : part + PART].any():
+                yield pa.record_batch({"part": [part], "sums": pa.array([sums[:, part : part + PART].tobytes()], pa.binary())})
+
+    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
+                parts[part] = parts.get(part, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
+        for part, sums in parts.items():
+            n, right, expected = sums.reshape(3, -1)
+            share = np.clip(expected / np.maximum(n, 1), 1e-9, 1 - 1e-9)
+            step = np.log((right + PRIOR * share) / (n - right + PRIOR * (1 - share))) - np.log(share / (1 - share))
+            # Three features are at work in each turn, and each takes up a third.
+            yield pa.record_batch({"part": [part], "step": pa.array([np.where(n > 0, step / 3, 0).astype(np.float32).tobytes()], pa.binary())})
+
+    weights = model.weights.copy()
+    for r in rows.mapInArrow(count, "part long, sums binary").repartition("part").mapInArrow(update, "part long, step binary").collect():
+        weights[r["part"] : r["part"] + PART] += np.frombuffer(r["step"], np.float32)
+    sent.destroy()
     return weights
 
 
-def fit(rows: DataFrame, counts: DataFrame) -> Model:
-    """The model over training rows, given their word counts."""
+def fit(rows: DataFrame, counts: DataFrame, n_all: int) -> Model:
+    """The model over training rows, given their word counts and the number of tokens."""
     # How many words have counts from each power of two: at most 64 rows.
     powers = {int(r["power"]): r["words"] for r in counts.groupBy(F.floor(F.log2("n")).alias("power")).agg(F.count("*").alias("words")).collect()}
     least = max(powers, default=0) + 1
@@ -143,37 +172,22 @@ def fit(rows: DataFrame, counts: DataFrame) -> Model:
     found = counts.where(F.col("n") >= 1 << least).toArrow()
     words, times = found["word"].to_numpy().view(np.uint64), found["n"].to_numpy()
     order = np.argsort(words)
-    words, times = words[order], times[order]
-    top = np.lexsort((words, -times))
-    own = np.sort(words[top][words[top] != END][:OWN_CLASS])
-    model = Model(words, times, own, np.zeros(0), np.zeros(0))
-    sent = rows.sparkSession.sparkContext.broadcast(model)
-
-    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(CLASSES**3, np.int64)
-        for block in row_blocks(batches):
-            words, firsts = tokens(block.column("text"))
-            classes = sent.value.class_of(words)
-            seen += np.bincount(contexts(classes, firsts) * CLASSES + classes, minlength=len(seen))
-        key = np.flatnonzero(seen)
-        yield pa.record_batch({"context": key // CLASSES, "class": key % CLASSES, "n": seen[key]})
-
-    # At most CLASSES**3 rows, whatever the corpus.
-    sequences = rows.mapInArrow(follow, "context long, class long, n long").groupBy("context", "class").agg(F.sum("n").alias("n")).coalesce(8).checkpoint()
-    model.classes = log_softmax(train_classes(sequences), np.arange(CLASSES**2)) / np.log(10)
 
-    def classed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, CLASSES), np.int64)
+    def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, GROUPS), np.int64)
         for batch in batches:
-            classes = sent.value.class_of(batch.column("word").to_numpy().view(np.uint64))
-            totals[0] += np.bincount(classes, minlength=CLASSES)
-            totals[1] += np.bincount(classes, weights=batch.column("n").to_numpy(), minlength=CLASSES).astype(np.int64)
-        yield pa.record_batch({"class": np.arange(CLASSES), "words": totals[0], "n": totals[1]})
-
-    kinds, sums = np.zeros(CLASSES), np.zeros(CLASSES)
-    for r in counts.mapInArrow(classed, "class long, words long, n long").groupBy("class").agg(F.sum("words"), F.sum("n")).collect():
-        kinds[r[0]], sums[r[0]] = r[1], r[2]
-    model.size = np.log10(sums + ADDED * (kinds + 1))
+            groups = group_of(batch.column("word").to_numpy().view(np.uint64))
+            totals[0] += np.bincount(groups, minlength=GROUPS)
+            totals[1] += np.bincount(groups, weights=batch.column("n").to_numpy(), minlength=GROUPS).astype(np.int64)
+        yield pa.record_batch({"group": np.arange(GROUPS), "words": totals[0], "n": totals[1]})
+
+    totals = np.full(GROUPS, ADDED)
+    for r in counts.mapInArrow(grouped, "group long, words long, n long").groupBy("group").agg(F.sum("words"), F.sum("n")).collect():
+        totals[r[0]] += r[2] + ADDED * r[1]
+    bits = min(max((n_all // TOKENS_A_PLACE).bit_length(), LEAST_BITS), MOST_BITS)
+    model = Model(words[order], times[order], np.log10(totals), log_odds(totals), np.zeros(1 << bits, np.float32))
+    for _ in range(UPDATES):
+        model.weights = scaled(rows, model)
     return model
 
 
@@ -191,7 +205,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     training = rows.where("not held_out").select("text")
     counts = word_counts(training).checkpoint()
     n_all, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    model = docs.sparkSession.sparkContext.broadcast(fit(training, counts))
+    model = docs.sparkSession.sparkContext.broadcast(fit(training, counts, n_all))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
@@ -201,8 +215,7 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
             frequent = m.words[found] == words if len(m.words) else np.zeros(len(words), bool)
             known = np.zeros(len(words))
             known[frequent] = np.log10(m.counts[found[frequent]] + ADDED)
-            classes = m.class_of(words)
-            within = m.classes[contexts(classes, firsts), classes] - m.size[classes]
+            within = m.log_groups(words, firsts) - m.size[group_of(words)]
             rare = np.append(0, np.cumsum(~frequent))[firsts]
             yield pa.record_batch({
                 "doc_id": block.column("doc_id"), "held_out": block.column("held_out"), "n_tokens": np.diff(firsts),
