@@ -214,9 +214,12 @@ def pairs_between_groups(placed: DataFrame) -> DataFrame:
     parts = parts.join(open_, "key", "left_semi")
     one = parts.select("key", F.col("component").alias("in_a"), F.col("part").alias("a"))
     two = parts.select("key", F.col("component").alias("in_b"), F.col("part").alias("b"))
-    meeting = one.join(two, "key").where((F.col("in_a") < F.col("in_b")) & may_link("a", "b")).select("key", "in_a", "in_b")
+    meeting = one.join(two, "key").where((F.col("in_a") < F.col("in_b")) & may_link("a", "b")).select("key", "in_a", "in_b", F.col("b").alias("others"))
     members = {side: placed.select("key", F.col("component").alias(f"in_{side}"), F.struct("node", "size", "rest").alias(side)) for side in "ab"}
-    pairs = meeting.join(members["a"], ["key", "in_a"]).join(members["b"], ["key", "in_b"])
+    # Members that can't link with any of the other group go before they are paired.
+    one, two = meeting.alias("m"), members["a"].alias("s")
+    able = one.join(two, (F.col("m.key") == F.col("s.key")) & (F.col("m.in_a") == F.col("s.in_a")) & may_link("a", "others")).select("m.key", "in_b", "a")
+    pairs = able.join(members["b"], ["key", "in_b"])
     return pairs.where(may_link("a", "b")).select(*pair("a", "b")).distinct()
 
 
