@@ -8,7 +8,8 @@ one before that (a skip) and both together. Their weights lie in a hash table
 that grows with the corpus, up to a fixed size. Generalized iterative scaling
 fits them: tasks count how often each feature comes with a turn and how often the
 model expects it, Spark sums both by feature, and the weights take up the
-difference. Within groups, word counts decide.
+difference. The turns themselves stay the same and are counted once. Within
+groups, word counts decide.
 
 Counts cover the whole corpus. The frequent words' counts are sent to every
 task; their number has a fixed bound. The rest are joined by word.
@@ -21,6 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +45,15 @@ GROUPS = 1 << TURNS
 LEAST_BITS, MOST_BITS, TOKENS_A_PLACE = 18, 20, 64
 #: Places whose sums travel as one row.
 PART = 1 << 12
+#: Tokens for each place that a task counts before it passes on its whole table, where
+#: that leaves a task for every core.
+TOKENS_PASSED_ON = 8
 UPDATES = 2
 PRIOR = 4.0  # how many expected turns each feature is given beside those it has
 END = np.uint64(0)
 ADDED = 0.1  # to every count
+#: Text bytes that are scored at a time: their arrays fit a core's cache.
+SCORED_BYTES = 1 << 19
 
 
 def tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -89,16 +96,20 @@ class Model:
         takes it to the right, and the log odds of that."""
         features, groups = contexts(words, firsts), group_of(words)
         shift = np.uint64(64 - (len(self.weights) - 1).bit_length())
+        fitted = self.weights.any()
         for turn in range(TURNS):
             node = (1 << turn) + (groups >> (TURNS - turn))
             places = ((features ^ factors(GROUPS)[node]) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64)
-            yield places, (groups >> (TURNS - 1 - turn) & 1).astype(bool), self.turns[node] + self.weights[places].sum(axis=0)
+            odds = self.turns[node]
+            if fitted:
+                odds += self.weights[places].sum(axis=0)
+            yield places, (groups >> (TURNS - 1 - turn) & 1).astype(bool), odds
 
     def log_groups(self, words: np.ndarray, firsts: np.ndarray) -> np.ndarray:
         """log10 probability of each word's group after the words before it."""
         total = np.zeros(len(words))
         for _, right, odds in self.walk(words, firsts):
-            total -= np.logaddexp(0, np.where(right, -odds, odds))
+            total -= np.log(1 + np.exp(np.where(right, -odds, odds)))
         return total / np.log(10)
 
 
@@ -127,40 +138,65 @@ def log_odds(totals: np.ndarray) -> np.ndarray:
     return odds
 
 
-def scaled(rows: DataFrame, model: Model) -> np.ndarray:
-    """The weights after one more update over all texts."""
-    sent = rows.sparkSession.sparkContext.broadcast(model)
+def turn_sums(rows: DataFrame, model: Broadcast[Model], count_turns: bool) -> DataFrame:
+    """Each task's sums for every part of the table: the turns to the left and to
+    the right (null unless asked for), and those expected to the right."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = len(sent.value.weights)
-        sums = np.zeros((3, size), np.float32)  # turns, those to the right, those expected there
+        size = len(model.value.weights)
+        turns, expected = np.zeros(2 * size if count_turns else 0, np.float32), np.zeros(size, np.float32)
         for block in row_blocks(batches):
-            for places, right, odds in sent.value.walk(*tokens(block.column("text"))):
-                expected = 1 / (1 + np.exp(-odds))
-                sums[0] += np.bincount(places.ravel(), minlength=size)
-                sums[1] += np.bincount(places[:, right].ravel(), minlength=size)
-                sums[2] += np.bincount(places.ravel(), np.tile(expected, len(places)), size)
+            for places, right, odds in model.value.walk(*tokens(block.column("text"))):
+                expected += np.bincount(places.ravel(), np.tile(1 / (1 + np.exp(-odds)), len(places)), size)
+                if count_turns:
+                    turns += np.bincount((2 * places + right).ravel(), minlength=2 * size)
         for part in range(0, size, PART):
-            if sums[0, part : part + PART].any():
-                yield pa.record_batch({"part": [part], "sums": pa.array([sums[:, part : part + PART].tobytes()], pa.binary())})
-
-    def update(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
-                parts[part] = parts.get(part, 0) + np.frombuffer(sums, np.float32).astype(np.float64)
-        for part, sums in parts.items():
-            n, right, expected = sums.reshape(3, -1)
-            share = np.clip(expected / np.maximum(n, 1), 1e-9, 1 - 1e-9)
-            step = np.log((right + PRIOR * share) / (n - right + PRIOR * (1 - share))) - np.log(share / (1 - share))
-            # Three features are at work in each turn, and each takes up a third.
-            yield pa.record_batch({"part": [part], "step": pa.array([np.where(n > 0, step / 3, 0).astype(np.float32).tobytes()], pa.binary())})
-
-    weights = model.weights.copy()
-    for r in rows.mapInArrow(count, "part long, sums binary").repartition("part").mapInArrow(update, "part long, step binary").collect():
-        weights[r["part"] : r["part"] + PART] += np.frombuffer(r["step"], np.float32)
-    sent.destroy()
-    return weights
+            if expected[part : part + PART].any():
+                yield pa.record_batch({
+                    "part": [part],
+                    "turns": pa.array([turns[2 * part : 2 * (part + PART)].tobytes() if count_turns else None], pa.binary()),
+                    "expected": pa.array([expected[part : part + PART].tobytes()], pa.binary()),
+                })
+
+    return rows.mapInArrow(count, "part long, turns binary, expected binary")
+
+
+def updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What to add to the weights of each part, given all its sums; also its turns."""
+    parts: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+    for batch in batches:
+        for row in batch.to_pylist():
+            sums = parts.setdefault(row["part"], (np.zeros(2 * PART), np.zeros(PART)))
+            for total, added in zip(sums, (row["turns"], row["expected"])):
+                if added is not None:
+                    total += np.frombuffer(added, np.float32)
+    for part, (turns, expected) in parts.items():
+        left, right = turns[::2], turns[1::2]
+        n = left + right
+        share = np.clip(expected / np.maximum(n, 1), 1e-9, 1 - 1e-9)
+        step = np.log((right + PRIOR * share) / (left + PRIOR * (1 - share))) - np.log(share / (1 - share))
+        # Three features are at work in each turn, and each takes up a third.
+        step = np.where(n > 0, step / 3, 0).astype(np.float32)
+        yield pa.record_batch({"part": [part], "turns": pa.array([turns.astype(np.float32).tobytes()], pa.binary()), "step": pa.array([step.tobytes()], pa.binary())})
+
+
+def fit_weights(rows: DataFrame, model: Model, n_all: int) -> None:
+    """Fit the model's weights to all texts, which have ``n_all`` tokens."""
+    context = rows.sparkSession.sparkContext
+    rows = rows.coalesce(max(context.defaultParallelism, n_all // (TOKENS_PASSED_ON * len(model.weights))))
+    turns = None
+    for _ in range(UPDATES):
+        sent = context.broadcast(model)
+        sums = turn_sums(rows, sent, count_turns=turns is None)
+        if turns is not None:
+            sums = sums.unionByName(turns, allowMissingColumns=True)
+        found = sums.repartition("part").mapInArrow(updates, "part long, turns binary, step binary").checkpoint()
+        weights = model.weights.copy()
+        for r in found.select("part", "step").collect():
+            weights[r["part"] : r["part"] + PART] += np.frombuffer(r["step"], np.float32)
+        model.weights = weights
+        turns = found.select("part", "turns")
+        sent.destroy()
 
 
 def fit(rows: DataFrame, counts: DataFrame, n_all: int) -> Model:
@@ -187,8 +223,7 @@ def fit(rows: DataFrame, counts: DataFrame, n_all: int) -> Model:
         totals[r[0]] += r[2] + ADDED * r[1]
     bits = min(max((n_all // TOKENS_A_PLACE).bit_length(), LEAST_BITS), MOST_BITS)
     model = Model(words[order], times[order], np.log10(totals), log_odds(totals), np.zeros(1 << bits, np.float32))
-    for _ in range(UPDATES):
-        model.weights = scaled(rows, model)
+    fit_weights(rows, model, n_all)
     return model
 
 
@@ -210,9 +245,11 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = model.value
-        for block in row_blocks(batches):
+        for block in row_blocks(batches, size=SCORED_BYTES):
             words, firsts = tokens(block.column("text"))
-            found = np.minimum(np.searchsorted(m.words, words), max(len(m.words) - 1, 0))
+            order, found = np.argsort(words), np.empty(len(words), np.int64)
+            # Words in order are found faster: each search starts near the last.
+            found[order] = np.minimum(np.searchsorted(m.words, words[order]), max(len(m.words) - 1, 0))
             frequent = m.words[found] == words if len(m.words) else np.zeros(len(words), bool)
             known = np.zeros(len(words))
             known[frequent] = np.log10(m.counts[found[frequent]] + ADDED)
